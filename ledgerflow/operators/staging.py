@@ -320,6 +320,20 @@ class Staged:
     Every attribute is a lazy DataFrame; nothing runs until an action.
     """
 
+    @classmethod
+    def stored(cls, raws: dict[str, DataFrame], tables: dict[str, DataFrame]) -> "Staged":
+        """Staged entities read back from stored tables (``stg_accounts_full`` carries the path)."""
+        obj = cls.__new__(cls)
+        obj.raws = raws
+        obj.customers = tables["stg_customers"]
+        obj.accounts_full = tables["stg_accounts_full"]
+        obj.accounts = obj.accounts_full.select(*STG_ACCOUNTS_COLUMNS)
+        obj.merchants = tables["stg_merchants_full"]
+        obj.transactions = tables.get("stg_transactions")
+        obj.product_events = tables.get("stg_product_events")
+        obj.kyc_applications = tables.get("stg_kyc_applications")
+        return obj
+
     def __init__(self, raws: dict[str, DataFrame]):
         self.raws = raws
         self.customers = stg_customers(raws["raw_customers"])

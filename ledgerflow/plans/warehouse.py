@@ -27,12 +27,14 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  raws: dict[str, DataFrame] | None = None,
-                 reference_codes: DataFrame | None = None, as_of: str = AS_OF):
+                 reference_codes: DataFrame | None = None, as_of: str = AS_OF,
+                 staged: S.Staged | None = None):
         use_utc(spark)
         self.spark = spark
         self.tables = Tables(spark, root) if root else None
         self._raws = raws
         self._codes = reference_codes
+        self._staged = staged
         self.as_of = as_of
 
     @cached_property
@@ -45,7 +47,7 @@ class Warehouse:
 
     @cached_property
     def staged(self) -> S.Staged:
-        return S.Staged(self.raws)
+        return self._staged if self._staged is not None else S.Staged(self.raws)
 
     @cached_property
     def kyc_status(self) -> DataFrame:
