@@ -7,6 +7,8 @@ staged (so an orphaned latest version removes the entity).
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +93,18 @@ def customer_versions(raw_customers: DataFrame) -> DataFrame:
     ).where(F.col("customer_id").isNotNull())
 
 
+def customer_keys(raw_customers: DataFrame) -> DataFrame:
+    """The IDs stg_customers holds, without ranking versions.
+
+    Existence does not depend on which version wins, so the parent checks of
+    accounts, transactions, events and KYC use this cheaper distinct key set
+    (partially aggregated before its shuffle, and one plan shared by all of them).
+    """
+    df = R.with_payload(raw_customers, R.CUSTOMERS)
+    return df.select(_p("customer_id").alias("customer_id")).where(
+        F.col("customer_id").isNotNull()).distinct()
+
+
 def customer_order():
     return [F.col("_rank_time").desc_nulls_last(), *load_order()]
 
@@ -315,33 +329,58 @@ def stg_kyc_applications(raw_kyc: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 class Staged:
-    """The six staged entities built once from a set of raw tables.
+    """The six staged entities over one set of raw tables.
 
-    Every attribute is a lazy DataFrame; nothing runs until an action.
+    Each is built on first use and is a lazy DataFrame; nothing runs until an action.
     """
 
+    def __init__(self, raws):
+        self.raws = raws
+        self._given: dict[str, DataFrame] = {}
+
     @classmethod
-    def stored(cls, raws: dict[str, DataFrame], tables: dict[str, DataFrame]) -> "Staged":
+    def stored(cls, raws, tables: dict[str, DataFrame]) -> "Staged":
         """Staged entities read back from stored tables (``stg_accounts_full`` carries the path)."""
-        obj = cls.__new__(cls)
-        obj.raws = raws
-        obj.customers = tables["stg_customers"]
-        obj.accounts_full = tables["stg_accounts_full"]
-        obj.accounts = obj.accounts_full.select(*STG_ACCOUNTS_COLUMNS)
-        obj.merchants = tables["stg_merchants_full"]
-        obj.transactions = tables.get("stg_transactions")
-        obj.product_events = tables.get("stg_product_events")
-        obj.kyc_applications = tables.get("stg_kyc_applications")
+        obj = cls(raws)
+        names = {"stg_customers": "customers", "stg_accounts_full": "accounts_full",
+                 "stg_merchants_full": "merchants", "stg_transactions": "transactions",
+                 "stg_product_events": "product_events",
+                 "stg_kyc_applications": "kyc_applications"}
+        for table, attr in names.items():
+            if table in tables:
+                obj.__dict__[attr] = tables[table]
+        if "stg_customers" in tables:
+            obj.__dict__["customer_keys"] = tables["stg_customers"].select("customer_id")
         return obj
 
-    def __init__(self, raws: dict[str, DataFrame]):
-        self.raws = raws
-        self.customers = stg_customers(raws["raw_customers"])
-        self.accounts_full = stg_accounts(raws["raw_accounts"], self.customers, full=True)
-        self.accounts = self.accounts_full.select(*STG_ACCOUNTS_COLUMNS)
-        self.merchants = merchant_dimension(raws.get("raw_merchants"), raws["raw_transactions"])
-        self.transactions = stg_transactions(raws["raw_transactions"], self.accounts,
-                                             self.customers)
-        self.product_events = stg_product_events(raws["raw_product_events"], self.customers)
-        self.kyc_applications = stg_kyc_applications(raws["raw_kyc_applications"],
-                                                     self.customers)
+    @cached_property
+    def customers(self) -> DataFrame:
+        return stg_customers(self.raws["raw_customers"])
+
+    @cached_property
+    def customer_keys(self) -> DataFrame:
+        return customer_keys(self.raws["raw_customers"])
+
+    @cached_property
+    def accounts_full(self) -> DataFrame:
+        return stg_accounts(self.raws["raw_accounts"], self.customer_keys, full=True)
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return self.accounts_full.select(*STG_ACCOUNTS_COLUMNS)
+
+    @cached_property
+    def merchants(self) -> DataFrame:
+        return merchant_dimension(self.raws.get("raw_merchants"), self.raws["raw_transactions"])
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return stg_transactions(self.raws["raw_transactions"], self.accounts, self.customer_keys)
+
+    @cached_property
+    def product_events(self) -> DataFrame:
+        return stg_product_events(self.raws["raw_product_events"], self.customer_keys)
+
+    @cached_property
+    def kyc_applications(self) -> DataFrame:
+        return stg_kyc_applications(self.raws["raw_kyc_applications"], self.customer_keys)

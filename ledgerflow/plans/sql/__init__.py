@@ -11,6 +11,12 @@ from importlib import resources
 DEPENDS = {
     "daily_finance_metrics": ("stg_transactions",),
     "fin_daily_kpis": ("stg_transactions",),
+    "customer_kyc_status": ("stg_kyc_applications",),
+    "kyc_funnel": ("stg_kyc_applications",),
+    "daily_user_activity": ("stg_product_events",),
+    "daily_product_activity": ("stg_product_events",),
+    "customer_activation": ("stg_customers", "stg_accounts", "stg_transactions",
+                            "stg_kyc_applications", "customer_kyc_status"),
 }
 ALIASES = {"fin_daily_kpis": "daily_finance_metrics"}
 
@@ -24,11 +30,19 @@ def available() -> list[str]:
     return sorted(set(names) | set(ALIASES))
 
 
+def _inline(name: str) -> str:
+    """A dependency's own statement, with the dependencies it reads as nested CTEs."""
+    return statement(name) if name in DEPENDS else _text(name)
+
+
 def statement(name: str) -> str:
     """The full statement for ``name`` with the results it reads inlined as CTEs."""
     body = _text(ALIASES.get(name, name))
     deps = DEPENDS.get(name, ())
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} as (\n{_text(d)}\n)" for d in deps)
-    return f"with {ctes}\n{body}"
+    ctes = ",\n".join(f"{d} as (\n{_inline(d)}\n)" for d in deps)
+    code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+    if code.lstrip().lower().startswith("with "):
+        return f"with {ctes},\n{code.lstrip()[5:]}"
+    return f"with {ctes}\n{code}"

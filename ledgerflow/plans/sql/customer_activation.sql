@@ -1,0 +1,17 @@
+-- Per customer: KYC, approval, account, first completed transaction, days to activation (DuckDB).
+with k as (select customer_id, is_kyc_approved from customer_kyc_status),
+a as (select distinct customer_id from stg_accounts),
+t as (select customer_id, min(transaction_timestamp) as first_at
+      from stg_transactions where status = 'completed' group by 1)
+select c.customer_id, cast(c.created_at as date) as signup_date, c.signup_channel,
+       k.customer_id is not null as has_kyc,
+       coalesce(k.is_kyc_approved, false) as is_kyc_approved,
+       a.customer_id is not null as has_account,
+       t.customer_id is not null as has_completed_transaction,
+       t.first_at as first_transaction_at,
+       t.first_at as activated_at,
+       cast(trunc((epoch_us(t.first_at) - epoch_us(c.created_at)) / 86400000000.0) as integer) as days_to_activation
+from stg_customers c
+left join k on k.customer_id = c.customer_id
+left join a on a.customer_id = c.customer_id
+left join t on t.customer_id = c.customer_id

@@ -8,6 +8,7 @@ unknown keys are ignored, missing keys read as null, and nothing is inferred.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,8 +109,8 @@ class Tables:
         e = entity if isinstance(entity, Entity) else (BY_NAME.get(entity) or BY_TABLE[entity])
         return self.read(e.table)
 
-    def raws(self) -> dict[str, DataFrame]:
-        return {e.table: self.read(e.table) for e in ENTITIES}
+    def raws(self) -> "LazyTables":
+        return LazyTables(self, [e.table for e in ENTITIES])
 
     @property
     def customers(self) -> DataFrame:
@@ -138,3 +139,25 @@ class Tables:
     @property
     def reference_codes(self) -> DataFrame:
         return self.read("reference_codes")
+
+
+class LazyTables(Mapping):
+    """Raw tables by name, each read on first use (a job that needs two tables opens two)."""
+
+    def __init__(self, tables: Tables, names: list[str]):
+        self._tables = tables
+        self._names = list(names)
+        self._read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._read:
+            self._read[name] = self._tables.read(name)
+        return self._read[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
