@@ -8,15 +8,35 @@ from __future__ import annotations
 
 from importlib import resources
 
+_TX = ("stg_customers", "stg_accounts", "stg_transactions")
+_FACT = (*_TX, "stg_accounts_full", "stg_merchants", "transactions_enriched")
+_PROFILE = ("stg_customers", "stg_kyc_applications", "customer_kyc_status", "customer_profile")
 DEPENDS = {
     "daily_finance_metrics": ("stg_transactions",),
     "fin_daily_kpis": ("stg_transactions",),
     "customer_kyc_status": ("stg_kyc_applications",),
     "kyc_funnel": ("stg_kyc_applications",),
+    "kyc_risk_daily": ("stg_kyc_applications", "kyc_funnel"),
     "daily_user_activity": ("stg_product_events",),
+    "daily_active_users": ("stg_product_events", "daily_user_activity"),
     "daily_product_activity": ("stg_product_events",),
-    "customer_activation": ("stg_customers", "stg_accounts", "stg_transactions",
-                            "stg_kyc_applications", "customer_kyc_status"),
+    "customer_activation": (*_TX, "stg_kyc_applications", "customer_kyc_status"),
+    "signup_funnel": (*_TX, "stg_kyc_applications", "customer_kyc_status",
+                      "customer_activation"),
+    "stg_accounts_full": ("stg_accounts",),
+    "transactions_enriched": _FACT[:-1],
+    "fin_transactions": _FACT,
+    "fin_transactions_current": _FACT,
+    "fin_daily_finance_metrics": _FACT,
+    "fin_daily_transaction_metrics": _FACT,
+    "transaction_kpis": _FACT,
+    "merchant_performance": _FACT,
+    "transaction_breakdowns": (*_FACT, "fin_transactions_current"),
+    "failed_transactions": (*_FACT, "fin_transactions_current"),
+    "customer_profile": _PROFILE[:-1],
+    "dim_customer_current": ("stg_customers",),
+    "customer_accounts": ("stg_customers", "stg_accounts"),
+    "account_enriched": ("stg_accounts", *_PROFILE),
 }
 ALIASES = {"fin_daily_kpis": "daily_finance_metrics"}
 
