@@ -37,6 +37,12 @@ DEPENDS = {
     "dim_customer_current": ("stg_customers",),
     "customer_accounts": ("stg_customers", "stg_accounts"),
     "account_enriched": ("stg_accounts", *_PROFILE),
+    "events_export": ("stg_product_events", "stg_kyc_applications"),
+    "export_profile": ("stg_product_events", "stg_kyc_applications", "events_export"),
+    "pending_events": ("stg_product_events", "stg_kyc_applications", "events_export"),
+    "negative_amounts": ("stg_transactions",),
+    "fin_daily_transactions": _FACT,
+    "customer_account_summary": (*_FACT, "customer_accounts"),
 }
 ALIASES = {"fin_daily_kpis": "daily_finance_metrics"}
 
