@@ -43,6 +43,15 @@ DEPENDS = {
     "negative_amounts": ("stg_transactions",),
     "fin_daily_transactions": _FACT,
     "customer_account_summary": (*_FACT, "customer_accounts"),
+    "unique_checks": (*_TX, "stg_merchants", "stg_product_events", "stg_kyc_applications"),
+    "accepted_values_checks": ("stg_merchants", "stg_product_events", "stg_kyc_applications"),
+    "relationship_checks": (*_TX, "stg_merchants", "stg_product_events",
+                            "stg_kyc_applications"),
+    "account_subtype_checks": ("stg_accounts",),
+    "core_customer": _PROFILE,
+    "core_account": ("stg_accounts", *_PROFILE, "account_enriched"),
+    "assign_batch_window": ("stg_product_events",),
+    "reconcile_layers": (*_FACT, "stg_product_events", "stg_kyc_applications"),
 }
 ALIASES = {"fin_daily_kpis": "daily_finance_metrics"}
 

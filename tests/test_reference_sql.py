@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerflow.plans import checks, daily_build, export, maintenance, warehouse
+from ledgerflow.plans import checks, daily_build, export, ingest, maintenance, warehouse
 from ledgerflow.plans import sql as refsql
 
 from .compare import assert_same, duck
@@ -53,6 +53,17 @@ JOBS = {
     "negative_amounts": checks.negative_amounts,
     "fin_daily_transactions": warehouse.fin_daily_transactions,
     "customer_account_summary": warehouse.customer_account_summary,
+    "validate_landing_lines": ingest.validate_landing_lines,
+    "latest_landing_object": ingest.latest_landing_object,
+    "landing_footprint": ingest.landing_footprint,
+    "unique_checks": checks.unique_checks,
+    "accepted_values_checks": checks.accepted_values_checks,
+    "relationship_checks": checks.relationship_checks,
+    "account_subtype_checks": checks.account_subtype_checks,
+    "core_customer": warehouse.core_customer,
+    "core_account": warehouse.core_account,
+    "assign_batch_window": export.assign_batch_window,
+    "reconcile_layers": checks.reconcile_layers,
     "stg_accounts": warehouse.stg_accounts,
     "stg_transactions": warehouse.stg_transactions,
     "daily_finance_metrics": warehouse.daily_finance_metrics,
