@@ -155,11 +155,15 @@ def new_records(incoming: DataFrame, existing: dict[str, DataFrame]) -> DataFram
     df = (incoming.join(seen_df.distinct(), ["entity", "source_object_key", "raw_record_hash"],
                         "left_anti")
           .withColumn("_rn", F.row_number().over(first_line)).where("_rn = 1").drop("_rn"))
+    # one pass for the load-ID rule: known IDs are flagged by a join, then the first
+    # line per (entity, load ID) is kept for the two entities whose load IDs are unique
     unique_id = F.col("entity").isin("product_events", "kyc_applications")
+    known = ids_df.distinct().withColumn("_known", F.lit(True))
     by_id = Window.partitionBy("entity", "raw_id").orderBy("object_key", "line_number")
-    checked = (df.where(unique_id).join(ids_df.distinct(), ["entity", "raw_id"], "left_anti")
-               .withColumn("_rn", F.row_number().over(by_id)).where("_rn = 1").drop("_rn"))
-    return df.where(~unique_id).unionByName(checked)
+    flagged = (df.join(known, ["entity", "raw_id"], "left")
+               .where(~(unique_id & F.col("_known").isNotNull()))
+               .withColumn("_rn", F.row_number().over(by_id)))
+    return flagged.where(~unique_id | (F.col("_rn") == 1)).drop("_rn", "_known")
 
 
 def to_raw_rows(records: DataFrame, entity: Entity) -> DataFrame:
@@ -222,10 +226,20 @@ def scan_landing(spark: SparkSession, root: str, entity: str | None = None,
         F.regexp_replace(F.col("line"), r"\r\z", "").alias("line"))
 
 
-def write_landing(raw_rows: DataFrame, root: str, entity: str) -> None:
-    """Writes payloads as JSON lines under ``<root>/<entity>/dt=D/batch_id=B/`` (one folder per batch)."""
-    (raw_rows.select(F.col("payload").alias("value"), "dt", "batch_id")
-     .repartition("dt", "batch_id")
+def write_landing(raw_rows: DataFrame, root: str, entity: str,
+                  max_lines_per_file: int = 1_000_000) -> None:
+    """Writes payloads as JSON lines under ``<root>/<entity>/dt=D/batch_id=B/``.
+
+    A batch becomes one file unless it holds more than ``max_lines_per_file``
+    lines; a larger batch is spread over several files by a hash of the line,
+    so no single task writes an oversized batch alone.
+    """
+    rows = raw_rows.select(F.col("payload").alias("value"), "dt", "batch_id")
+    sizes = rows.groupBy("dt", "batch_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(max_lines_per_file)).cast("int").alias("_files"))
+    spread = rows.join(sizes, ["dt", "batch_id"]).withColumn(
+        "_part", F.pmod(F.xxhash64("value"), F.col("_files")))
+    (spread.repartition("dt", "batch_id", "_part").select("value", "dt", "batch_id")
      .write.mode("append").partitionBy("dt", "batch_id").text(f"{root.rstrip('/')}/{entity}"))
 
 
