@@ -240,8 +240,11 @@ HOURLY_RESULTS = ("daily_user_activity", "kyc_funnel", "customer_activation",
                   "daily_product_activity", "events_export")
 
 
-def hourly_refresh(w: Warehouse, out_dir: str) -> Build:
-    """Rebuilds the product results feeding dashboards and the export; the event sync follows."""
+def hourly_refresh(w: Warehouse, out_dir: str, transport=None, ledger: DataFrame | None = None
+                   ) -> Build:
+    """Rebuilds the product results feeding dashboards and the export, then runs the event sync
+    over the rebuilt export when a delivery transport and the current ledger are given
+    (the new ledger is kept as ``sync_log``)."""
     b = Build(out_dir)
     s = w.staged
     b.write("daily_user_activity", w.user_activity)
@@ -252,6 +255,9 @@ def hourly_refresh(w: Warehouse, out_dir: str) -> Build:
                      X.events_export(s.product_events, s.kyc_applications, True), listed=False)
     b.tables["events_export"] = export.select(*X.EXPORT_COLUMNS)
     b.order.append("events_export")
+    if transport is not None and ledger is not None:
+        from .export import run_event_sync
+        b.tables["sync_log"] = run_event_sync(w, ledger, transport, f"{out_dir}/event_sync")
     return b
 
 

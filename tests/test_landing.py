@@ -158,3 +158,95 @@ def test_latest_landing_object_ignores_off_layout_keys(spark):
 def test_entities_have_distinct_prefixes():
     assert len({e.id_prefix for e in ENTITIES}) == 6
     assert BY_NAME["kyc_applications"].raw_id == "raw_kyc_application_id"
+
+
+def _objects(root):
+    return pd.read_parquet(f"{root}/landing_objects.parquet")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingestion_log_counts(spark, data_root, folder, tmp_path):
+    root = f"{data_root}/{folder}"
+    got = {r.object_key: r for r in ingest.ingestion_log(spark, root, str(tmp_path / "w")).collect()}
+    lines = pd.read_parquet(f"{root}/landing_lines.parquet")
+    inserted = _brute_load(root).groupby("source_object_key").size().to_dict()
+    keys = set(_objects(root).object_key) | set(lines.object_key)
+    keys = {k for k in keys if LAYOUT.match(k)}
+    assert set(got) == keys
+    for k in keys:
+        ls = lines[lines.object_key == k]
+        non_blank = [x for x in ls.line if x.strip() != ""]
+        rejected = 0
+        entity = LAYOUT.match(k).group(1)
+        for x in non_blank:
+            try:
+                doc = json.loads(x)
+            except ValueError:
+                rejected += 1
+                continue
+            bid = doc.get(BY_NAME[entity].id_field) if isinstance(doc, dict) else None
+            if not isinstance(doc, dict) or not isinstance(bid, str) or bid == "":
+                rejected += 1
+        r = got[k]
+        ins = inserted.get(k, 0)
+        assert (r.rows_read, r.rows_rejected, r.rows_inserted) == (len(non_blank), rejected, ins)
+        assert r.rows_skipped == len(non_blank) - rejected - ins
+        assert r.status == ("failed" if rejected or not non_blank else "success")
+
+
+def test_reload_from_empty_tables_loads_everything(spark, sf001, tmp_path):
+    got = {r.entity: (r.rows_loaded, r.files_loaded)
+           for r in ingest.raw_reset_and_reload(spark, sf001, str(tmp_path / "w")).collect()}
+    lines = pd.read_parquet(f"{sf001}/landing_lines.parquet")
+    valid = set()
+    for r in lines.itertuples():
+        m = LAYOUT.match(r.object_key)
+        if m and r.line.strip():
+            try:
+                doc = json.loads(r.line)
+            except ValueError:
+                continue
+            if isinstance(doc, dict) and isinstance(doc.get(BY_NAME[m.group(1)].id_field), str):
+                valid.add(m.group(1))
+    assert set(e for e, (n, _) in got.items() if n > 0) == valid
+    again = {r.entity: (r.rows_loaded, r.files_loaded)
+             for r in ingest.raw_reset_and_reload(spark, sf001, str(tmp_path / "w2")).collect()}
+    assert again == got
+
+
+def test_replace_batch_drops_and_reinserts(spark, sf001, tmp_path):
+    lines = pd.read_parquet(f"{sf001}/landing_lines.parquet")
+    batches = [LAYOUT.match(k).group(3) for k in lines.object_key
+               if LAYOUT.match(k) and LAYOUT.match(k).group(1) == "transactions"]
+    b = max(batches)
+    raw = pd.read_parquet(f"{sf001}/raw_transactions.parquet")
+    kept = raw[raw.batch_id != b]
+    new = []
+    for r in lines.itertuples():
+        m = LAYOUT.match(r.object_key)
+        if not m or m.group(1) != "transactions" or m.group(3) != b or not r.line.strip():
+            continue
+        try:
+            doc = json.loads(r.line)
+        except ValueError:
+            continue
+        if isinstance(doc, dict) and isinstance(doc.get("transaction_id"), str) and doc["transaction_id"]:
+            pb = doc.get("batch_id")
+            new.append(pb if isinstance(pb, str) and pb else b)
+    want = pd.concat([kept.batch_id, pd.Series(new)]).value_counts(dropna=False).to_dict()
+    got = {r.batch_id: r.rows for r in ingest.replace_batch(spark, sf001, work_dir=str(tmp_path)).collect()}
+    want = {(None if (isinstance(k, float) and k != k) else k): v for k, v in want.items()}
+    assert got == want
+
+
+def test_latest_objects_load_only_their_file(spark, sf001, tmp_path):
+    got = ingest.load_latest_landing_objects(spark, sf001, str(tmp_path / "w")).toPandas()
+    objs = _objects(sf001)
+    objs = objs[[bool(LAYOUT.match(k)) for k in objs.object_key]].copy()
+    objs["entity"] = [LAYOUT.match(k).group(1) for k in objs.object_key]
+    latest = objs.sort_values(["last_modified", "object_key"]).groupby("entity").tail(1)
+    assert set(got.source_object_key) <= set(latest.object_key)
+    full = _brute_load(sf001)
+    want = full[full.source_object_key.isin(latest.object_key)]
+    cols = list(L.LANDED_COLUMNS)
+    assert rows(got, cols) == rows(want, cols)
