@@ -125,3 +125,66 @@ def test_events_export_names_and_sources(spark, sf001):
     assert export.insert_id.is_unique
     assert not export.event_time.isna().any()
     assert pd.Series(export.insert_id).str.fullmatch("[0-9a-f]{32}").all()
+
+
+def _expected_props(ev):
+    out = {}
+    if ev["event_source"] == "stg_product_events":
+        try:
+            doc = json.loads(ev["props_text"]) if ev["props_text"] is not None else None
+        except ValueError:
+            doc = None
+        doc = doc if isinstance(doc, dict) else {}
+
+        def text(v):
+            if v is None:
+                return None
+            if isinstance(v, bool):
+                return "true" if v else "false"
+            return v if isinstance(v, str) else json.dumps(v)
+        pairs = [("platform", ev["platform"]), ("feature_name", ev["feature_name"]),
+                 ("channel", text(doc.get("channel"))), ("account_type", text(doc.get("account_type"))),
+                 ("product_area", text(doc.get("product_area"))), ("country", text(doc.get("country"))),
+                 ("raw_event_name", ev["raw_event_name"]), ("event_source", "stg_product_events"),
+                 ("session_id", ev["session_id"]), ("account_id", ev["account_id"])]
+    else:
+        pairs = [("kyc_status", ev["kyc_status"]), ("kyc_level", ev["kyc_level"]),
+                 ("country", ev["country"]), ("channel", ev["review_channel"]),
+                 ("product_area", "kyc"), ("event_source", "stg_kyc_applications")]
+    for k, v in pairs:
+        if v is not None:
+            out[k] = v
+    return out
+
+
+def test_export_properties_follow_the_allow_list(spark, sf001):
+    w = Warehouse(spark, sf001)
+    s = w.staged
+    export = E.export_events(w, True).select("insert_id", "source_event_id", "event_source",
+                                             "event_properties")
+    pe = s.product_events.select(F.col("event_id").alias("source_event_id"), "platform",
+                                 "feature_name", F.col("event_properties").alias("props_text"),
+                                 F.col("event_name").alias("raw_event_name"), "session_id",
+                                 "account_id")
+    kyc = s.kyc_applications.select(F.col("raw_kyc_application_id").alias("source_event_id"),
+                                    "kyc_status", "kyc_level", "country", "review_channel")
+    rows_ = (export.join(pe, "source_event_id", "left").join(kyc, "source_event_id", "left")
+             .toPandas().to_dict("records"))
+    assert rows_
+    for ev in rows_:
+        assert dict(ev["event_properties"]) == _expected_props(ev)
+
+
+def test_import_payload_bodies(spark, sf001):
+    w = Warehouse(spark, sf001)
+    pending = X.pending_events(E.export_events(w, True), w.tables.read("sync_log"),
+                               E.EXPORT_START)
+    bodies = {r.insert_id: json.loads(r.payload) for r in X.import_payloads(pending).collect()}
+    for r in pending.collect():
+        body = bodies[r.insert_id]
+        want = dict(r.event_properties)
+        want.update({"time": int(r.event_time.replace(tzinfo=dt.timezone.utc).timestamp() // 1),
+                     "distinct_id": r.distinct_id, "$insert_id": r.insert_id,
+                     "source_event_id": r.source_event_id, "event_source": r.event_source,
+                     "pipeline_source": "warehouse_export"})
+        assert body == {"event": r.event_name, "properties": want}
