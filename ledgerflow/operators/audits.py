@@ -204,3 +204,28 @@ def audit_time_bounds(records: DataFrame) -> DataFrame:
     t = F.col("v").try_cast("timestamp")
     parts.append(_named_counts(vals, {"invalid_timestamps": F.count_if(t.isNull() | (t > limit))}))
     return _stack(parts)
+
+
+def audit_batch_bounds(records: DataFrame, expected: dict[str, int] | None = None,
+                       expected_entities=("customers", "accounts", "transactions",
+                                          "product_events", "kyc_applications")) -> DataFrame:
+    """Time bounds plus the batch-level checks: files expected but absent, customer and
+    transaction totals unlike ``expected`` (e.g. {"customers": 5}), and the total of every
+    audit count."""
+    spark = records.sparkSession
+    present = records.select("entity").distinct().withColumn("_p", F.lit(1))
+    wanted = spark.createDataFrame([(e,) for e in expected_entities], "entity string")
+    missing = wanted.join(present, "entity", "left_anti").agg(
+        F.count(F.lit(1)).cast("bigint").alias("value")).select(
+        F.lit("missing_files").alias("check_name"), "value")
+    parts = [audit_time_bounds(records), missing]
+    for entity, n in (expected or {}).items():
+        parts.append(records.where(F.col("entity") == entity).agg(
+            (F.count(F.lit(1)) != F.lit(n)).cast("bigint").alias("value")).select(
+            F.lit(f"expected_{entity}_mismatch").alias("check_name"), "value"))
+    bounds = _stack(parts)
+    every = _stack([audit_references(records), audit_domains(records),
+                    audit_business_rules(records), bounds])
+    total = every.agg(F.sum("value").cast("bigint").alias("value")).select(
+        F.lit("total_errors").alias("check_name"), "value")
+    return bounds.unionByName(total)

@@ -76,6 +76,9 @@ def product_export_events(events: DataFrame) -> DataFrame:
     )
 
 
+normalize_product_events = product_export_events
+
+
 def kyc_lifecycle_events(kyc: DataFrame) -> DataFrame:
     """Up to two events per application: submitted, then approved or rejected at review."""
     submitted = F.struct(F.lit("KYC Submitted").alias("name"), F.col("submitted_at").alias("t"))

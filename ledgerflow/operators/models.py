@@ -137,6 +137,27 @@ def int_merchants(merchants: DataFrame) -> DataFrame:
         F.col("is_high_risk").alias("is_high_risk_merchant"))
 
 
+INT_TRANSACTIONS_COLUMNS = (
+    "transaction_id", "transaction_date", "transaction_ts", "account_id", "customer_id",
+    "transaction_type", "amount", "fee_amount", "currency", "transaction_status", "merchant_id",
+    "merchant_category", "payment_method", "failure_reason", "status_updated_at", "updated_at",
+    "loaded_at",
+)
+
+
+def int_transactions(transactions: DataFrame) -> DataFrame:
+    """Staged transactions with their UTC date; time and status renamed for reporting.
+
+    Kept incrementally with ``history.incremental_upsert`` on ``loaded_at``.
+    """
+    return transactions.select(
+        "transaction_id", F.to_date("transaction_timestamp").alias("transaction_date"),
+        F.col("transaction_timestamp").alias("transaction_ts"), "account_id", "customer_id",
+        "transaction_type", "amount", "fee_amount", "currency",
+        F.col("status").alias("transaction_status"), "merchant_id", "merchant_category",
+        "payment_method", "failure_reason", "status_updated_at", "updated_at", "loaded_at")
+
+
 def transactions_enriched(transactions: DataFrame, accounts_full: DataFrame,
                           customers: DataFrame, merchants: DataFrame,
                           reference_codes: DataFrame) -> DataFrame:

@@ -252,3 +252,6 @@ def transaction_reference_faults(raw_transactions: DataFrame, raw_accounts: Data
              .when(~F.col("_owner").eqNullSafe(F.col("customer_id")), F.lit("wrong_owner")))
     return (df.select("raw_transaction_id", "transaction_id", fault.alias("fault"))
             .where(F.col("fault").isNotNull()))
+
+
+check_transaction_references = transaction_reference_faults

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from ..functions.text import blank_to_null
@@ -75,6 +76,27 @@ def validate_lines(lines: DataFrame, pattern: str = LAYOUT) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+class RejectedLines(ValueError):
+    """Raised by strict validation when lines are rejected or an expected file has no rows."""
+
+
+def check_strict(validated: DataFrame, expected_entities=None) -> None:
+    """Strict mode: fails when any line was rejected or an expected entity has no valid line.
+
+    Only two small aggregates reach the driver: the rejection count and the
+    entities with valid lines.
+    """
+    rejected = validated.where(F.col("reason").isNotNull()).limit(1).count()
+    if rejected:
+        raise RejectedLines("landing lines were rejected; see the quarantine")
+    if expected_entities:
+        present = {r[0] for r in validated.where(F.col("reason").isNull())
+                   .select("entity").distinct().collect()}
+        missing = sorted(set(expected_entities) - present)
+        if missing:
+            raise RejectedLines(f"no rows for expected entities: {', '.join(missing)}")
+
+
 def validate_landing_lines(lines: DataFrame) -> DataFrame:
     """entity, object_key, line_number, reason for every non-blank on-layout line."""
     return validate_lines(lines).select("entity", "object_key", "line_number", "reason")
@@ -166,6 +188,40 @@ def new_records(incoming: DataFrame, existing: dict[str, DataFrame]) -> DataFram
     return flagged.where(~unique_id | (F.col("_rn") == 1)).drop("_rn", "_known")
 
 
+# Names matching the load steps: envelope, idempotent append.
+raw_envelope = envelopes
+append_new_records = new_records
+
+
+def conform_to_schema(records: DataFrame, target: StructType, required=()) -> DataFrame:
+    """Fills each target column from the record: a column of that name already on the row
+    (generated IDs and load metadata), else a non-null payload field of that name, else the
+    load time for ``created_at`` / ``updated_at``; values are cast to the target type.
+
+    ``records`` carries ``doc`` (parsed payload) and ``loaded_at``. A ``required`` column
+    that ends up null fails the job (``assert_true``) rather than loading a broken row.
+    """
+    cols = []
+    have = set(records.columns) - {"doc"}
+    for f in target.fields:
+        from_doc = F.try_variant_get(F.col("doc"), f"$.{f.name}", "string")
+        candidates = []
+        if f.name in have and f.name not in ("created_at", "updated_at"):
+            candidates.append(F.col(f.name).cast("string"))
+        candidates.append(from_doc)
+        if f.name in ("created_at", "updated_at"):
+            candidates.append(F.col("loaded_at").cast("string"))
+        value = F.coalesce(*candidates).try_cast(f.dataType) if len(candidates) > 1 \
+            else candidates[0].try_cast(f.dataType)
+        cols.append(value.alias(f.name))
+    out = records.select(*cols)
+    for name in required:
+        out = out.withColumn(name, F.when(
+            F.assert_true(F.col(name).isNotNull(), f"required column {name} has no value").isNull(),
+            F.col(name)))
+    return out
+
+
 def to_raw_rows(records: DataFrame, entity: Entity) -> DataFrame:
     """One entity's envelope rows in its raw table's columns."""
     df = records.where(F.col("entity") == entity.name).withColumn(entity.raw_id, F.col("raw_id"))
@@ -264,6 +320,11 @@ def latest_landing_object(objects: DataFrame) -> DataFrame:
             .select("entity", "object_key", "dt", "batch_id", "last_modified", "size_bytes"))
 
 
+def table_footprint(objects: DataFrame) -> DataFrame:
+    """Bytes per table folder and in total, from a manifest (same shape as the landing footprint)."""
+    return landing_footprint(objects)
+
+
 def landing_footprint(objects: DataFrame) -> DataFrame:
     """Objects, empty objects and bytes per entity (first path segment) and in total."""
     df = objects.select(F.split(F.col("object_key"), "/").getItem(0).alias("entity"), "size_bytes")

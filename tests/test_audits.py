@@ -156,3 +156,16 @@ def test_audits_match_plain_counts(spark, data_root, folder):
         for row in job(spark, root).collect():
             got[row.check_name] = row.value
     assert got == want
+
+
+def test_batch_bounds_totals(spark, data_root):
+    from ledgerflow.operators import audits as A
+    root = f"{data_root}/sf0.01"
+    lines = spark.read.parquet(f"{root}/landing_lines.parquet")
+    records = A.batch_records(lines, A.latest_landing_batch(lines))
+    got = {r.check_name: r.value for r in A.audit_batch_bounds(
+        records, expected={"customers": 10 ** 9}).collect()}
+    want = expected(root)
+    assert got["expected_customers_mismatch"] == 1
+    assert got["missing_files"] >= 0
+    assert got["total_errors"] == sum(want.values()) + got["missing_files"] + 1

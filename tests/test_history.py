@@ -135,3 +135,13 @@ def test_sync_columns_adds_drops_and_retypes(spark):
     assert dict(got.dtypes)["fee"] == "decimal(18,2)"
     r = got.first()
     assert (r.id, float(r.fee), r.flow) == ("t1", 1.5, None)
+
+
+def test_int_transactions_renames(spark, sf001):
+    from ledgerflow.operators import models as N
+    s = Warehouse(spark, sf001).staged
+    df = N.int_transactions(s.transactions)
+    assert list(df.columns) == list(N.INT_TRANSACTIONS_COLUMNS)
+    assert df.count() == s.transactions.count()
+    bad = df.where(F.col("transaction_date") != F.to_date("transaction_ts")).count()
+    assert bad == 0

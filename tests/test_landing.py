@@ -250,3 +250,52 @@ def test_latest_objects_load_only_their_file(spark, sf001, tmp_path):
     want = full[full.source_object_key.isin(latest.object_key)]
     cols = list(L.LANDED_COLUMNS)
     assert rows(got, cols) == rows(want, cols)
+
+
+def test_strict_validation_raises(spark):
+    # made-up landing lines for the test
+    key = "accounts/dt=2026-08-01/batch_id=20260801_0000/accounts.jsonl"
+    lines = spark.createDataFrame([(key, 1, '{"account_id": "A100001"}'), (key, 2, "{oops")],
+                                  "object_key string, line_number int, line string")
+    v = L.validate_lines(lines)
+    with pytest.raises(L.RejectedLines):
+        L.check_strict(v)
+    good = L.validate_lines(lines.where("line_number = 1"))
+    L.check_strict(good, ["accounts"])
+    with pytest.raises(L.RejectedLines):
+        L.check_strict(good, ["accounts", "customers"])
+
+
+def test_conform_fills_from_payload_then_metadata(spark):
+    from pyspark.sql.types import StructType, StructField, StringType, TimestampType
+    # made-up payloads for the test
+    df = spark.createDataFrame(
+        [('{"customer_id": "C00001", "batch_id": "20260801_0020", "created_at": "2026-08-01T00:05:00+00:00"}',
+          "20260801_0000", "2026-08-01 01:00:00"),
+         ('{"customer_id": "C00002"}', "20260801_0000", "2026-08-01 01:00:00")],
+        "line string, batch_id string, loaded_at string"
+    ).withColumn("loaded_at", F.col("loaded_at").cast("timestamp")).withColumn(
+        "doc", F.parse_json("line"))
+    target = StructType([StructField("customer_id", StringType()),
+                         StructField("batch_id", StringType()),
+                         StructField("created_at", TimestampType()),
+                         StructField("updated_at", TimestampType())])
+    got = sorted(L.conform_to_schema(df.drop("batch_id").withColumn(
+        "batch_id", F.lit(None).cast("string")), target).collect())
+    assert got[0].batch_id == "20260801_0020" and got[1].batch_id is None
+    assert str(got[0].created_at) == "2026-08-01 00:05:00"
+    assert str(got[1].created_at) == "2026-08-01 01:00:00" == str(got[1].updated_at)
+    with pytest.raises(Exception):
+        L.conform_to_schema(df.drop("batch_id").withColumn("batch_id", F.lit(None).cast("string")),
+                            target, required=["batch_id"]).collect()
+
+
+def test_manifest_lists_written_files(spark, sf001, tmp_path):
+    out = str(tmp_path / "landing")
+    ingest.write_landing_files(spark, sf001, out_dir=out)
+    man = L.landing_manifest(spark, out)
+    keys = [r.object_key for r in man.collect()]
+    assert keys and all(k.startswith(("transactions/", "product_events/")) for k in keys)
+    assert man.where(F.col("size_bytes") <= 0).count() == 0
+    foot = {r.entity: r.objects for r in L.table_footprint(man).collect()}
+    assert foot["total"] == len(keys)
