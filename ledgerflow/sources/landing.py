@@ -29,6 +29,9 @@ FOLDER_LAYOUT = (r"^(" + _ENTITY_ALT + r")/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 LANDED_COLUMNS = ("entity", "raw_id", "business_id", "source_object_key", "dt", "batch_id")
 
+# Loads touching at most this many dates read only those dates of the raw tables.
+MAX_PRUNE_DATES = 1000
+
 INVALID_JSON = "invalid_json"
 MISSING_ID = "missing_id"
 
@@ -155,14 +158,27 @@ def new_records(incoming: DataFrame, existing: dict[str, DataFrame]) -> DataFram
     first by (key, line). Event and KYC load IDs must also be unique: a row
     whose load ID is in the table, or earlier in this load, is skipped.
     ``existing`` maps raw table name to the current raw table.
+
+    For the payload test only existing rows of the incoming dates are read:
+    a row with an equal payload from the same object carries the payload's
+    ``dt``, else its path's, else none, so a filter on those dates (a literal
+    list, pushed to the scan and pruning date partitions) plus null dates
+    loses nothing. Loads spanning more than ``MAX_PRUNE_DATES`` dates use the
+    object-key semi join alone.
     """
     keys = incoming.select("source_object_key").distinct()
+    _, path_dt, _ = key_parts(F.col("source_object_key"))
+    dates = [r[0] for r in incoming.select("dt").union(incoming.select(path_dt.alias("dt")))
+             .distinct().where(F.col("dt").isNotNull()).limit(MAX_PRUNE_DATES + 1).collect()]
+    prune = len(dates) <= MAX_PRUNE_DATES
     seen = []
     ids = []
     for e in ENTITIES:
         table = existing[e.table]
+        same_dates = table.where(F.col("dt").isin(*dates) | F.col("dt").isNull()) if prune \
+            else table
         seen.append(
-            table.join(keys, "source_object_key", "left_semi")
+            same_dates.join(keys, "source_object_key", "left_semi")
             .select(F.lit(e.name).alias("entity"), "source_object_key",
                     payload_hash(F.col("payload")).alias("raw_record_hash")))
         if e.name in ("product_events", "kyc_applications"):

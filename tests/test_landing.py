@@ -299,3 +299,22 @@ def test_manifest_lists_written_files(spark, sf001, tmp_path):
     assert man.where(F.col("size_bytes") <= 0).count() == 0
     foot = {r.entity: r.objects for r in L.table_footprint(man).collect()}
     assert foot["total"] == len(keys)
+
+
+def test_equal_payload_with_null_date_is_not_appended_again(spark, sf001):
+    existing = {e.table: spark.read.parquet(f"{sf001}/{e.table}.parquet").limit(0) for e in ENTITIES}
+    key = "customers/dt=2026-08-01/batch_id=20260801_0000/customers.jsonl"
+    # made-up customer record for the test, stored with no batch date
+    stored = spark.createDataFrame(
+        [("C00001", "C00001", '{"customer_id":"C00001","first_name":"Ana"}', "local_file", "local",
+          key, key, None, None, "h", None)],
+        existing["raw_customers"].schema)
+    existing["raw_customers"] = stored
+    lines = spark.createDataFrame(
+        [(key, 1, '{"first_name": "Ana", "customer_id": "C00001"}'),
+         (key, 2, '{"first_name": "Bo", "customer_id": "C00002"}')],
+        "object_key string, line_number int, line string")
+    valid = L.validate_lines(lines).where(F.col("reason").isNull())
+    import datetime as dt
+    new = L.new_records(L.envelopes(valid, dt.datetime(2026, 8, 2)), existing)
+    assert [r.business_id for r in new.collect()] == ["C00002"]
