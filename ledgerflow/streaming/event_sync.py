@@ -1,7 +1,7 @@
 """Streaming event export: deliver new export events at least once.
 
-Each micro-batch adds its new export events to the stream's export table,
-then sends every pending event (new ones and earlier failures from the
+Each micro-batch appends its new export events to the stream's export
+table (one folder per micro-batch), then sends every pending event (new ones and earlier failures from the
 ledger) in requests of at most 2,000 and writes the next ledger state. A
 replayed micro-batch starts from the ledger before it, so it may resend
 events, but the ledger keeps exactly one row per insert_id.
@@ -23,12 +23,14 @@ def start_event_sync(spark: SparkSession, export_source: str, export_schema, led
                      max_files_per_trigger: int = 1, clock=None):
     """Starts the sync over export-event files (parquet with properties) until consumed."""
     ledger_table = VersionedTable(spark, f"{state_root}/ledger", X.read_ledger(ledger))
-    seen = VersionedTable(spark, f"{state_root}/export",
-                          spark.createDataFrame([], export_schema))
+    export_root = f"{state_root}/export"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        export = seen.write(batch_id, seen.read_before(batch_id).unionByName(batch)
-                            .dropDuplicates(["insert_id"]))
+        # the batch's events go to their own folder (a replay overwrites it), and the events
+        # seen so far are every folder up to this batch: an append, never a rewrite
+        batch.write.mode("overwrite").parquet(f"{export_root}/b={batch_id}")
+        export = (spark.read.parquet(export_root).where(F.col("b") <= batch_id).drop("b")
+                  .dropDuplicates(["insert_id"]))
         before = ledger_table.read_before(batch_id)
         pending = X.pending_events(export, before, start_at, limit=None)
         receipts = X.deliver_events(pending, X.import_payloads(pending), transport,
