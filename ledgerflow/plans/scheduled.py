@@ -8,6 +8,7 @@ recomputes from the last stored layer instead of from the raw tables.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,16 @@ class Build:
             self.order.append(name)
         return stored
 
+    def write_many(self, frames: dict[str, DataFrame], workers: int = 8,
+                   unlisted: tuple[str, ...] = ()) -> None:
+        """Writes independent results as concurrent Spark jobs (listed in the given order)."""
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            done = {n: pool.submit(publish, df, f"{self.out_dir}/{n}") for n, df in frames.items()}
+            for n, f in done.items():
+                self.tables[n] = f.result()
+                if n not in unlisted:
+                    self.order.append(n)
+
     def counts(self) -> DataFrame:
         parts = [self.tables[n].agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(n).alias("table_name"), "rows") for n in self.order]
@@ -53,94 +64,103 @@ class Build:
 
 def build_staging(w: Warehouse, b: Build) -> Warehouse:
     s = w.staged
-    b.write("stg_customers", s.customers)
-    b.write("stg_accounts_full", s.accounts_full, listed=False)
-    b.write("stg_merchants_full", s.merchants, listed=False)
+    b.write_many({"stg_customers": s.customers, "stg_accounts_full": s.accounts_full,
+                  "stg_merchants_full": s.merchants},
+                 unlisted=("stg_accounts_full", "stg_merchants_full"))
     b.tables["stg_accounts"] = b.tables["stg_accounts_full"].select(*S.STG_ACCOUNTS_COLUMNS)
     b.tables["stg_merchants"] = b.tables["stg_merchants_full"].select(*S.STG_MERCHANTS_COLUMNS)
     b.order += ["stg_accounts", "stg_merchants"]
     stored = S.Staged.stored(w.raws, {**b.tables})
     # transactions, events and KYC filter on the stored parents
-    b.write("stg_transactions", S.stg_transactions(w.raws["raw_transactions"], stored.accounts,
-                                                   stored.customers))
-    b.write("stg_product_events", S.stg_product_events(w.raws["raw_product_events"],
-                                                       stored.customers))
-    b.write("stg_kyc_applications", S.stg_kyc_applications(w.raws["raw_kyc_applications"],
-                                                           stored.customers))
-    b.write("lookup_tables", lookup_tables(w.reference_codes))
+    b.write_many({
+        "stg_transactions": S.stg_transactions(w.raws["raw_transactions"], stored.accounts,
+                                               stored.customer_keys),
+        "stg_product_events": S.stg_product_events(w.raws["raw_product_events"],
+                                                   stored.customer_keys),
+        "stg_kyc_applications": S.stg_kyc_applications(w.raws["raw_kyc_applications"],
+                                                       stored.customer_keys),
+        "lookup_tables": lookup_tables(w.reference_codes),
+    })
     return Warehouse(w.spark, raws=w.raws, reference_codes=w.reference_codes, as_of=w.as_of,
                      staged=S.Staged.stored(w.raws, b.tables))
 
 
 def build_intermediate(w: Warehouse, b: Build) -> None:
-    b.write("customer_kyc_status", w.kyc_status)
-    w.__dict__["kyc_status"] = b.tables["customer_kyc_status"]
-    b.write("customer_profile_full", w.profile_full, listed=False)
+    b.write_many({
+        "customer_kyc_status": w.kyc_status,
+        "customer_accounts": w.customer_accounts,
+        "transactions_enriched_full": w.enriched_full,
+        "daily_user_activity": w.user_activity,
+        "kyc_funnel": w.kyc_funnel,
+    }, unlisted=("transactions_enriched_full",))
+    for name, attr in (("customer_kyc_status", "kyc_status"),
+                       ("transactions_enriched_full", "enriched_full"),
+                       ("daily_user_activity", "user_activity"), ("kyc_funnel", "kyc_funnel")):
+        w.__dict__[attr] = b.tables[name]
+    b.tables["transactions_enriched"] = w.enriched
+    b.tables["incremental_transactions_enriched"] = w.enriched
+    b.order += ["transactions_enriched", "incremental_transactions_enriched"]
+    b.write_many({"customer_profile_full": w.profile_full,
+                  "daily_finance_metrics": N.daily_finance_metrics(w.enriched)},
+                 unlisted=("customer_profile_full",))
     w.__dict__["profile_full"] = b.tables["customer_profile_full"]
     b.tables["customer_profile"] = w.profile
     b.order.append("customer_profile")
     b.write("account_enriched", w.account_enriched)
-    b.write("customer_accounts", w.customer_accounts)
-    b.write("transactions_enriched_full", w.enriched_full, listed=False)
-    w.__dict__["enriched_full"] = b.tables["transactions_enriched_full"]
-    b.tables["transactions_enriched"] = w.enriched
-    b.order.append("transactions_enriched")
-    b.tables["incremental_transactions_enriched"] = w.enriched
-    b.order.append("incremental_transactions_enriched")
-    b.write("daily_finance_metrics", N.daily_finance_metrics(w.enriched))
-    b.write("daily_user_activity", w.user_activity)
-    w.__dict__["user_activity"] = b.tables["daily_user_activity"]
-    b.write("kyc_funnel", w.kyc_funnel)
-    w.__dict__["kyc_funnel"] = b.tables["kyc_funnel"]
 
 
 def build_history(w: Warehouse, b: Build) -> None:
-    b.write("snapshot_customers", customer_history(w))
-    b.write("snapshot_transactions", transaction_history(w))
-    b.write("dim_customer_history", M.dim_customer_history(b.tables["snapshot_customers"]))
-    b.write("transaction_status_history",
-            M.transaction_status_history(b.tables["snapshot_transactions"]))
+    b.write_many({"snapshot_customers": customer_history(w),
+                  "snapshot_transactions": transaction_history(w)})
+    b.write_many({
+        "dim_customer_history": M.dim_customer_history(b.tables["snapshot_customers"]),
+        "transaction_status_history":
+            M.transaction_status_history(b.tables["snapshot_transactions"])})
 
 
 def build_marts(w: Warehouse, b: Build) -> None:
     e = w.enriched
-    b.write("fin_daily_kpis", b.tables["daily_finance_metrics"].select(*FIN_DAILY_KPIS_COLUMNS))
-    b.write("core_customer", M.core_customer(w.profile_full))
-    b.write("core_account", M.core_account(b.tables["account_enriched"]))
-    b.write("customer_account_summary",
-            M.customer_account_summary(b.tables["customer_accounts"], e))
-    b.write("dim_customer_current", M.dim_customer_current(w.staged.customers, w.as_of))
-    b.write("fin_transactions", M.fin_transactions(e, w.reference_codes))
     b.write("fin_transactions_current", M.fin_transactions_current(e, w.reference_codes))
     current = b.tables["fin_transactions_current"]
-    b.write("fin_daily_transactions", M.fin_daily_transactions(e))
-    b.write("fin_daily_finance_metrics", M.fin_daily_finance_metrics(e))
-    b.write("fin_daily_transaction_metrics", M.fin_daily_transaction_metrics(e))
-    b.write("merchant_performance", M.merchant_performance(e, w.staged.merchants))
-    b.write("transaction_kpis", M.transaction_kpis(e))
-    b.write("transaction_breakdowns", M.transaction_breakdowns(current))
-    b.write("failed_transactions", M.failed_transactions(current))
+    marts = {
+        "fin_daily_kpis": b.tables["daily_finance_metrics"].select(*FIN_DAILY_KPIS_COLUMNS),
+        "core_customer": M.core_customer(w.profile_full),
+        "core_account": M.core_account(b.tables["account_enriched"]),
+        "customer_account_summary": M.customer_account_summary(b.tables["customer_accounts"], e),
+        "dim_customer_current": M.dim_customer_current(w.staged.customers, w.as_of),
+        "fin_transactions": M.fin_transactions(e, w.reference_codes),
+        "fin_daily_transactions": M.fin_daily_transactions(e),
+        "fin_daily_finance_metrics": M.fin_daily_finance_metrics(e),
+        "fin_daily_transaction_metrics": M.fin_daily_transaction_metrics(e),
+        "merchant_performance": M.merchant_performance(e, w.staged.merchants),
+        "transaction_kpis": M.transaction_kpis(e),
+        "transaction_breakdowns": M.transaction_breakdowns(current),
+        "failed_transactions": M.failed_transactions(current),
+    }
     if "snapshot_customers" in b.tables:
-        b.write("risk_customer_summary",
-                M.risk_customer_summary(w.staged.customers, b.tables["snapshot_customers"]))
+        marts["risk_customer_summary"] = M.risk_customer_summary(
+            w.staged.customers, b.tables["snapshot_customers"])
+    b.write_many(marts)
 
 
 def build_product(w: Warehouse, b: Build) -> None:
     s = w.staged
     b.write("customer_activation", w.activation)
-    b.write("signup_funnel", M.signup_funnel(b.tables["customer_activation"]))
-    b.write("daily_active_users", M.daily_active_users(b.tables["daily_user_activity"]))
-    b.write("daily_product_activity", M.daily_product_activity(s.product_events))
-    b.write("kyc_risk_daily", M.kyc_risk_daily(b.tables["kyc_funnel"]))
     export = b.write("events_export_full", X.events_export(s.product_events, s.kyc_applications,
                                                            True), listed=False)
     b.tables["events_export"] = export.select(*X.EXPORT_COLUMNS)
     b.order.append("events_export")
     b.tables["export_event_properties"] = export.select("insert_id", "event_properties")
     b.order.append("export_event_properties")
-    b.write("export_profile", X.export_profile(b.tables["events_export"]))
     funnels = [X.ordered_funnel(b.tables["events_export"], n, st) for n, st in FUNNELS]
-    b.write("ordered_funnels", funnels[0].unionByName(funnels[1]))
+    b.write_many({
+        "signup_funnel": M.signup_funnel(b.tables["customer_activation"]),
+        "daily_active_users": M.daily_active_users(b.tables["daily_user_activity"]),
+        "daily_product_activity": M.daily_product_activity(s.product_events),
+        "kyc_risk_daily": M.kyc_risk_daily(b.tables["kyc_funnel"]),
+        "export_profile": X.export_profile(b.tables["events_export"]),
+        "ordered_funnels": funnels[0].unionByName(funnels[1]),
+    })
 
 
 def full_build(w: Warehouse, out_dir: str, tests: bool = True) -> Build:
