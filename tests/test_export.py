@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import FUNNELS
@@ -99,7 +100,9 @@ def test_dry_run_and_connection_errors(spark, sf001, tmp_path):
     assert errs.where("response_code is not null").count() == 0
 
 
-def test_ordered_funnels_match_plain_counts(spark, sf001, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ordered_funnels_match_plain_counts(spark, data_root, folder, tmp_path):
+    sf001 = f"{data_root}/{folder}"
     w = Warehouse(spark, sf001)
     export = E.export_events(w).toPandas()
     want = []
@@ -157,8 +160,9 @@ def _expected_props(ev):
     return out
 
 
-def test_export_properties_follow_the_allow_list(spark, sf001):
-    w = Warehouse(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_properties_follow_the_allow_list(spark, data_root, folder):
+    w = Warehouse(spark, f"{data_root}/{folder}")
     s = w.staged
     export = E.export_events(w, True).select("insert_id", "source_event_id", "event_source",
                                              "event_properties")
@@ -175,8 +179,9 @@ def test_export_properties_follow_the_allow_list(spark, sf001):
         assert dict(ev["event_properties"]) == _expected_props(ev)
 
 
-def test_import_payload_bodies(spark, sf001):
-    w = Warehouse(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_import_payload_bodies(spark, data_root, folder):
+    w = Warehouse(spark, f"{data_root}/{folder}")
     pending = X.pending_events(E.export_events(w, True), w.tables.read("sync_log"),
                                E.EXPORT_START)
     bodies = {r.insert_id: json.loads(r.payload) for r in X.import_payloads(pending).collect()}
