@@ -52,6 +52,9 @@ DEPENDS = {
     "core_account": ("stg_accounts", *_PROFILE, "account_enriched"),
     "assign_batch_window": ("stg_product_events",),
     "reconcile_layers": (*_FACT, "stg_product_events", "stg_kyc_applications"),
+    "dim_customer_history": ("snapshot_customers",),
+    "transaction_status_history": ("snapshot_transactions",),
+    "risk_customer_summary": ("stg_customers", "snapshot_customers"),
 }
 ALIASES = {"fin_daily_kpis": "daily_finance_metrics"}
 
