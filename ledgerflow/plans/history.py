@@ -13,6 +13,7 @@ from ..operators import history as H
 from ..operators import marts as M
 from ..operators import staging as S
 from ..session import new_work_dir
+from ..sources import raw as R
 from ..sources.store import publish
 from .warehouse import Warehouse
 
@@ -80,10 +81,38 @@ def raws_loaded_before(raws: dict[str, DataFrame], cutoff: str) -> dict[str, Dat
     return {t: df.where(F.col("loaded_at") < mark) for t, df in raws.items()}
 
 
+def touched_since(raw_transactions: DataFrame, mark) -> DataFrame:
+    """All raw versions of the transactions that have a version loaded at or after ``mark``.
+
+    A transaction whose staged version was loaded at or after the mark has
+    such a version, so ranking only these keys gives the same fresh rows as
+    ranking every key, while the scan for new keys is a pushed-down filter.
+    """
+    keys = (R.with_payload(raw_transactions.where(F.col("loaded_at") >= F.lit(mark)),
+                           R.TRANSACTIONS)
+            .select(F.col("p.transaction_id").alias("_tid")).where(F.col("_tid").isNotNull())
+            .distinct())
+    tagged = R.with_payload(raw_transactions, R.TRANSACTIONS).withColumn(
+        "_tid", F.col("p.transaction_id"))
+    return tagged.join(keys, "_tid", "left_semi").drop("_tid", "p")
+
+
 def incremental_build(w: Warehouse, target_path: str, previous: DataFrame | None) -> DataFrame:
-    """One incremental run of the transaction fact, written to ``target_path``."""
-    nxt = H.incremental_upsert(previous, w.enriched, "transaction_id")
-    return publish(nxt, target_path)
+    """One incremental run of the transaction fact, written to ``target_path``.
+
+    With a previous target, only transactions with versions loaded since its
+    mark are restaged and enriched; dimensions are staged in full.
+    """
+    if previous is None:
+        return publish(w.enriched, target_path)
+    mark = H.load_mark(previous)
+    source = w.enriched
+    if mark is not None:
+        raws = dict(w.raws)
+        raws["raw_transactions"] = touched_since(w.raws["raw_transactions"], mark)
+        narrow = Warehouse(w.spark, raws=raws, reference_codes=w.reference_codes, as_of=w.as_of)
+        source = narrow.enriched
+    return publish(H.incremental_upsert(previous, source, "transaction_id"), target_path)
 
 
 def incremental_transactions_enriched(spark: SparkSession, root: str,

@@ -107,8 +107,9 @@ def test_incremental_rerun_changes_nothing(spark, sf001, tmp_path):
     assert rows(first.toPandas(), cols) == rows(again.toPandas(), cols)
 
 
-def test_incremental_keeps_old_rows_and_adds_new(spark, sf001, tmp_path):
-    full = Warehouse(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_keeps_old_rows_and_adds_new(spark, data_root, folder, tmp_path):
+    full = Warehouse(spark, f"{data_root}/{folder}")
     early = Warehouse(spark, raws=PH.raws_loaded_before(full.raws, "2026-08-10 00:00:00"),
                       reference_codes=full.reference_codes)
     run1 = PH.incremental_build(early, str(tmp_path / "r1"), None)
