@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import DEFAULT_SUB_TYPES
@@ -206,12 +206,25 @@ MERCHANT_SOURCE_COLUMNS = ("merchant_id", "merchant_name", "merchant_category",
                            "merchant_city", "risk_tier", "is_high_risk")
 
 
+MERCHANT_DIMENSION_SCHEMA = (
+    "merchant_id string, merchant_name string, merchant_category string, merchant_country string, "
+    "merchant_city string, risk_tier string, is_high_risk boolean, onboarded_at timestamp, "
+    "updated_at timestamp, dt date, batch_id string, loaded_at timestamp")
+
+# Columns a merchant source must have to be used instead of inferring merchants.
+REQUIRED_MERCHANT_COLUMNS = ("raw_merchant_id", "merchant_id", "payload", "source_file_path", "dt",
+                             "batch_id", "loaded_at")
+
+
 def merchant_dimension(raw_merchants: DataFrame | None, raw_transactions: DataFrame) -> DataFrame:
-    """stg_merchants when a usable merchant source exists, else merchants inferred from transactions."""
-    usable = raw_merchants is not None and {"payload", "loaded_at", "dt", "batch_id",
-                                            "raw_record_hash"} <= set(raw_merchants.columns)
+    """stg_merchants when a usable merchant source exists (all required columns present),
+    else merchants inferred from transactions; with neither, an empty typed table."""
+    usable = raw_merchants is not None and set(REQUIRED_MERCHANT_COLUMNS) <= {
+        c.lower() for c in raw_merchants.columns}
     if usable:
         return stg_merchants(raw_merchants)
+    if raw_transactions is None:
+        return SparkSession.getActiveSession().createDataFrame([], MERCHANT_DIMENSION_SCHEMA)
     inferred = infer_merchants(raw_transactions)
     return inferred.select(
         "merchant_id", "merchant_name", "merchant_category",

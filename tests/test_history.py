@@ -146,3 +146,16 @@ def test_int_transactions_renames(spark, sf001):
     assert df.count() == s.transactions.count()
     bad = df.where(F.col("transaction_date") != F.to_date("transaction_ts")).count()
     assert bad == 0
+
+
+def test_merchants_inferred_without_a_usable_source(spark, sf001):
+    from ledgerflow.operators import staging as S
+    raw_m = spark.read.parquet(f"{sf001}/raw_merchants.parquet")
+    raw_t = spark.read.parquet(f"{sf001}/raw_transactions.parquet")
+    staged = S.merchant_dimension(raw_m, raw_t)
+    assert staged.count() == S.stg_merchants(raw_m).count()
+    lacking = S.merchant_dimension(raw_m.drop("source_file_path"), raw_t)
+    inferred = S.infer_merchants(raw_t)
+    assert lacking.count() == inferred.count()
+    assert lacking.where("risk_tier != 'low' or is_high_risk").count() == 0
+    assert S.merchant_dimension(None, None).count() == 0
