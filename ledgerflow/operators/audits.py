@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import (ACCOUNT_TYPES, DOCUMENT_TYPES, INVESTMENT_SUB_TYPES, KYC_LEVELS,
                                KYC_STATUSES, PRODUCT_EVENT_NAMES, REVIEW_CHANNELS, REVIEWER_TYPES,
                                SIGNUP_CHANNELS, TRANSACTION_TYPES)
+from ..functions.frames import union_all
 from ..sources import landing as L
 
 
@@ -43,11 +44,6 @@ def _of(records: DataFrame, entity: str, names: Sequence[str]) -> DataFrame:
         "object_key", "line_number", "path_dt", *[field(n).alias(n) for n in names])
 
 
-def _stack(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def _named_counts(df: DataFrame, counts: dict[str, Column]) -> DataFrame:
@@ -104,7 +100,7 @@ def audit_references(records: DataFrame) -> DataFrame:
         _named_counts(cust_ids.join(kyc.select("customer_id"), "customer_id", "left_anti"),
                       {"customers_without_kyc": F.count(F.lit(1))}),
     ]
-    return _stack(parts)
+    return union_all(parts)
 
 
 def _not_in(c: Column, values: Sequence[str]) -> Column:
@@ -151,7 +147,7 @@ def audit_domains(records: DataFrame) -> DataFrame:
         }),
         _named_counts(pe, {"invalid_product_event_properties": F.count_if(~props_object)}),
     ]
-    return _stack(parts)
+    return union_all(parts)
 
 
 def audit_business_rules(records: DataFrame) -> DataFrame:
@@ -179,7 +175,7 @@ def audit_business_rules(records: DataFrame) -> DataFrame:
                 (status == "pending") & ~(no_review & no_reason)),
         }),
     ]
-    return _stack(parts)
+    return union_all(parts)
 
 
 TIME_FIELDS = (
@@ -200,10 +196,10 @@ def audit_time_bounds(records: DataFrame) -> DataFrame:
     values = []
     for entity, name in TIME_FIELDS:
         values.append(_of(records, entity, [name]).select(F.col(name).alias("v"), "path_dt"))
-    vals = _stack(values).where(~_missing(F.col("v")))
+    vals = union_all(values).where(~_missing(F.col("v")))
     t = F.col("v").try_cast("timestamp")
     parts.append(_named_counts(vals, {"invalid_timestamps": F.count_if(t.isNull() | (t > limit))}))
-    return _stack(parts)
+    return union_all(parts)
 
 
 def audit_batch_bounds(records: DataFrame, expected: dict[str, int] | None = None,
@@ -223,8 +219,8 @@ def audit_batch_bounds(records: DataFrame, expected: dict[str, int] | None = Non
         parts.append(records.where(F.col("entity") == entity).agg(
             (F.count(F.lit(1)) != F.lit(n)).cast("bigint").alias("value")).select(
             F.lit(f"expected_{entity}_mismatch").alias("check_name"), "value"))
-    bounds = _stack(parts)
-    every = _stack([audit_references(records), audit_domains(records),
+    bounds = union_all(parts)
+    every = union_all([audit_references(records), audit_domains(records),
                     audit_business_rules(records), bounds])
     total = every.agg(F.sum("value").cast("bigint").alias("value")).select(
         F.lit("total_errors").alias("check_name"), "value")

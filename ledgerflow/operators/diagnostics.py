@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import (ACCOUNT_ID_PATTERN, CUSTOMER_ID_PATTERN, MERCHANT_ID_PATTERN,
                                RETENTION_DAYS)
+from ..functions.frames import union_all
 from ..functions.ranking import latest_per_key, load_order
 from ..functions.text import matches_whole
 from ..functions.times import parse_ts, ts_lit
@@ -22,11 +23,6 @@ ID_FORMATS = (
 )
 
 
-def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def _payload_id(raw: DataFrame, entity: R.Entity) -> DataFrame:
@@ -48,7 +44,7 @@ def batch_id_ranges(raws: dict[str, DataFrame], n: int = 25) -> DataFrame:
         df = _payload_id(raws[entity.table], entity)
         parts.append(df.where(matches_whole(F.col("_id"), pattern) & F.col("batch_id").isNotNull())
                      .select(F.lit(name).alias("entity"), "batch_id", "_id"))
-    rows = _newest_batches(_union(parts), n)
+    rows = _newest_batches(union_all(parts), n)
     num = F.substring(F.col("_id"), 2, 100).cast("bigint")
     return rows.groupBy("entity", "batch_id").agg(
         F.count(F.lit(1)).alias("rows"), F.min("_id").alias("min_id"), F.max("_id").alias("max_id"),
@@ -63,7 +59,7 @@ def batch_time_ranges(raws: dict[str, DataFrame], n: int = 25) -> DataFrame:
     pe = R.with_payload(raws["raw_product_events"], R.PRODUCT_EVENTS).select(
         F.lit("product_events").alias("entity"), "batch_id",
         parse_ts(F.col("p.event_timestamp")).alias("_t"))
-    rows = _newest_batches(_union([tx, pe]).where(F.col("batch_id").isNotNull()), n)
+    rows = _newest_batches(union_all([tx, pe]).where(F.col("batch_id").isNotNull()), n)
     return rows.groupBy("entity", "batch_id").agg(
         F.count(F.lit(1)).alias("rows"), F.min("_t").alias("first_time"),
         F.max("_t").alias("last_time"))
@@ -76,7 +72,7 @@ def raw_duplicate_keys(raws: dict[str, DataFrame]) -> DataFrame:
              .select(F.lit(name).alias("table_name"), "source_object_key", "raw_record_hash",
                      "occurrences")
              for name, df in raws.items()]
-    return _union(parts)
+    return union_all(parts)
 
 
 def orphan_transactions_by_account(raw_transactions: DataFrame,
@@ -91,13 +87,13 @@ def orphan_transactions_by_account(raw_transactions: DataFrame,
 
 
 def rows_by_batch(raws: dict[str, DataFrame]) -> DataFrame:
-    return _union([df.groupBy("dt", "batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    return union_all([df.groupBy("dt", "batch_id").agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(name).alias("table_name"), "dt", "batch_id", "rows")
                    for name, df in raws.items()])
 
 
 def rows_by_source_object(raws: dict[str, DataFrame]) -> DataFrame:
-    return _union([df.groupBy("source_object_key").agg(
+    return union_all([df.groupBy("source_object_key").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("loaded_at").alias("loads"))
         .select(F.lit(name).alias("table_name"), "source_object_key", "rows", "loads")
         for name, df in raws.items()])
@@ -112,7 +108,7 @@ def id_high_water(raws: dict[str, DataFrame]) -> DataFrame:
             F.max(F.substring(F.col("_id"), 2, 100).cast("bigint")).alias("_m"))
             .select(F.lit(name).alias("entity"),
                     F.coalesce("_m", F.lit(default).cast("bigint")).alias("high_water")))
-    return _union(parts)
+    return union_all(parts)
 
 
 RECENT_LIMITS = (("customers", 5000), ("accounts", 10000), ("merchants", 1000),
@@ -154,7 +150,7 @@ def recent_entities(raws: dict[str, DataFrame], limits=RECENT_LIMITS) -> DataFra
     tx = latest_per_key(tx, ["business_id"], load_order()).join(acct_ids, "account_id", "left_semi")
     out.append(tx.orderBy(F.col("business_id").desc()).limit(lim["transactions"]).select(
         F.lit("transactions").alias("entity"), "business_id", "raw_record_hash", "loaded_at"))
-    return _union(out)
+    return union_all(out)
 
 
 def retention_cutoffs(as_of: str | _dt.datetime):
@@ -172,7 +168,7 @@ def retention_plan(raws: dict[str, DataFrame], as_of: str | _dt.datetime) -> Dat
             F.count_if(~F.coalesce(old, F.lit(False))).alias("rows_to_keep"))
             .select(F.lit(table).alias("table_name"), F.lit(days).alias("retention_days"),
                     cutoff.alias("cutoff"), "rows_to_delete", "rows_to_keep"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def apply_retention(raw: DataFrame, table: str, as_of: str | _dt.datetime) -> DataFrame:

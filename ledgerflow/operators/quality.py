@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import FRESHNESS_LIMITS
+from ..functions.frames import union_all
 from ..functions.ranking import latest_per_key, load_order
 from ..functions.text import blank_to_null
 from ..functions.times import elapsed_minutes, ts_lit
@@ -84,9 +85,7 @@ def source_freshness(raws: dict[str, DataFrame], as_of: str | _dt.datetime) -> D
     """Newest load per raw source and overall, graded pass / warn / error against its limits."""
     parts = [df.agg(F.max("loaded_at").alias("max_loaded_at")).select(
         F.lit(name).alias("source"), "max_loaded_at") for name, df in raws.items()]
-    per = parts[0]
-    for p in parts[1:]:
-        per = per.unionByName(p)
+    per = union_all(parts)
     overall = per.agg(F.max("max_loaded_at").alias("max_loaded_at")).select(
         F.lit("all").alias("source"), "max_loaded_at")
     df = per.unionByName(overall)
@@ -171,10 +170,7 @@ def batch_integrity_all(raws: dict[str, DataFrame], batches: DataFrame | None =
         count(cust.join(keys(kyc, "customer_id"), ["batch_id", "customer_id"], "left_anti"),
               "customers_without_kyc"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 BATCH_CHECKS = (

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import KYC_LEVELS, PRODUCT_EVENT_NAMES, RISK_TIERS
+from ..functions.frames import union_all
 from ..operators import quality as Q
 from ..sources.lookups import codes
 
@@ -203,11 +204,6 @@ def test_name(kind: str, table: str, column: str, arg) -> str:
     return f"{kind}:{table}.{column}"
 
 
-def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def not_null_failures(tables: dict[str, DataFrame]) -> DataFrame:
@@ -233,7 +229,7 @@ def not_null_failures(tables: dict[str, DataFrame]) -> DataFrame:
             F.explode(nulls).alias("column_name")).select(
             F.concat(F.lit(table + "."), F.col("column_name")).alias("check_name"),
             F.lit(table).alias("table_name"), "column_name", "row_key"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def run_tests(tables: dict[str, DataFrame], seed_codes: DataFrame) -> DataFrame:
@@ -277,7 +273,7 @@ def run_tests(tables: dict[str, DataFrame], seed_codes: DataFrame) -> DataFrame:
             for i, (name, _) in enumerate(checks)])).alias("t")).select(
             F.col("t.test_name").alias("test_name"), F.lit(table).alias("table_name"),
             F.col("t.failures").alias("failures")))
-    out = _union(parts)
+    out = union_all(parts)
     return out.select("test_name", "table_name", F.col("failures").cast("bigint").alias("failures"),
                       F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
                       .alias("status"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import (ACCOUNT_TYPES, CUSTOMER_ID_PATTERN, ACCOUNT_ID_PATTERN,
                                INVESTMENT_SUB_TYPES, KYC_LEVELS, MERCHANT_ID_PATTERN,
                                PRODUCT_EVENT_NAMES, RISK_TIERS)
+from ..functions.frames import union_all
 from ..functions.text import blank_to_null, matches_whole
 from ..operators import audits as A
 from ..operators import quality as Q
@@ -16,11 +17,6 @@ from ..sources.lookups import lookup
 from .warehouse import AS_OF, Warehouse
 
 
-def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def _tag(df: DataFrame, name: str, key: str, value: str, key_alias: str, value_alias: str):
@@ -50,7 +46,7 @@ def _staged_tables(w: Warehouse) -> dict[str, DataFrame]:
 def unique_checks(spark: SparkSession, root: str) -> DataFrame:
     """Business keys repeated in the staged tables and load IDs repeated in event and KYC raws."""
     t = _staged_tables(Warehouse(spark, root))
-    return _union([
+    return union_all([
         Q.check_unique(t[table], [col]).select(
             F.lit(f"{table}.{col}").alias("check_name"), F.col(col).alias("key_value"),
             "occurrences")
@@ -65,7 +61,7 @@ def accepted_values_checks(spark: SparkSession, root: str) -> DataFrame:
               PRODUCT_EVENT_NAMES),
              (s.kyc_applications, "stg_kyc_applications", "kyc_application_id", "kyc_level",
               KYC_LEVELS))
-    return _union([_tag(Q.check_accepted_values(df, col, values), f"{table}.{col}", key, col,
+    return union_all([_tag(Q.check_accepted_values(df, col, values), f"{table}.{col}", key, col,
                         "row_key", "bad_value")
                    for df, table, key, col, values in specs])
 
@@ -91,7 +87,7 @@ def relationship_checks(spark: SparkSession, root: str) -> DataFrame:
         (s.accounts, "stg_accounts", "account_id", "plan_tier", plan_codes, "code"),
         (s.accounts, "stg_accounts", "account_id", "account_type", type_codes, "code"),
     )
-    return _union([
+    return union_all([
         _tag(Q.check_relationships(child, col, parent, pcol), f"{table}.{col}", key, col,
              "row_key", "orphan_value")
         for child, table, key, col, parent, pcol in specs])
@@ -103,7 +99,7 @@ def account_subtype_checks(spark: SparkSession, root: str) -> DataFrame:
     accts = w.staged.accounts
     subs = lookup(w.reference_codes, "account_sub_type")
     cols = ["account_id", "account_type", "account_sub_type"]
-    return _union([
+    return union_all([
         Q.check_subtype_matches_type(accts, subs).select(
             F.lit("subtype_matches_type").alias("check_name"), *cols),
         Q.check_subtype_populated(accts, w.raws["raw_accounts"]).select(
@@ -153,7 +149,7 @@ def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:
     parts.append(count("fact", "enriched_without_customer",
                        fact.join(w.staged.customers.select("customer_id"), "customer_id",
                                  "left_anti")))
-    return _union(parts)
+    return union_all(parts)
 
 
 # ---------------------------------------------------------------- raw constraints
@@ -202,7 +198,7 @@ def enforce_constraints(raws: dict[str, DataFrame]) -> DataFrame:
         repeated = Q.check_unique(df, [e.raw_id]).select(e.raw_id, F.lit(False).alias("_u"))
         dup_parts.append(rows(e.table, e.raw_id, df.join(repeated, e.raw_id, "left"),
                               [("duplicate_raw_id", F.col("_u"))]))
-    out = _union([cust, acct, merch, tx, *dup_parts])
+    out = union_all([cust, acct, merch, tx, *dup_parts])
     return out.where(F.size("violations") > 0)
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.frames import union_all
 from ..operators import diagnostics as D
 from ..operators import staging as S
 from ..session import new_work_dir
@@ -55,11 +56,6 @@ def retention_plan(spark: SparkSession, root: str) -> DataFrame:
     return D.retention_plan(_raws(spark, root), AS_OF)
 
 
-def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def staged_counts(raws: dict[str, DataFrame]) -> DataFrame:
@@ -69,7 +65,7 @@ def staged_counts(raws: dict[str, DataFrame]) -> DataFrame:
         ("stg_customers", s.customers), ("stg_accounts", s.accounts),
         ("stg_merchants", s.merchants), ("stg_transactions", s.transactions),
         ("stg_product_events", s.product_events), ("stg_kyc_applications", s.kyc_applications))]
-    return _union([df.agg(F.count(F.lit(1)).alias("rows_remaining")).select(
+    return union_all([df.agg(F.count(F.lit(1)).alias("rows_remaining")).select(
         F.lit(n).alias("table_name"), "rows_remaining",
         F.lit(None).cast("timestamp").alias("min_loaded_at")) for n, df in parts])
 
@@ -83,7 +79,7 @@ def apply_retention(spark: SparkSession, root: str, work_dir: str | None = None,
     for e in ENTITIES:
         kept[e.table] = store.replace(e.table, D.apply_retention(store.read(e.table), e.table,
                                                                   as_of))
-    raw_part = _union([df.agg(F.count(F.lit(1)).alias("rows_remaining"),
+    raw_part = union_all([df.agg(F.count(F.lit(1)).alias("rows_remaining"),
                               F.min("loaded_at").alias("min_loaded_at"))
                        .select(F.lit(t).alias("table_name"), "rows_remaining", "min_loaded_at")
                        for t, df in kept.items()])
@@ -104,7 +100,7 @@ def keep_only_batch(spark: SparkSession, root: str, batch_id: str | None = None,
                             F.count_distinct("batch_id").alias("distinct_batches"))
                      .select(F.lit(e.table).alias("table_name"), "rows_remaining",
                              "distinct_batches"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def reset_tables(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -117,4 +113,4 @@ def reset_tables(spark: SparkSession, root: str, work_dir: str | None = None) ->
         parts.append(empty.agg(F.count(F.lit(1)).alias("rows_remaining")).select(
             F.lit(e.table).alias("table_name"), "rows_remaining",
             F.lit(",".join(empty.columns)).alias("columns")))
-    return _union(parts)
+    return union_all(parts)

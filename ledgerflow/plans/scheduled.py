@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import FUNNELS
+from ..functions.frames import union_all
 from ..operators import export as X
 from ..operators import marts as M
 from ..operators import models as N
@@ -56,10 +57,7 @@ class Build:
     def counts(self) -> DataFrame:
         parts = [self.tables[n].agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(n).alias("table_name"), "rows") for n in self.order]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return union_all(parts)
 
 
 def build_staging(w: Warehouse, b: Build) -> Warehouse:
@@ -244,10 +242,7 @@ def nightly_run(w: Warehouse, out_dir: str, run_date: _dt.date) -> DataFrame:
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(i).alias("step"), F.lit(name).alias("step_name"),
             F.lit(at).alias("scheduled_at"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def nightly_model_build(spark: SparkSession, root: str, out_dir: str | None = None,
