@@ -181,3 +181,8 @@ def apply_retention(raw: DataFrame, table: str, as_of: str | _dt.datetime) -> Da
 def keep_only_batch(raw: DataFrame, batch_id: str) -> DataFrame:
     """Rows of one batch only; rows with a null batch are removed too."""
     return raw.where(F.col("batch_id") == F.lit(batch_id))
+
+
+# Names by purpose.
+raw_duplicates = raw_duplicate_keys
+orphan_transactions = orphan_transactions_by_account

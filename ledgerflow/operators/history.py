@@ -191,3 +191,28 @@ def scd2_backfill_with_parents(tx_versions: DataFrame, acct_versions: DataFrame,
                   F.coalesce(F.col("_a_to"), F.lit(last + _dt.timedelta(days=1))))
     states = pieces.withColumn("_run", start).where(F.col("_run") < end)
     return scd2_from_states(states, "transaction_id", "_run", "updated_at", columns)
+
+
+# ---------------------------------------------------------------- daily snapshot runs
+
+CUSTOMER_HISTORY_COLUMNS = (
+    "customer_id", "first_name", "last_name", "email", "phone", "phone_number", "date_of_birth",
+    "country", "city", "signup_channel", "customer_segment", "employment_status", "income_band",
+    "risk_segment", "kyc_status", "created_at", "updated_at", "source_file_path",
+)
+TRANSACTION_HISTORY_COLUMNS = (
+    "transaction_id", "account_id", "customer_id", "transaction_type", "transaction_timestamp",
+    "status_updated_at", "updated_at", "amount", "currency", "merchant_id", "merchant_category",
+    "status", "payment_method", "fee_amount", "failure_reason", "loaded_at",
+)
+
+
+def snap_customers(history: DataFrame | None, customers: DataFrame) -> DataFrame:
+    """One daily snapshot run of staged customers (18 columns), keyed by customer_id."""
+    return scd2_merge(history, customers.select(*CUSTOMER_HISTORY_COLUMNS), "customer_id")
+
+
+def snap_transactions(history: DataFrame | None, transactions: DataFrame) -> DataFrame:
+    """One daily snapshot run of staged transactions (16 columns), keyed by transaction_id."""
+    return scd2_merge(history, transactions.select(*TRANSACTION_HISTORY_COLUMNS),
+                      "transaction_id")

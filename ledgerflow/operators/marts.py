@@ -340,3 +340,25 @@ def failed_transactions(current: DataFrame) -> DataFrame:
     return current.where(F.col("is_failed")).select(
         "transaction_id", "transaction_date", "transaction_status", "failure_reason", "amount",
         "currency", "transaction_type", "merchant_category")
+
+
+FIN_DAILY_KPIS_COLUMNS = (
+    "transaction_date", "currency", "transaction_count", "approved_transaction_count",
+    "declined_transaction_count", "failed_transaction_count", "approved_transaction_amount",
+    "average_approved_transaction_amount", "transaction_success_rate",
+)
+
+
+def fin_daily_kpis(daily_metrics: DataFrame) -> DataFrame:
+    """Publishes the daily finance metrics as the finance KPI table."""
+    return daily_metrics.select(*FIN_DAILY_KPIS_COLUMNS)
+
+
+# Report names by department.
+fin_transaction_status_history = transaction_status_history
+fin_merchant_performance = merchant_performance
+prod_activation = customer_activation
+grw_signup_funnel = signup_funnel
+prod_daily_active_users = daily_active_users
+prod_daily_product_activity = daily_product_activity
+risk_kyc = kyc_risk_daily

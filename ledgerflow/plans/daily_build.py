@@ -9,21 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import marts as M
 from ..operators import models as N
 from ..session import new_work_dir, use_utc
 from ..sources.store import publish
 from .warehouse import Warehouse
 
-FIN_DAILY_KPIS_COLUMNS = (
-    "transaction_date", "currency", "transaction_count", "approved_transaction_count",
-    "declined_transaction_count", "failed_transaction_count", "approved_transaction_amount",
-    "average_approved_transaction_amount", "transaction_success_rate",
-)
-
 
 def build_fin_daily_kpis(warehouse: Warehouse, out_dir: str) -> DataFrame:
     fact = publish(warehouse.enriched_full, f"{out_dir}/transactions_enriched")
-    kpis = N.daily_finance_metrics(fact).select(*FIN_DAILY_KPIS_COLUMNS)
+    kpis = M.fin_daily_kpis(N.daily_finance_metrics(fact))
     return publish(kpis, f"{out_dir}/fin_daily_kpis")
 
 

@@ -24,7 +24,6 @@ from ..session import new_work_dir
 from ..sources.lookups import lookup_tables
 from ..sources.store import publish
 from . import catalog
-from .daily_build import FIN_DAILY_KPIS_COLUMNS
 from .history import customer_history, transaction_history
 from .warehouse import AS_OF, Warehouse
 
@@ -121,7 +120,7 @@ def build_marts(w: Warehouse, b: Build) -> None:
     b.write("fin_transactions_current", M.fin_transactions_current(e, w.reference_codes))
     current = b.tables["fin_transactions_current"]
     marts = {
-        "fin_daily_kpis": b.tables["daily_finance_metrics"].select(*FIN_DAILY_KPIS_COLUMNS),
+        "fin_daily_kpis": M.fin_daily_kpis(b.tables["daily_finance_metrics"]),
         "core_customer": M.core_customer(w.profile_full),
         "core_account": M.core_account(b.tables["account_enriched"]),
         "customer_account_summary": M.customer_account_summary(b.tables["customer_accounts"], e),

@@ -238,6 +238,13 @@ def conform_to_schema(records: DataFrame, target: StructType, required=()) -> Da
     return out
 
 
+def replace_batch(raw: DataFrame, incoming: DataFrame, batch_id: str) -> DataFrame:
+    """Next state of a raw table: its rows of ``batch_id`` dropped, the incoming rows (already
+    in the table's columns) added as they are, repeats included."""
+    kept = raw.where(~F.coalesce(F.col("batch_id") == F.lit(batch_id), F.lit(False)))
+    return kept.unionByName(incoming.select(*raw.columns))
+
+
 def to_raw_rows(records: DataFrame, entity: Entity) -> DataFrame:
     """One entity's envelope rows in its raw table's columns."""
     df = records.where(F.col("entity") == entity.name).withColumn(entity.raw_id, F.col("raw_id"))

@@ -63,3 +63,6 @@ def current_transactions_batch(raw_transactions: DataFrame) -> DataFrame:
     """The same result computed in one batch (for comparison and backfills)."""
     return S.latest_transactions(raw_transactions).select(*CURRENT_COLUMNS)
 
+
+
+stream_current_state = start_current_state

@@ -50,3 +50,6 @@ def start_event_sync(spark: SparkSession, export_source: str, export_schema, led
 def ledger_status(ledger_table: VersionedTable) -> DataFrame:
     return ledger_table.latest().select("insert_id", "sync_status").where(
         F.col("insert_id").isNotNull())
+
+
+stream_event_sync = start_event_sync

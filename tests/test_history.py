@@ -159,3 +159,19 @@ def test_merchants_inferred_without_a_usable_source(spark, sf001):
     assert lacking.count() == inferred.count()
     assert lacking.where("risk_tier != 'low' or is_high_risk").count() == 0
     assert S.merchant_dimension(None, None).count() == 0
+
+
+def test_daily_snapshot_runs_match_backfill(spark, sf001):
+    """Three daily runs of the one-run merge equal the backfill limited to those runs."""
+    from ledgerflow.operators import staging as S
+    w = Warehouse(spark, sf001)
+    raw = w.raws["raw_customers"]
+    runs = [dt.datetime(2026, 6, d, 21, 30) for d in (1, 2, 3)]
+    hist = None
+    for cut in runs:
+        current = S.stg_customers(raw.where(F.col("loaded_at") <= F.lit(cut)))
+        hist = H.snap_customers(hist, current)
+    got = hist.select(*PH.CUSTOMER_SNAPSHOT_COLUMNS, "valid_from", "valid_to").toPandas()
+    want = PH.customer_history(w, first=dt.date(2026, 6, 1), last=dt.date(2026, 6, 3)).toPandas()
+    cols = list(want.columns)
+    assert rows(got, cols) == rows(want, cols)
