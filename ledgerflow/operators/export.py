@@ -149,10 +149,12 @@ OVERRIDE_KEYS = ("time", "distinct_id", "$insert_id", "source_event_id", "event_
                  "pipeline_source")
 
 
-def import_payloads(pending: DataFrame) -> DataFrame:
-    """Request body per event: {"event": name, "properties": props + time, ids and sources}.
+def payload_column() -> Column:
+    """Request body of a pending event: {"event": name, "properties": props + time, ids, sources}.
 
     The fixed keys override same-named properties; ``time`` is whole epoch seconds.
+    Reads event_name, event_time, distinct_id, insert_id, source_event_id,
+    event_source and event_properties.
     """
     props = F.map_filter(F.col("event_properties"), lambda k, v: ~k.isin(*OVERRIDE_KEYS))
     fixed = F.to_json(F.struct(
@@ -166,9 +168,13 @@ def import_payloads(pending: DataFrame) -> DataFrame:
     merged = F.when(base == "{}", fixed).otherwise(
         F.concat(F.substr(base, F.lit(1), F.length(base) - 1), F.lit(","),
                  F.substr(fixed, F.lit(2))))
-    payload = F.to_json(F.struct(F.col("event_name").alias("event"),
-                                 F.parse_json(merged).alias("properties")))
-    return pending.select("insert_id", payload.alias("payload"))
+    return F.to_json(F.struct(F.col("event_name").alias("event"),
+                              F.parse_json(merged).alias("properties")))
+
+
+def import_payloads(pending: DataFrame) -> DataFrame:
+    """One request body per pending event (see ``payload_column``)."""
+    return pending.select("insert_id", payload_column().alias("payload"))
 
 
 # ---------------------------------------------------------------- delivery
@@ -244,17 +250,18 @@ class Sender:
             yield self._send(pd.concat(buf, ignore_index=True))
 
 
-def deliver_events(pending: DataFrame, payloads: DataFrame, transport: Transport,
-                   dry_run: bool = False, batch_size: int = EXPORT_BATCH_LIMIT,
+def deliver_events(pending: DataFrame, transport: Transport, dry_run: bool = False,
+                   batch_size: int = EXPORT_BATCH_LIMIT,
                    clock: Callable[[], _dt.datetime] | None = None) -> DataFrame:
     """Sends the request bodies of pending events and returns one receipt per event.
 
-    Runs on executors with ``mapInPandas``; the transport is injected so the
-    job itself holds no client code or credentials. Receipts should be written
-    once before anything reads them, since a rerun of the task sends again.
+    Runs on executors with ``mapInPandas``: each task groups its events into
+    requests of at most ``batch_size``. The transport is injected so the job
+    holds no client code or credentials. Receipts should be written once before
+    anything reads them, since a rerun of the task sends again.
     """
-    rows = pending.join(payloads, "insert_id").select(
-        "insert_id", "event_name", "distinct_id", "source_event_id", "event_time", "payload")
+    rows = pending.select("insert_id", "event_name", "distinct_id", "source_event_id",
+                          "event_time", payload_column().alias("payload"))
     return rows.mapInPandas(Sender(transport, batch_size, dry_run, clock), RECEIPT_SCHEMA)
 
 

@@ -33,8 +33,7 @@ def start_event_sync(spark: SparkSession, export_source: str, export_schema, led
                   .dropDuplicates(["insert_id"]))
         before = ledger_table.read_before(batch_id)
         pending = X.pending_events(export, before, start_at, limit=None)
-        receipts = X.deliver_events(pending, X.import_payloads(pending), transport,
-                                    batch_size=batch_size, clock=clock)
+        receipts = X.deliver_events(pending, transport, batch_size=batch_size, clock=clock)
         receipts_path = f"{state_root}/receipts/b={batch_id:012d}"
         receipts.write.mode("overwrite").parquet(receipts_path)
         stored = spark.read.schema(X.RECEIPT_SCHEMA).parquet(receipts_path)

@@ -193,3 +193,24 @@ def test_import_payload_bodies(spark, data_root, folder):
                      "source_event_id": r.source_event_id, "event_source": r.event_source,
                      "pipeline_source": "warehouse_export"})
         assert body == {"event": r.event_name, "properties": want}
+
+
+class Sizes:
+    """Stand-in transport that accepts and answers with the number of events in the request."""
+
+    def __call__(self, bodies):
+        return 200, str(len(bodies))
+
+
+def test_each_run_sends_one_request_of_at_most_the_limit(spark, sf001, tmp_path):
+    w = Warehouse(spark, sf001)
+    ledger0 = w.tables.read("sync_log")
+    pending_total = X.pending_events(E.export_events(w, True), ledger0, E.EXPORT_START,
+                                     None).count()
+    done = E.run_event_sync(w, ledger0, Sizes(), work_dir=str(tmp_path), limit=300)
+    sent = done.where(F.col("response_body").rlike("^[0-9]+$"))
+    sizes = {r.response_body: r["count"] for r in sent.groupBy("response_body").count().collect()}
+    assert sum(sizes.values()) == pending_total
+    assert all(int(k) <= 300 and n % int(k) == 0 for k, n in sizes.items())
+    # every full request carries exactly the limit; only the last may be smaller
+    assert sum(1 for k in sizes if int(k) < 300) <= 1
