@@ -158,19 +158,14 @@ def int_transactions(transactions: DataFrame) -> DataFrame:
         "payment_method", "failure_reason", "status_updated_at", "updated_at", "loaded_at")
 
 
-def transactions_enriched(transactions: DataFrame, accounts_full: DataFrame,
-                          customers: DataFrame, merchants: DataFrame,
-                          reference_codes: DataFrame) -> DataFrame:
-    """The central transaction fact: each staged transaction with its dimensions.
-
-    Left joins only, each against a dimension unique on its key, so no row is
-    dropped or repeated. ``accounts_full`` is stg_accounts with its
-    ``source_file_path``. A hot account or customer is split by AQE's skew-join
-    handling rather than landing whole on one task.
-    """
-    acct = accounts_full.select(
-        "account_id", F.col("account_type"), F.col("account_sub_type"), F.col("plan_tier"),
+def _account_attributes(accounts_full: DataFrame) -> DataFrame:
+    return accounts_full.select(
+        "account_id", "customer_id", "account_type", "account_sub_type", "plan_tier",
         F.col("source_file_path").alias("_acct_path"))
+
+
+def _enrich(with_account: DataFrame, customers: DataFrame, merchants: DataFrame,
+            reference_codes: DataFrame) -> DataFrame:
     cust = customers.select("customer_id", "country", "signup_channel", "customer_segment",
                             "risk_segment", F.col("source_file_path").alias("_cust_path"))
     merch = merchants.select("merchant_id", "merchant_name",
@@ -181,8 +176,7 @@ def transactions_enriched(transactions: DataFrame, accounts_full: DataFrame,
         F.col("group_code").alias("transaction_flow"))
     tstatus = lookup(reference_codes, "transaction_status").select(
         F.col("code").alias("status"), "is_success")
-    df = (transactions.join(acct, "account_id", "left")
-          .join(cust, "customer_id", "left")
+    df = (with_account.join(cust, "customer_id", "left")
           .join(merch, "merchant_id", "left")
           .join(ttype, "transaction_type", "left")
           .join(tstatus, "status", "left"))
@@ -201,6 +195,36 @@ def transactions_enriched(transactions: DataFrame, accounts_full: DataFrame,
     )
 
 
+def transactions_enriched(transactions: DataFrame, accounts_full: DataFrame,
+                          customers: DataFrame, merchants: DataFrame,
+                          reference_codes: DataFrame) -> DataFrame:
+    """The central transaction fact: each staged transaction with its dimensions.
+
+    Left joins only, each against a dimension unique on its key, so no row is
+    dropped or repeated. ``accounts_full`` is stg_accounts with its
+    ``source_file_path``. A hot account or customer is split by AQE's skew-join
+    handling rather than landing whole on one task.
+    """
+    acct = _account_attributes(accounts_full).drop("customer_id")
+    return _enrich(transactions.join(acct, "account_id", "left"), customers, merchants,
+                   reference_codes)
+
+
+def transactions_enriched_from_versions(latest_transactions: DataFrame, accounts_full: DataFrame,
+                                        customers: DataFrame, merchants: DataFrame,
+                                        reference_codes: DataFrame) -> DataFrame:
+    """The transaction fact straight from the latest transaction versions.
+
+    Staging keeps a transaction when its (account, customer) pair is a staged
+    account, whose customer is then staged too; an inner join on that pair does
+    the check and fetches the account's attributes in one step, so accounts are
+    joined once instead of twice and no separate customer check is needed.
+    """
+    acct = _account_attributes(accounts_full)
+    return _enrich(latest_transactions.join(acct, ["account_id", "customer_id"], "inner"),
+                   customers, merchants, reference_codes)
+
+
 def _rate(num, den):
     return F.try_divide(num.cast("double"), den.cast("double"))
 

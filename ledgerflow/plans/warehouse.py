@@ -72,6 +72,10 @@ class Warehouse:
     @cached_property
     def enriched_full(self) -> DataFrame:
         s = self.staged
+        if self._staged is None:
+            latest = S.latest_transactions(self.raws["raw_transactions"])
+            return N.transactions_enriched_from_versions(latest, s.accounts_full, s.customers,
+                                                         s.merchants, self.reference_codes)
         return N.transactions_enriched(s.transactions, s.accounts_full, s.customers, s.merchants,
                                        self.reference_codes)
 
