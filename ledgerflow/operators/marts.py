@@ -362,3 +362,18 @@ grw_signup_funnel = signup_funnel
 prod_daily_active_users = daily_active_users
 prod_daily_product_activity = daily_product_activity
 risk_kyc = kyc_risk_daily
+
+
+def merchant_daily_volume(enriched: DataFrame) -> DataFrame:
+    """Per merchant and transaction date: transactions, successful ones (code-list flag),
+    volume and fees. The per-day form of the merchant performance report; currencies are
+    added as they are."""
+    ok = F.col("is_success") == F.lit(True)
+    return (enriched.where(F.col("merchant_id").isNotNull())
+            .groupBy("merchant_id", "transaction_date").agg(
+                F.count(F.lit(1)).alias("transaction_count"),
+                F.count_if(ok).alias("successful_transaction_count"),
+                F.coalesce(F.sum("amount"), F.lit(0)).cast(SUM_TYPE).alias("gross_transaction_volume"),
+                F.coalesce(F.sum(F.when(ok, F.col("amount"))), F.lit(0)).cast(SUM_TYPE)
+                .alias("successful_volume"),
+                F.coalesce(F.sum("fee_amount"), F.lit(0)).cast(SUM_TYPE).alias("fee_revenue")))

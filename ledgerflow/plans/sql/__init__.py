@@ -31,6 +31,7 @@ DEPENDS = {
     "fin_daily_transaction_metrics": _FACT,
     "transaction_kpis": _FACT,
     "merchant_performance": _FACT,
+    "merchant_daily_volume": _FACT,
     "transaction_breakdowns": (*_FACT, "fin_transactions_current"),
     "failed_transactions": (*_FACT, "fin_transactions_current"),
     "customer_profile": _PROFILE[:-1],

@@ -246,3 +246,7 @@ def daily_product_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def kyc_risk_daily(spark: SparkSession, root: str) -> DataFrame:
     return M.kyc_risk_daily(Warehouse(spark, root).kyc_funnel)
+
+
+def merchant_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    return M.merchant_daily_volume(Warehouse(spark, root).enriched)

@@ -25,6 +25,7 @@ JOBS = {
     "fin_daily_transaction_metrics": warehouse.fin_daily_transaction_metrics,
     "transaction_kpis": warehouse.transaction_kpis,
     "merchant_performance": warehouse.merchant_performance,
+    "merchant_daily_volume": warehouse.merchant_daily_volume,
     "transaction_breakdowns": warehouse.transaction_breakdowns,
     "failed_transactions": warehouse.failed_transactions,
     "customer_profile": warehouse.customer_profile,
