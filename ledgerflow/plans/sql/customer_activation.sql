@@ -3,7 +3,7 @@ with k as (select customer_id, is_kyc_approved from customer_kyc_status),
 a as (select distinct customer_id from stg_accounts),
 t as (select customer_id, min(transaction_timestamp) as first_at
       from stg_transactions where status = 'completed' group by 1)
-select c.customer_id, cast(c.created_at as date) as signup_date, c.signup_channel,
+select c.customer_id, cast(timezone('UTC', c.created_at) as date) as signup_date, c.signup_channel,
        k.customer_id is not null as has_kyc,
        coalesce(k.is_kyc_approved, false) as is_kyc_approved,
        a.customer_id is not null as has_account,

@@ -10,6 +10,6 @@ select c.customer_id, c.signup_channel, c.customer_segment, c.risk_segment, c.co
             - case when month(c.date_of_birth) > 8
                      or (month(c.date_of_birth) = 8 and day(c.date_of_birth) > 24) then 1 else 0 end
             as integer) as customer_age,
-       cast(date_diff('day', cast(c.created_at as date), DATE '2026-08-24') as integer) as days_since_signup
+       cast(date_diff('day', cast(timezone('UTC', c.created_at) as date), DATE '2026-08-24') as integer) as days_since_signup
 from stg_customers c
 left join customer_kyc_status k on k.customer_id = c.customer_id

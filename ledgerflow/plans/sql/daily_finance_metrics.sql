@@ -1,7 +1,7 @@
 -- Daily finance metrics by transaction date and currency over staged transactions (DuckDB).
 -- Only staged columns feed these metrics, so the dimension joins of the fact are not needed.
 select
-    cast(transaction_timestamp as date) as transaction_date,
+    cast(timezone('UTC', transaction_timestamp) as date) as transaction_date,
     currency,
     count(*) as transaction_count,
     count(*) filter (where status in ('approved', 'completed', 'success', 'succeeded')) as approved_transaction_count,

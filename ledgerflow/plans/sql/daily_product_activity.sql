@@ -1,5 +1,5 @@
 -- By UTC event date: events, distinct customers and sessions, named event counts (DuckDB).
-select cast(event_timestamp as date) as event_date,
+select cast(timezone('UTC', event_timestamp) as date) as event_date,
        count(*) as event_count,
        count(distinct customer_id) as active_customers,
        count(distinct session_id) as sessions,

@@ -1,5 +1,5 @@
 -- By submission date, status and level (DuckDB).
-select cast(submitted_at as date) as submitted_date, kyc_status, kyc_level,
+select cast(timezone('UTC', submitted_at) as date) as submitted_date, kyc_status, kyc_level,
        count(*) as application_count,
        sum(risk_score)::double / nullif(count(risk_score), 0) as avg_risk_score,
        count(*) filter (where is_approved) as approved_count,

@@ -1,7 +1,7 @@
 -- Customer history of the daily 21:30 UTC snapshot runs, 2026-06-01 to 2026-08-23 (DuckDB).
 with runs as (
-    select cast(d as timestamptz) + interval 21 hour + interval 30 minute as cut
-    from range(TIMESTAMPTZ '2026-06-01 00:00:00+00', TIMESTAMPTZ '2026-08-24 00:00:00+00', interval 1 day) t(d)
+    select timezone('UTC', d + interval 21 hour + interval 30 minute) as cut
+    from range(TIMESTAMP '2026-06-01 00:00:00', TIMESTAMP '2026-08-24 00:00:00', interval 1 day) t(d)
 ),
 v as (
     select payload ->> 'customer_id' as customer_id,

@@ -1,6 +1,6 @@
 -- The transaction fact: staged transactions with their dimensions (DuckDB).
 select t.transaction_id,
-       cast(t.transaction_timestamp as date) as transaction_date,
+       cast(timezone('UTC', t.transaction_timestamp) as date) as transaction_date,
        t.transaction_timestamp as transaction_ts,
        t.account_id, t.customer_id, t.transaction_type,
        tt.label as transaction_type_label, tt.group_code as transaction_flow,
