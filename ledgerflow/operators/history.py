@@ -216,3 +216,11 @@ def snap_transactions(history: DataFrame | None, transactions: DataFrame) -> Dat
     """One daily snapshot run of staged transactions (16 columns), keyed by transaction_id."""
     return scd2_merge(history, transactions.select(*TRANSACTION_HISTORY_COLUMNS),
                       "transaction_id")
+
+
+def history_as_of(history: DataFrame, at: str | _dt.datetime) -> DataFrame:
+    """The version of each key valid at a point in time: valid_from <= at < valid_to (open rows
+    have no end). Keys first seen after ``at`` are absent."""
+    t = ts_lit(at)
+    return history.where((F.col("valid_from") <= t)
+                         & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))

@@ -126,3 +126,12 @@ def incremental_transactions_enriched(spark: SparkSession, root: str,
     run1 = incremental_build(early, f"{out_dir}/run1", None)
     run2 = incremental_build(full, f"{out_dir}/run2", run1)
     return run2.select(*INCREMENTAL_COLUMNS)
+
+
+# Point in time of the customer history lookup.
+HISTORY_POINT = "2026-07-15 00:00:00"
+
+
+def customer_history_points(spark: SparkSession, root: str, at: str = HISTORY_POINT) -> DataFrame:
+    """Each customer's recorded version at one point in time, from the snapshot history."""
+    return H.history_as_of(customer_history(Warehouse(spark, root)), at)

@@ -54,6 +54,7 @@ DEPENDS = {
     "assign_batch_window": ("stg_product_events",),
     "reconcile_layers": (*_FACT, "stg_product_events", "stg_kyc_applications"),
     "dim_customer_history": ("snapshot_customers",),
+    "customer_history_points": ("snapshot_customers",),
     "transaction_status_history": ("snapshot_transactions",),
     "risk_customer_summary": ("stg_customers", "snapshot_customers"),
 }

@@ -73,6 +73,7 @@ JOBS = {
     "snapshot_customers": history.snapshot_customers,
     "snapshot_transactions": history.snapshot_transactions,
     "dim_customer_history": history.dim_customer_history,
+    "customer_history_points": history.customer_history_points,
     "transaction_status_history": history.transaction_status_history,
     "risk_customer_summary": history.risk_customer_summary,
     "stg_accounts": warehouse.stg_accounts,
