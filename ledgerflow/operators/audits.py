@@ -27,11 +27,15 @@ def latest_landing_batch(lines: DataFrame) -> DataFrame:
 
 
 def batch_records(lines: DataFrame, batch: DataFrame) -> DataFrame:
-    """Valid lines of the batch's files with entity, dt of the path and the parsed document."""
-    v = L.validate_lines(lines)
-    return (v.where(F.col("reason").isNull())
-            .join(batch.select(F.col("batch_id").alias("path_batch_id")), "path_batch_id",
-                  "left_semi"))
+    """Valid lines of the batch's files with entity, dt of the path and the parsed document.
+
+    Lines are narrowed to the batch's files by their key before any JSON is parsed.
+    """
+    _, _, path_batch = L.key_parts(F.col("object_key"))
+    in_batch = (lines.withColumn("_batch", path_batch)
+                .join(batch.select(F.col("batch_id").alias("_batch")), "_batch", "left_semi")
+                .drop("_batch"))
+    return L.validate_lines(in_batch).where(F.col("reason").isNull())
 
 
 def field(name: str) -> Column:
