@@ -54,6 +54,29 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame, parent_co
     return rows.join(keys, col, "left_anti")
 
 
+def relationship_failures(child: DataFrame, table: str, key: str,
+                          checks: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Every relationship test of one child table in one pass over the child.
+
+    ``checks`` holds (column, parent, parent column). Each parent key set is
+    joined on as a flag, so the child is computed once however many references
+    it has. Returns (check_name, row_key, orphan_value) for non-null orphans.
+    """
+    cols = [c for c, _, _ in checks]
+    df = child.select(key, *[c for c in dict.fromkeys(cols) if c != key])
+    for i, (col, parent, pcol) in enumerate(checks):
+        keys = (parent.select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
+                .withColumn(f"_found{i}", F.lit(True)))
+        df = df.join(keys, col, "left")
+    failures = F.array_compact(F.array(*[
+        F.when(F.col(col).isNotNull() & F.col(f"_found{i}").isNull(),
+               F.struct(F.lit(f"{table}.{col}").alias("check_name"),
+                        F.col(col).cast("string").alias("orphan_value")))
+        for i, (col, _, _) in enumerate(checks)]))
+    return (df.select(F.col(key).cast("string").alias("row_key"), F.explode(failures).alias("f"))
+            .select("f.check_name", "row_key", "f.orphan_value"))
+
+
 def check_subtype_matches_type(accounts: DataFrame, sub_types: DataFrame) -> DataFrame:
     """Accounts whose (subtype, type) pair is not a listed subtype of that type; nulls fail."""
     pairs = sub_types.select(F.col("code").alias("account_sub_type"),

@@ -67,30 +67,23 @@ def accepted_values_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relationship_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Staged child rows whose non-null reference has no parent."""
+    """Staged child rows whose non-null reference has no parent (one pass per child table)."""
     w = Warehouse(spark, root)
     s = w.staged
     plan_codes = lookup(w.reference_codes, "plan_tier")
     type_codes = lookup(w.reference_codes, "account_type")
-    specs = (
-        (s.accounts, "stg_accounts", "account_id", "customer_id", s.customers, "customer_id"),
-        (s.transactions, "stg_transactions", "transaction_id", "account_id", s.accounts,
-         "account_id"),
-        (s.transactions, "stg_transactions", "transaction_id", "customer_id", s.customers,
-         "customer_id"),
-        (s.transactions, "stg_transactions", "transaction_id", "merchant_id", s.merchants,
-         "merchant_id"),
-        (s.product_events, "stg_product_events", "event_id", "customer_id", s.customers,
-         "customer_id"),
-        (s.kyc_applications, "stg_kyc_applications", "kyc_application_id", "customer_id",
-         s.customers, "customer_id"),
-        (s.accounts, "stg_accounts", "account_id", "plan_tier", plan_codes, "code"),
-        (s.accounts, "stg_accounts", "account_id", "account_type", type_codes, "code"),
-    )
     return union_all([
-        _tag(Q.check_relationships(child, col, parent, pcol), f"{table}.{col}", key, col,
-             "row_key", "orphan_value")
-        for child, table, key, col, parent, pcol in specs])
+        Q.relationship_failures(s.accounts, "stg_accounts", "account_id", [
+            ("customer_id", s.customers, "customer_id"), ("plan_tier", plan_codes, "code"),
+            ("account_type", type_codes, "code")]),
+        Q.relationship_failures(s.transactions, "stg_transactions", "transaction_id", [
+            ("account_id", s.accounts, "account_id"), ("customer_id", s.customers, "customer_id"),
+            ("merchant_id", s.merchants, "merchant_id")]),
+        Q.relationship_failures(s.product_events, "stg_product_events", "event_id", [
+            ("customer_id", s.customers, "customer_id")]),
+        Q.relationship_failures(s.kyc_applications, "stg_kyc_applications",
+                                "kyc_application_id", [("customer_id", s.customers, "customer_id")]),
+    ])
 
 
 def account_subtype_checks(spark: SparkSession, root: str) -> DataFrame:
