@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SYMBOLS = "#*$%&|<>"
-SPACES = " \t\n\x0b\x0c\r"
+from ledgerflow.session import new_work_dir
+from ledgerflow.sources.store import publish
+
+SYMBOLS = "[#*$%&|<>]"
 CELLS = 1 << 16
 
 
@@ -21,32 +23,31 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
-def _count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
-
-
 def with_counts(texts: DataFrame) -> DataFrame:
     """Adds the plain counts to rows with the columns ``text`` (not null) and ``words``."""
-    # the windows of three words, sorted by hash: equal ones are neighbours
+    bits = F.ceil(F.log2(F.size("words") + F.lit(2))).cast("int")  # a place in the text takes so many
+    hash_of = lambda x: F.call_function("shiftright", x, F.col("bits"))
+    # the windows of three words as hash and place in one number: sorted, equal ones are neighbours
     windows = F.sort_array(F.transform(
         F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
-        lambda w, i: F.struct(F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("h"),
-                              i.alias("i"))))
-    repeated = F.filter("windows", lambda w, k: F.coalesce(
-        (w["h"] == F.get("windows", k - 1)["h"]) | (w["h"] == F.get("windows", k + 1)["h"]),
-        w["h"] == F.get("windows", k - 1)["h"], w["h"] == F.get("windows", k + 1)["h"], F.lit(False)))
+        lambda w, i: F.call_function("shiftleft", F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)),
+                                     F.col("bits")).bitwiseOR(i)))
+    repeated = F.filter("windows", lambda w, k: (hash_of(w) == hash_of(F.get("windows", k + 1)))
+                        | (hash_of(w) == hash_of(F.get("windows", k - 1))))
+    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
     # words covered: each window adds what lies before the next one, three at most
     covered = F.aggregate(F.transform("places", lambda p, k: F.least(
-        F.lit(3), F.coalesce(F.get("places", k + 1) - p, F.lit(3)))), F.lit(0), lambda n, x: n + x)
-    lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.translate(x, SPACES, "")) > 0)
+        F.lit(3).cast("long"), F.get("places", k + 1) - p)), F.lit(0).cast("long"), lambda n, x: n + x)
+    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return (texts.withColumns({
-        "n_words": F.size("words").cast("long"),
-        "word_chars": (F.length("text") - _count_of(F.col("text"), SPACES)).cast("long"),
-        "n_symbols": _count_of(F.col("text"), SYMBOLS).cast("long"), "lines": lines, "windows": windows})
+        "bits": bits, "n_words": F.size("words").cast("long"),
+        "word_chars": F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w)),
+        "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)).cast("long"), "lines": lines})
+        .withColumn("windows", windows)
         .withColumns({"n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-                      "places": F.sort_array(F.transform(repeated, lambda w: w["i"]))})
-        .withColumn("n_repeat_words", covered.cast("long"))
-        .drop("lines", "windows", "places"))
+                      "places": F.sort_array(F.transform(repeated, lambda w: w.bitwiseAND(place)))})
+        .withColumn("n_repeat_words", covered)
+        .drop("bits", "lines", "windows", "places"))
 
 
 def cells_of(words: str) -> Column:
@@ -63,8 +64,9 @@ def cell_weights(texts: DataFrame, trusted: DataFrame, prior: float) -> DataFram
     """
     marked = texts.join(F.broadcast(trusted.select("key").distinct().withColumn("good", F.lit(1))),
                         "key", "left")
-    counts = (marked.select("good", F.explode(cells_of("words")).alias("cell"))
-              .groupBy("cell").agg(F.count("*").alias("raw"), F.count("good").alias("good")))
+    counts = publish(marked.select("good", F.explode(cells_of("words")).alias("cell"))
+                     .groupBy("cell").agg(F.count("*").alias("raw"), F.count("good").alias("good")),
+                     new_work_dir(texts.sparkSession, "cell-counts"))
     total = counts.agg(F.sum("raw").alias("raws"), F.sum("good").alias("goods"))
     share = F.coalesce(total.select(F.col("goods") / F.col("raws")).scalar(), F.lit(0.0))
     weight = F.log((F.col("good") + prior) / (F.col("raw") * share + prior))
