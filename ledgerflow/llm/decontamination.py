@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.texts import (WordStream, bytes_and_offsets, mix, prefix_sums, slices,
+from ledgerflow.llm.texts import (WordStream, bytes_and_offsets, in_small_batches, mix, prefix_sums, slices,
                                   sliding_argmin, window_hashes)
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.store import publish
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 #: Words are digits, letters a-z and every byte beyond ASCII.
@@ -164,6 +164,7 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     once by id. The items' fingerprints reach the scan as a bit map of fixed size, which only
     saves work: the join decides.
     """
+    in_small_batches(docs.sparkSession)
     folder = new_work_dir(docs.sparkSession, "decontamination")
     prints = publish(item_prints(items, item_key, item_text, longest), f"{folder}/items")
     spans = sorted(r[0] for r in prints.select("span").distinct().collect())  # 1 to longest

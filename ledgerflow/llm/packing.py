@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.texts import bytes_and_offsets, slices
+from ledgerflow.llm.texts import bytes_and_offsets, in_small_batches, slices
 
 VOCABULARY = "word_bpe_49k.json"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def _take(flat: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,6 +185,7 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     sequence. A null or empty text is the end id alone. Rows with equal keys are packed one by
     one. An empty table gives no rows. Other columns are not read.
     """
+    in_small_batches(docs.sparkSession)
     kind = docs.schema[key].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

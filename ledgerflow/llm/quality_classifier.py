@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.texts import SPACES, WordStream, bytes_and_offsets, mix, slices
+from ledgerflow.llm.texts import SPACES, WordStream, bytes_and_offsets, in_small_batches, mix, slices
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.store import publish
 
 CELLS = 1 << 16
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def _cells(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -93,16 +93,20 @@ def resample(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str
     (a struct of the ``carried`` columns, all by default), ``log_weight``, ``noisy``, ``kept``.
     Null and empty texts weigh 0, as raw as target. An empty table gives no rows.
     """
+    in_small_batches(docs.sparkSession)
     weights = cell_weights(docs, key, text, trusted.select(key), prior)
     carried = docs.columns if carried is None else carried
+    inside = text in carried and docs.schema[text].dataType == T.StringType()
     source = docs.select(F.struct(*[docs[f"`{c}`"] for c in carried]).alias("row"),
-                         docs[f"`{text}`"].cast("string").alias("text"),
+                         F.lit(None).cast("string").alias("text") if inside  # it travels once
+                         else docs[f"`{text}`"].cast("string").alias("text"),
                          F.xxhash64(docs[f"`{key}`"], docs[f"`{text}`"], F.lit(seed)).alias("noise"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             means = np.zeros(len(batch))
-            for first, last, cells, of in _cells(batch.column(1)):
+            texts = batch.column(0).field(carried.index(text)) if inside else batch.column(1)
+            for first, last, cells, of in _cells(texts):
                 total = np.bincount(of, weights[cells], minlength=last - first)
                 # twenty neutral n-grams keep a few rare words from deciding a short text
                 means[first:last] = total / (np.bincount(of, minlength=last - first) + 20)

@@ -21,12 +21,15 @@ GROUP = ["hash", "crc"]
 def _propagate(cells: DataFrame, quota: float, turn: int) -> DataFrame:
     """One round over the cells (group, start, shard, n, size): granted cells change shards."""
     votes = cells.groupBy(*GROUP, "shard").agg(F.sum("n").alias("votes"))
-    wish = votes.groupBy(*GROUP).agg(F.max_by("shard", F.struct("votes", -F.col("shard"))).alias("wish"))
+    wish = votes.groupBy(*GROUP).agg(F.max_by(
+        "shard", F.struct("votes", F.xxhash64("hash", "shard"))).alias("wish"))  # ties spread evenly
     asking = cells.join(wish, GROUP)
+    # a group that would fill a shard can't be united; it stays spread and leaves room to others
+    asking = asking.withColumn("wish", F.when(F.col("size") <= quota, F.col("wish")).otherwise(F.col("shard")))
     moves = asking.where("shard <> wish")
     going = moves.groupBy("shard").agg(F.sum("n").alias("going"))
     coming = moves.groupBy(F.col("wish").alias("shard")).agg(F.sum("n").alias("coming"))
-    loads = cells.groupBy("shard").agg(F.sum("n").alias("load"))
+    loads = cells.where(F.col("size") <= quota).groupBy("shard").agg(F.sum("n").alias("load"))
     # the share of asked moves that fits: free room plus half of what wants to leave
     grants = (coming.join(loads, "shard", "left").join(going, "shard", "left")
               .select(F.col("shard").alias("wish"),
@@ -45,7 +48,7 @@ def _by_shard(values: list[int], column: str) -> Column:
 
 
 def assign(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int = 16,
-           rounds: int = 3, rows_per_cell: int = 50_000) -> DataFrame:
+           rounds: int = 4, rows_per_cell: int = 50_000) -> DataFrame:
     """Every row with its shard and its slot in the shard; row counts differ by one at most.
 
     Columns: the key, ``size`` (UTF-8 bytes and one), ``text_crc32``, ``shard`` and ``slot``
@@ -67,16 +70,19 @@ def assign(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int
     for turn in range(1, rounds + 1):
         cells = publish(_propagate(cells, total / shards, turn), f"{folder}/cells-{turn}")
 
-    # linked rows take the first slots, so that rows without links are the ones passed on
+    # linked rows take the first slots, so that rows without links, and those of groups that
+    # are spread anyway, are the ones passed on; small groups lie together and are passed on whole
     parts = max(1, total // rows_per_cell)
     placed = publish(
-        rows.join(cells.select(*GROUP, "start", "shard"), [*GROUP, "start"], "left")
+        rows.join(cells.select(*GROUP, "start", "shard", F.col("size").alias("group_size")),
+                  [*GROUP, "start"], "left")
         .select("key", "size", "crc", "hash", F.coalesce("shard", "start").alias("shard"),
-                F.col("shard").isNull().cast("int").alias("alone"),
-                F.pmod(F.xxhash64("key", "hash"), F.lit(parts)).alias("part")), f"{folder}/placed")
+                (F.coalesce("group_size", F.lit(total)) > total / shards).cast("int").alias("alone"),
+                F.pmod(F.xxhash64("hash", F.when(F.coalesce("group_size", F.lit(total)) * 8 > total / shards,
+                                                 F.xxhash64("key"))), F.lit(parts)).alias("part")), f"{folder}/placed")
     sizes = placed.groupBy("shard", "alone", "part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("alone", "part")) - F.col("n")
-    place = F.row_number().over(Window.partitionBy("shard", "alone", "part").orderBy("key", "hash", "crc"))
+    place = F.row_number().over(Window.partitionBy("shard", "alone", "part").orderBy("hash", "crc", "key"))
     ranked = (placed.withColumn("place", place)
               .join(sizes.withColumn("before", before).drop("n"), ["shard", "alone", "part"])
               .withColumn("place", F.col("before") + F.col("place") - 1))

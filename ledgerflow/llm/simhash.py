@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.texts import bytes_and_offsets
+from ledgerflow.llm.texts import bytes_and_offsets, in_small_batches
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.store import publish
 
@@ -140,6 +140,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     the smallest is sought; a component of null keys alone has a null id. Repeated rows stay.
     """
     spark = docs.sparkSession
+    in_small_batches(docs.sparkSession)
     marked = publish(fingerprints(docs, key, text, words), new_work_dir(spark, "fingerprints"))
     classes = components(near_links(marked, radius)).toDF("bits", "root")
     firsts = marked.groupBy("bits").agg(F.min(key).alias("first")).join(classes, "bits", "left")

@@ -10,8 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -141,7 +140,6 @@ def slices(offsets: np.ndarray, most: int) -> list[tuple[int, int]]:
     return out
 
 
-def packed(docs: DataFrame, text: str) -> DataFrame:
-    """The rows as one struct column ``row`` beside ``text``: no column name can clash."""
-    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
-                       docs[f"`{text}`"].cast("string").alias("text"))
+def in_small_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Texts reach Python in batches of some megabytes instead of a fixed number of rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
