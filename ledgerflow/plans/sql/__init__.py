@@ -1,13 +1,16 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
 
 Each ``<name>.sql`` reads the input tables by name; ``DEPENDS`` lists the
-results another statement reads, which ``statement`` supplies as CTEs.
+results another statement reads, which ``statement`` supplies as CTEs. The
+staged tables in ``STAGED`` have no statement: they must exist as tables.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+STAGED = ("stg_customers", "stg_accounts", "stg_merchants", "stg_transactions",
+          "stg_product_events", "stg_kyc_applications")
 _TX = ("stg_customers", "stg_accounts", "stg_transactions")
 _FACT = (*_TX, "stg_accounts_full", "stg_merchants", "transactions_enriched")
 _PROFILE = ("stg_customers", "stg_kyc_applications", "customer_kyc_status", "customer_profile")
@@ -70,6 +73,11 @@ def available() -> list[str]:
     return sorted(set(names) | set(ALIASES))
 
 
+def reads_staged(name: str) -> bool:
+    """Whether the statement needs the staged tables beside the input tables."""
+    return any(d in STAGED or reads_staged(d) for d in DEPENDS.get(name, ()))
+
+
 def _inline(name: str) -> str:
     """A dependency's own statement, with the dependencies it reads as nested CTEs."""
     return statement(name) if name in DEPENDS else _text(name)
@@ -78,7 +86,7 @@ def _inline(name: str) -> str:
 def statement(name: str) -> str:
     """The full statement for ``name`` with the results it reads inlined as CTEs."""
     body = _text(ALIASES.get(name, name))
-    deps = DEPENDS.get(name, ())
+    deps = [d for d in DEPENDS.get(name, ()) if d not in STAGED]
     if not deps:
         return body
     ctes = ",\n".join(f"{d} as (\n{_inline(d)}\n)" for d in deps)

@@ -6,23 +6,34 @@ import datetime
 import decimal
 import math
 import os
+from functools import lru_cache
 
 import duckdb
 import pandas as pd
 
+from .plain_staging import PlainStaging
+
 TABLES = (
     "raw_customers", "raw_accounts", "raw_merchants", "raw_transactions", "raw_product_events",
     "raw_kyc_applications", "landing_lines", "landing_objects", "sync_log", "reference_codes",
 )
 
 
-def duck(root: str, sql: str) -> pd.DataFrame:
+@lru_cache(maxsize=2)
+def staged(root: str) -> dict:
+    """The staged tables of a folder by the plain-Python rules."""
+    return PlainStaging(root).arrow()
+
+
+def duck(root: str, sql: str, with_staged: bool = False) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"create view {t} as select * from read_parquet('{path}')")
+    for name, table in (staged(root) if with_staged else {}).items():
+        con.register(name, table)
     return con.execute(sql).df()
 
 

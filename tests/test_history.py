@@ -1,19 +1,17 @@
 """History: the many-run backfill equals running the daily snapshot merge run by run."""
 
 import datetime as dt
-import os
 
-import duckdb
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import history as H
 from ledgerflow.plans import history as PH
-from ledgerflow.plans import sql as refsql
 from ledgerflow.plans.warehouse import Warehouse
 
-from .compare import TABLES, rows
+from .compare import rows
+from .plain_staging import PlainStaging
 
 
 def _runs():
@@ -23,22 +21,11 @@ def _runs():
         d += dt.timedelta(days=1)
 
 
-def _daily_merge(root, stg_name, key, columns):
-    """Brute force: stage the raw rows loaded by each cut-off with DuckDB, merge in Python."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"create table all_{t} as select * from read_parquet('{path}')")
-    history, open_row = [], {}
-    sql = refsql.statement(stg_name)
+def _daily_merge(root, entity, key, columns):
+    """Brute force: stage the raw rows loaded by each cut-off and merge, all in plain Python."""
+    history, open_row, staging = [], {}, PlainStaging(root)
     for cut in _runs():
-        for t in ("raw_customers", "raw_accounts", "raw_transactions"):
-            con.execute(f"create or replace view {t} as select * from all_{t} "
-                        f"where loaded_at <= TIMESTAMPTZ '{cut.isoformat()}+00:00'")
-        cur = con.execute(sql).df()
-        for rec in cur.to_dict("records"):
+        for rec in staging.tables(cut.replace(tzinfo=dt.timezone.utc))[entity]:
             k = rec[key]
             if k not in open_row:
                 history.append({**{c: rec[c] for c in columns}, "valid_from": rec["updated_at"],
@@ -56,7 +43,7 @@ def _daily_merge(root, stg_name, key, columns):
 def test_customer_history_equals_daily_runs(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     got = PH.customer_history(Warehouse(spark, root)).toPandas()
-    want = _daily_merge(root, "stg_customers", "customer_id", list(PH.CUSTOMER_SNAPSHOT_COLUMNS))
+    want = _daily_merge(root, "customers", "customer_id", list(PH.CUSTOMER_SNAPSHOT_COLUMNS))
     cols = list(want.columns)
     assert rows(got, cols) == rows(want, cols)
 
@@ -65,7 +52,7 @@ def test_customer_history_equals_daily_runs(spark, data_root, folder):
 def test_transaction_history_equals_daily_runs(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     got = PH.transaction_history(Warehouse(spark, root)).toPandas()
-    want = _daily_merge(root, "stg_transactions", "transaction_id",
+    want = _daily_merge(root, "transactions", "transaction_id",
                         list(PH.TRANSACTION_SNAPSHOT_COLUMNS))
     cols = list(want.columns)
     assert rows(got, cols) == rows(want, cols)

@@ -25,4 +25,4 @@ def test_library_and_tests_import_no_entry_or_helper_modules():
 
 def test_reference_sql_files_sit_beside_the_jobs():
     sql = {p.stem for p in (ROOT / "ledgerflow" / "plans" / "sql").glob("*.sql")}
-    assert {"stg_customers", "transactions_enriched", "daily_finance_metrics"} <= sql
+    assert {"transactions_enriched", "daily_finance_metrics"} <= sql

@@ -6,13 +6,9 @@ from ledgerflow.plans import (checks, daily_build, export, history, ingest, main
                               warehouse)
 from ledgerflow.plans import sql as refsql
 
-from .compare import assert_same, duck
+from .compare import assert_same, duck, staged
 
 JOBS = {
-    "stg_customers": warehouse.stg_customers,
-    "stg_merchants": warehouse.stg_merchants,
-    "stg_product_events": warehouse.stg_product_events,
-    "stg_kyc_applications": warehouse.stg_kyc_applications,
     "customer_kyc_status": warehouse.customer_kyc_status,
     "kyc_funnel": warehouse.kyc_funnel,
     "daily_user_activity": warehouse.daily_user_activity,
@@ -76,8 +72,6 @@ JOBS = {
     "customer_history_points": history.customer_history_points,
     "transaction_status_history": history.transaction_status_history,
     "risk_customer_summary": history.risk_customer_summary,
-    "stg_accounts": warehouse.stg_accounts,
-    "stg_transactions": warehouse.stg_transactions,
     "daily_finance_metrics": warehouse.daily_finance_metrics,
     "fin_daily_kpis": daily_build.fin_daily_kpis,
 }
@@ -87,5 +81,15 @@ JOBS = {
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, folder):
     root = f"{data_root}/{folder}"
-    expected = duck(root, refsql.statement(name))
+    expected = duck(root, refsql.statement(name), refsql.reads_staged(name))
     assert_same(JOBS[name](spark, root), expected)
+
+
+@pytest.mark.parametrize("name", refsql.STAGED)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_staging_follows_the_plain_rules(spark, data_root, name, folder):
+    root = f"{data_root}/{folder}"
+    got = getattr(warehouse, name)(spark, root)
+    expected = staged(root)[name]
+    assert set(got.columns) == set(expected.column_names)
+    assert_same(got, expected.select(got.columns).to_pandas())
