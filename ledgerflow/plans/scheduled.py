@@ -238,7 +238,7 @@ def nightly_run(w: Warehouse, out_dir: str, run_date: _dt.date) -> DataFrame:
     times = dict(NIGHTLY_STEPS)
     parts = []
     for i, (name, df) in enumerate(steps, start=1):
-        at = _dt.datetime.combine(run_date, times[name])
+        at = _dt.datetime.combine(run_date, times[name], _dt.timezone.utc)
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(i).alias("step"), F.lit(name).alias("step_name"),
             F.lit(at).alias("scheduled_at"), "rows"))

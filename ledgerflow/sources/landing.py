@@ -29,9 +29,6 @@ FOLDER_LAYOUT = (r"^(" + _ENTITY_ALT + r")/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 LANDED_COLUMNS = ("entity", "raw_id", "business_id", "source_object_key", "dt", "batch_id")
 
-# Loads touching at most this many dates read only those dates of the raw tables.
-MAX_PRUNE_DATES = 1000
-
 INVALID_JSON = "invalid_json"
 MISSING_ID = "missing_id"
 
@@ -55,8 +52,9 @@ def validate_lines(lines: DataFrame, pattern: str = LAYOUT) -> DataFrame:
     Input columns: object_key, line_number, line. Adds entity, path_dt,
     path_batch_id, doc (parsed JSON variant), business_id and reason.
     ``invalid_json``: not a JSON object. ``missing_id``: the entity's ID
-    field is absent, null, empty or not a string.
+    field is absent, null, empty or not a string. Of a repeated key the last value counts.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     entity, dt, batch = key_parts(F.col("object_key"), pattern)
     df = (lines.withColumn("entity", entity).withColumn("path_dt", dt)
           .withColumn("path_batch_id", batch)
@@ -120,7 +118,7 @@ def envelopes(valid: DataFrame, loaded_at: _dt.datetime | str, source_system: st
 
     batch_id and dt are the payload's non-empty values, else the path's. The
     load ID is the entity prefix plus the first 32 hex digits of
-    sha256(entity|batch_id|business_id).
+    sha256(entity|batch_id|business_id). A load time without a zone is UTC.
     """
     prefix = path_prefix if path_prefix is not None else f"s3://{source_bucket}/"
     p_batch = blank_to_null(F.try_variant_get(F.col("doc"), "$.batch_id", "string"))
@@ -131,7 +129,9 @@ def envelopes(valid: DataFrame, loaded_at: _dt.datetime | str, source_system: st
     for e in ENTITIES:
         id_prefix = (F.when(F.col("entity") == e.name, F.lit(e.id_prefix)) if id_prefix is None
                      else id_prefix.when(F.col("entity") == e.name, F.lit(e.id_prefix)))
-    loaded = F.lit(loaded_at).cast("timestamp") if isinstance(loaded_at, str) else F.lit(loaded_at)
+    if isinstance(loaded_at, _dt.datetime) and loaded_at.tzinfo is None:
+        loaded_at = loaded_at.replace(tzinfo=_dt.timezone.utc)
+    loaded = F.lit(loaded_at)
     return valid.select(
         "entity", "object_key", "line_number", "business_id",
         F.to_json(F.col("doc")).alias("payload"),
@@ -159,26 +159,16 @@ def new_records(incoming: DataFrame, existing: dict[str, DataFrame]) -> DataFram
     whose load ID is in the table, or earlier in this load, is skipped.
     ``existing`` maps raw table name to the current raw table.
 
-    For the payload test only existing rows of the incoming dates are read:
-    a row with an equal payload from the same object carries the payload's
-    ``dt``, else its path's, else none, so a filter on those dates (a literal
-    list, pushed to the scan and pruning date partitions) plus null dates
-    loses nothing. Loads spanning more than ``MAX_PRUNE_DATES`` dates use the
-    object-key semi join alone.
+    Stored rows are found by their object key alone: neither their date nor
+    the size of the load matters.
     """
     keys = incoming.select("source_object_key").distinct()
-    _, path_dt, _ = key_parts(F.col("source_object_key"))
-    dates = [r[0] for r in incoming.select("dt").union(incoming.select(path_dt.alias("dt")))
-             .distinct().where(F.col("dt").isNotNull()).limit(MAX_PRUNE_DATES + 1).collect()]
-    prune = len(dates) <= MAX_PRUNE_DATES
     seen = []
     ids = []
     for e in ENTITIES:
         table = existing[e.table]
-        same_dates = table.where(F.col("dt").isin(*dates) | F.col("dt").isNull()) if prune \
-            else table
         seen.append(
-            same_dates.join(keys, "source_object_key", "left_semi")
+            table.join(keys, "source_object_key", "left_semi")
             .select(F.lit(e.name).alias("entity"), "source_object_key",
                     payload_hash(F.col("payload")).alias("raw_record_hash")))
         if e.name in ("product_events", "kyc_applications"):
@@ -209,27 +199,23 @@ raw_envelope = envelopes
 append_new_records = new_records
 
 
-def conform_to_schema(records: DataFrame, target: StructType, required=()) -> DataFrame:
-    """Fills each target column from the record: a column of that name already on the row
-    (generated IDs and load metadata), else a non-null payload field of that name, else the
-    load time for ``created_at`` / ``updated_at``; values are cast to the target type.
+def conform_to_schema(records: DataFrame, target: StructType, required=(), generated=()) -> DataFrame:
+    """Fills each target column by its name and casts it to the target type.
 
-    ``records`` carries ``doc`` (parsed payload) and ``loaded_at``. A ``required`` column
-    that ends up null fails the job (``assert_true``) rather than loading a broken row.
+    The value is the payload's non-null field of that name, else the row's own column, else the
+    load time for ``created_at`` / ``updated_at``. For ``generated`` columns (load IDs) the row's
+    own column comes first. ``records`` carries ``doc`` (parsed payload) and ``loaded_at``. A
+    ``required`` column that ends up null fails the job rather than loading a broken row.
     """
     cols = []
     have = set(records.columns) - {"doc"}
     for f in target.fields:
-        from_doc = F.try_variant_get(F.col("doc"), f"$.{f.name}", "string")
-        candidates = []
-        if f.name in have and f.name not in ("created_at", "updated_at"):
-            candidates.append(F.col(f.name).cast("string"))
-        candidates.append(from_doc)
+        candidates = [F.try_variant_get(F.col("doc"), f"$.{f.name}", "string")]
         if f.name in ("created_at", "updated_at"):
             candidates.append(F.col("loaded_at").cast("string"))
-        value = F.coalesce(*candidates).try_cast(f.dataType) if len(candidates) > 1 \
-            else candidates[0].try_cast(f.dataType)
-        cols.append(value.alias(f.name))
+        elif f.name in have:
+            candidates.insert(0 if f.name in generated else 1, F.col(f.name).cast("string"))
+        cols.append(F.coalesce(*candidates).try_cast(f.dataType).alias(f.name))
     out = records.select(*cols)
     for name in required:
         out = out.withColumn(name, F.when(
@@ -305,21 +291,12 @@ def scan_landing(spark: SparkSession, root: str, entity: str | None = None,
         F.regexp_replace(F.col("line"), r"\r\z", "").alias("line"))
 
 
-def write_landing(raw_rows: DataFrame, root: str, entity: str,
-                  max_lines_per_file: int = 1_000_000) -> None:
-    """Writes payloads as JSON lines under ``<root>/<entity>/dt=D/batch_id=B/``.
-
-    A batch becomes one file unless it holds more than ``max_lines_per_file``
-    lines; a larger batch is spread over several files by a hash of the line,
-    so no single task writes an oversized batch alone.
-    """
-    rows = raw_rows.select(F.col("payload").alias("value"), "dt", "batch_id")
-    sizes = rows.groupBy("dt", "batch_id").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(max_lines_per_file)).cast("int").alias("_files"))
-    spread = rows.join(sizes, ["dt", "batch_id"]).withColumn(
-        "_part", F.pmod(F.xxhash64("value"), F.col("_files")))
-    (spread.repartition("dt", "batch_id", "_part").select("value", "dt", "batch_id")
-     .write.mode("append").partitionBy("dt", "batch_id").text(f"{root.rstrip('/')}/{entity}"))
+def write_landing(raw_rows: DataFrame, root: str, entity: str) -> None:
+    """Writes payloads as JSON lines under ``<root>/<entity>/dt=D/batch_id=B/``, one file a batch."""
+    (raw_rows.select(F.col("payload").alias("value"), "dt", "batch_id")
+     .repartition("dt", "batch_id")
+     .write.mode("append").option("maxRecordsPerFile", 0)
+     .partitionBy("dt", "batch_id").text(f"{root.rstrip('/')}/{entity}"))
 
 
 def landing_manifest(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:

@@ -1,8 +1,11 @@
 """Landing ingest: validation, idempotent load and JSON-lines round trip."""
 
+import datetime as dt
 import hashlib
 import json
+import os
 import re
+import time
 
 import pandas as pd
 import pytest
@@ -104,6 +107,46 @@ def test_second_load_appends_nothing(spark, sf001, tmp_path):
     assert second.appended.count() == 0
     log = second.log.where(F.col("rows_inserted") > 0).count()
     assert log == 0
+    reopened = RawStore.over_folder(spark, sf001, str(tmp_path / "w"))
+    third = ingest.load_lines(reopened, t.read("landing_lines"), t.read("landing_objects"),
+                              str(tmp_path / "l3"))
+    assert third.appended.count() == 0
+    assert reopened.read("raw_customers").count() == store.read("raw_customers").count()
+
+
+def test_reopened_store_remembers_rewrites(spark, sf001, tmp_path):
+    store = RawStore.over_folder(spark, sf001, str(tmp_path))
+    some = store.read("raw_merchants").limit(2)
+    store.truncate("raw_merchants")
+    store.append("raw_merchants", some)
+    assert RawStore.over_folder(spark, sf001, str(tmp_path)).read("raw_merchants").count() == 2
+
+
+def test_repeated_keys_and_load_times(spark):
+    # made-up landing line for the test: one key stands twice
+    key = "customers/dt=2026-08-01/batch_id=20260801_0000/customers.jsonl"
+    lines = spark.createDataFrame([(key, 1, '{"customer_id": "C1", "city": "a", "city": "b"}')],
+                                  "object_key string, line_number int, line string")
+    valid = L.validate_lines(lines)
+    assert valid.first().reason is None
+    zone = os.environ.get("TZ")
+    try:
+        for name in ("America/New_York", "Asia/Tokyo"):
+            os.environ["TZ"] = name
+            time.tzset()
+            made = L.envelopes(valid, dt.datetime(2026, 8, 2, 12))
+            assert made.select(F.col("loaded_at").cast("string")).first()[0] == "2026-08-02 12:00:00"
+    finally:
+        os.environ.pop("TZ") if zone is None else os.environ.update(TZ=zone)
+        time.tzset()
+
+
+def test_written_files_are_compared_as_json(spark):
+    columns = "entity string, dt string, batch_id string, payload string"
+    one = spark.createDataFrame([("e", "d", "b", '{"a": 1, "b": 2}')], columns)
+    ingest.check_equal_payloads(one, spark.createDataFrame([("e", "d", "b", '{"b":2,"a":1}')], columns))
+    with pytest.raises(ValueError):
+        ingest.check_equal_payloads(one, spark.createDataFrame([("e", "d", "b", '{"b":2,"a":3}')], columns))
 
 
 def test_validation_reasons(spark):
@@ -280,9 +323,9 @@ def test_conform_fills_from_payload_then_metadata(spark):
                          StructField("batch_id", StringType()),
                          StructField("created_at", TimestampType()),
                          StructField("updated_at", TimestampType())])
-    got = sorted(L.conform_to_schema(df.drop("batch_id").withColumn(
-        "batch_id", F.lit(None).cast("string")), target).collect())
-    assert got[0].batch_id == "20260801_0020" and got[1].batch_id is None
+    got = sorted(L.conform_to_schema(df, target).collect())
+    assert [r.batch_id for r in got] == ["20260801_0020", "20260801_0000"]
+    assert L.conform_to_schema(df, target, generated=["batch_id"]).select("batch_id").distinct().count() == 1
     assert str(got[0].created_at) == "2026-08-01 00:05:00"
     assert str(got[1].created_at) == "2026-08-01 01:00:00" == str(got[1].updated_at)
     with pytest.raises(Exception):
@@ -301,13 +344,14 @@ def test_manifest_lists_written_files(spark, sf001, tmp_path):
     assert foot["total"] == len(keys)
 
 
-def test_equal_payload_with_null_date_is_not_appended_again(spark, sf001):
+@pytest.mark.parametrize("stored_date", [None, dt.date(2020, 1, 1)])
+def test_equal_payload_under_another_date_is_not_appended_again(spark, sf001, stored_date):
     existing = {e.table: spark.read.parquet(f"{sf001}/{e.table}.parquet").limit(0) for e in ENTITIES}
     key = "customers/dt=2026-08-01/batch_id=20260801_0000/customers.jsonl"
-    # made-up customer record for the test, stored with no batch date
+    # made-up customer record for the test, stored with no or another date
     stored = spark.createDataFrame(
         [("C00001", "C00001", '{"customer_id":"C00001","first_name":"Ana"}', "local_file", "local",
-          key, key, None, None, "h", None)],
+          key, key, stored_date, None, "h", None)],
         existing["raw_customers"].schema)
     existing["raw_customers"] = stored
     lines = spark.createDataFrame(
@@ -315,6 +359,5 @@ def test_equal_payload_with_null_date_is_not_appended_again(spark, sf001):
          (key, 2, '{"first_name": "Bo", "customer_id": "C00002"}')],
         "object_key string, line_number int, line string")
     valid = L.validate_lines(lines).where(F.col("reason").isNull())
-    import datetime as dt
     new = L.new_records(L.envelopes(valid, dt.datetime(2026, 8, 2)), existing)
     assert [r.business_id for r in new.collect()] == ["C00002"]
