@@ -13,8 +13,9 @@ from ..functions.codes import (ACCOUNT_ID_PATTERN, CUSTOMER_ID_PATTERN, MERCHANT
 from ..functions.frames import union_all
 from ..functions.ranking import latest_per_key, load_order
 from ..functions.text import matches_whole
-from ..functions.times import parse_ts, ts_lit
+from ..functions.times import elapsed_minutes, parse_ts, ts_lit
 from ..sources import raw as R
+from ..sources.landing import key_parts
 
 ID_FORMATS = (
     ("customers", R.CUSTOMERS, CUSTOMER_ID_PATTERN, 0),
@@ -186,3 +187,31 @@ def keep_only_batch(raw: DataFrame, batch_id: str) -> DataFrame:
 # Names by purpose.
 raw_duplicates = raw_duplicate_keys
 orphan_transactions = orphan_transactions_by_account
+
+
+def batch_status(objects: DataFrame, raws) -> DataFrame:
+    """Per batch of the landing layout: files landed and waiting, rows loaded and first delay.
+
+    Batches come from the keys of landing objects and of raw rows. A file waits while it has
+    content but no row in its entity's raw table.
+    """
+    rows = union_all([
+        raws[e.table].groupBy(F.col("source_object_key").alias("object_key"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("loaded_at").alias("first"),
+             F.max("loaded_at").alias("last")).withColumn("own", F.col("object_key").startswith(e.name + "/"))
+        for e in R.ENTITIES]).groupBy("object_key").agg(
+        F.sum("rows").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.bool_or("own").alias("own"))
+    files = objects.select("object_key", "size_bytes", F.lit(True).alias("landed"))
+    entity, dt, batch = key_parts(F.col("object_key"))
+    per_batch = (files.join(rows, "object_key", "full").where(entity.isNotNull())
+                 .groupBy(dt.alias("dt"), batch.alias("batch_id")).agg(
+        F.count("landed").alias("landed_files"),
+        F.count_if((F.col("size_bytes") > 0) & ~F.coalesce("own", F.lit(False))).alias("waiting_files"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("loaded_rows"),
+        F.min("first").alias("first_loaded_at"), F.max("last").alias("last_loaded_at")))
+    due = F.try_to_timestamp("batch_id", F.lit("yyyyMMdd_HHmm"))
+    return per_batch.withColumns({
+        "delay_minutes": elapsed_minutes(due, F.col("first_loaded_at")),
+        "status": F.when(F.col("waiting_files") == 0, "loaded")
+        .when(F.col("loaded_rows") > 0, "partial").otherwise("waiting")})

@@ -67,6 +67,23 @@ def add_missing_columns(target: DataFrame, schema: StructType) -> DataFrame:
     return target.select("*", *extra)
 
 
+def drift(kept: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
+    """Keys on which an incrementally kept table differs from its rebuild.
+
+    ``drift`` is missing (only rebuilt), extra (only kept) or stale, with the differing columns of
+    ``rebuilt`` in ascending order. Nulls are equal. The key is unique in both tables.
+    """
+    columns = sorted(set(rebuilt.columns) - {key})
+    both = (kept.select(key, F.struct(*columns).alias("k"))
+            .join(rebuilt.select(key, F.struct(*columns).alias("r")), key, "full"))
+    stale = F.array_compact(F.array(*[
+        F.when(~F.col(f"k.{c}").eqNullSafe(F.col(f"r.{c}")), F.lit(c)) for c in columns]))
+    found = F.when(F.col("k").isNull(), "missing").when(F.col("r").isNull(), "extra") \
+        .when(F.size(stale) > 0, "stale")
+    return (both.select(key, found.alias("drift"), F.when(found == "stale", stale).alias("stale_columns"))
+            .where(F.col("drift").isNotNull()))
+
+
 # ---------------------------------------------------------------- SCD2, one run
 
 def scd2_merge(history: DataFrame | None, current: DataFrame, key: str,
@@ -98,11 +115,18 @@ def scd2_merge(history: DataFrame | None, current: DataFrame, key: str,
     return closed.select(*history.columns).unionByName(new_rows.select(*history.columns))
 
 
-# ---------------------------------------------------------------- SCD2, many daily runs
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """History rows that a run opened or closed: (record_id, change, valid_from, valid_to)."""
+    was_open = before.where(F.col("valid_to").isNull()).select(key, "valid_from")
+    is_open = F.col("valid_to").isNull()
+    closed = after.where(~is_open).join(was_open, [key, "valid_from"], "left_semi")
+    opened = after.where(is_open).join(was_open, [key, "valid_from"], "left_anti")
+    return closed.withColumn("change", F.lit("closed")).unionByName(
+        opened.withColumn("change", F.lit("opened"))).select(
+        F.col(key).alias("record_id"), "change", "valid_from", "valid_to")
 
-def daily_runs(first: _dt.date, last: _dt.date, at: _dt.time) -> tuple[_dt.date, _dt.date, _dt.time]:
-    return first, last, at
 
+# ---------------------------------------------------------------- SCD2, many daily runs
 
 def arrival_run(loaded_at: Column, first: _dt.date, last: _dt.date, at: _dt.time) -> Column:
     """Date of the first daily run (at time ``at`` UTC) that sees a row loaded at ``loaded_at``;

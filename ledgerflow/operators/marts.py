@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import DAILY_ACTIVITY_EVENTS, FAILED_STATUSES, SUCCESS_STATUSES
@@ -262,6 +262,27 @@ def daily_product_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """By first week and weeks since then: customers active again and their share of the cohort.
+
+    Weeks start on Monday 00:00 UTC; events without a time don't count. Events are cut to one row
+    per customer and week before anything is compared.
+    """
+    weeks = (events.where(F.col("event_timestamp").isNotNull())
+             .select("customer_id", F.to_date(F.date_trunc("week", "event_timestamp")).alias("week"))
+             .distinct())
+    first = F.min("week").over(Window.partitionBy("customer_id"))
+    active = (weeks.withColumn("cohort_week", first)
+              .groupBy("cohort_week", F.expr("cast(datediff(week, cohort_week) / 7 as int)")
+                       .alias("week_number"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    # the whole cohort is active in its first week
+    size = F.max("active_customers").over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_week", "week_number", "cohort_size", "active_customers",
+        _rate(F.col("active_customers"), F.col("cohort_size")).alias("retention_rate"))
+
+
 # ---------------------------------------------------------------- risk
 
 def kyc_risk_daily(funnel: DataFrame) -> DataFrame:
@@ -354,16 +375,6 @@ def fin_daily_kpis(daily_metrics: DataFrame) -> DataFrame:
     return daily_metrics.select(*FIN_DAILY_KPIS_COLUMNS)
 
 
-# Report names by department.
-fin_transaction_status_history = transaction_status_history
-fin_merchant_performance = merchant_performance
-prod_activation = customer_activation
-grw_signup_funnel = signup_funnel
-prod_daily_active_users = daily_active_users
-prod_daily_product_activity = daily_product_activity
-risk_kyc = kyc_risk_daily
-
-
 def merchant_daily_volume(enriched: DataFrame) -> DataFrame:
     """Per merchant and transaction date: transactions, successful ones (code-list flag),
     volume and fees. The per-day form of the merchant performance report; currencies are

@@ -49,10 +49,10 @@ def customer_kyc_status(kyc: DataFrame) -> DataFrame:
 
 
 def int_customers(customers: DataFrame) -> DataFrame:
-    """Narrow customer table; customer_status is the customer row's kyc_status."""
+    """Narrow customer table for joins; customer_status is the customer row's kyc_status."""
     return customers.select(
-        "customer_id", "country", "signup_channel", "customer_segment", "risk_segment",
-        F.col("kyc_status").alias("customer_status"), "created_at")
+        "customer_id", F.col("kyc_status").alias("customer_status"), "country", "created_at",
+        "batch_id", "source_file_path", F.col("loaded_at").alias("ingested_at"))
 
 
 def customer_profile(customers: DataFrame, kyc_status: DataFrame,
@@ -131,17 +131,19 @@ def customer_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def int_merchants(merchants: DataFrame) -> DataFrame:
+    """Reusable merchant dimension with reporting names."""
     return merchants.select(
         "merchant_id", "merchant_name", "merchant_category", "merchant_country", "merchant_city",
         F.col("risk_tier").alias("merchant_risk_tier"),
-        F.col("is_high_risk").alias("is_high_risk_merchant"))
+        F.col("is_high_risk").alias("is_high_risk_merchant"), "onboarded_at", "updated_at",
+        "batch_id", F.col("loaded_at").alias("ingested_at"))
 
 
 INT_TRANSACTIONS_COLUMNS = (
-    "transaction_id", "transaction_date", "transaction_ts", "account_id", "customer_id",
-    "transaction_type", "amount", "fee_amount", "currency", "transaction_status", "merchant_id",
-    "merchant_category", "payment_method", "failure_reason", "status_updated_at", "updated_at",
-    "loaded_at",
+    "transaction_id", "account_id", "customer_id", "transaction_ts", "transaction_date",
+    "status_updated_at", "updated_at", "amount", "currency", "transaction_type",
+    "transaction_status", "payment_method", "merchant_id", "merchant_category", "fee_amount",
+    "failure_reason", "batch_id", "loaded_at",
 )
 
 
@@ -150,12 +152,10 @@ def int_transactions(transactions: DataFrame) -> DataFrame:
 
     Kept incrementally with ``history.incremental_upsert`` on ``loaded_at``.
     """
-    return transactions.select(
-        "transaction_id", F.to_date("transaction_timestamp").alias("transaction_date"),
-        F.col("transaction_timestamp").alias("transaction_ts"), "account_id", "customer_id",
-        "transaction_type", "amount", "fee_amount", "currency",
-        F.col("status").alias("transaction_status"), "merchant_id", "merchant_category",
-        "payment_method", "failure_reason", "status_updated_at", "updated_at", "loaded_at")
+    return transactions.withColumns({
+        "transaction_ts": F.col("transaction_timestamp"),
+        "transaction_date": F.to_date("transaction_timestamp"),
+        "transaction_status": F.col("status")}).select(*INT_TRANSACTIONS_COLUMNS)
 
 
 def _account_attributes(accounts_full: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def _enrich(with_account: DataFrame, customers: DataFrame, merchants: DataFrame,
             reference_codes: DataFrame) -> DataFrame:
     cust = customers.select("customer_id", "country", "signup_channel", "customer_segment",
                             "risk_segment", F.col("source_file_path").alias("_cust_path"))
-    merch = merchants.select("merchant_id", "merchant_name",
+    merch = merchants.select(F.col("merchant_id").alias("_merchant"), "merchant_name",
                              F.col("risk_tier").alias("merchant_risk_tier"),
                              F.col("is_high_risk").alias("is_high_risk_merchant"))
     ttype = lookup(reference_codes, "transaction_type").select(
@@ -176,8 +176,10 @@ def _enrich(with_account: DataFrame, customers: DataFrame, merchants: DataFrame,
         F.col("group_code").alias("transaction_flow"))
     tstatus = lookup(reference_codes, "transaction_status").select(
         F.col("code").alias("status"), "is_success")
+    # transactions without a merchant spread over keys of their own instead of meeting at null
+    merchant_key = F.coalesce("merchant_id", F.concat(F.lit("\0"), "transaction_id"))
     df = (with_account.join(cust, "customer_id", "left")
-          .join(merch, "merchant_id", "left")
+          .withColumn("_merchant", merchant_key).join(merch, "_merchant", "left")
           .join(ttype, "transaction_type", "left")
           .join(tstatus, "status", "left"))
     return df.select(

@@ -110,6 +110,12 @@ TESTS = (
         ("relationships", "stg_kyc_applications", "customer_id", ("stg_customers", "customer_id")),
         ("relationships", "stg_kyc_applications", "kyc_status", ("seed_kyc_statuses", "kyc_status")),
         ("accepted_values", "stg_kyc_applications", "kyc_level", KYC_LEVELS),
+        ("not_null", "int_customers", "customer_id", None),
+        ("unique", "int_customers", "customer_id", None),
+        ("not_null", "int_merchants", "merchant_id", None),
+        ("unique", "int_merchants", "merchant_id", None),
+        ("not_null", "int_transactions", "transaction_id", None),
+        ("unique", "int_transactions", "transaction_id", None),
         ("not_null", "customer_accounts", "account_id", None),
         ("unique", "customer_accounts", "account_id", None),
         ("not_null", "account_enriched", "account_id", None),
@@ -178,6 +184,8 @@ ROW_KEYS = {
     "raw_merchants": "raw_merchant_id", "raw_transactions": "raw_transaction_id",
     "raw_product_events": "raw_product_event_id", "raw_kyc_applications": "raw_kyc_application_id",
     **{seed: key for seed, (_, key, _) in SEEDS.items()},
+    "int_customers": "customer_id", "int_merchants": "merchant_id",
+    "int_transactions": "transaction_id",
     "stg_customers": "customer_id", "stg_accounts": "account_id", "stg_merchants": "merchant_id",
     "stg_transactions": "transaction_id", "stg_product_events": "event_id",
     "stg_kyc_applications": "kyc_application_id", "customer_accounts": "account_id",
@@ -210,11 +218,11 @@ def not_null_failures(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows holding null in a column declared never null: (check_name, table_name, column_name, row_key).
 
     One pass per table: rows with any declared null are kept and exploded to
-    one row per null column.
+    one row per null column. A declared table that is missing is an error.
     """
     by_table: dict[str, list[str]] = {}
     for kind, table, column, _ in TESTS:
-        if kind == "not_null" and table in tables and column not in by_table.get(table, []):
+        if kind == "not_null" and column not in by_table.get(table, []):
             by_table.setdefault(table, []).append(column)
     parts = []
     for table, cols in by_table.items():
@@ -233,13 +241,11 @@ def not_null_failures(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_tests(tables: dict[str, DataFrame], seed_codes: DataFrame) -> DataFrame:
-    """Failure count and pass/fail verdict of every declared test whose table is given."""
+    """Failure count and pass/fail verdict of every declared test; a missing table is an error."""
     tables = {**seed_tables(seed_codes), **tables}
     parts = []
     nn: dict[str, list[tuple[str, str]]] = {}
     for kind, table, column, arg in TESTS:
-        if table not in tables:
-            continue
         name = test_name(kind, table, column, arg)
         df = tables[table]
         if kind == "not_null":
@@ -248,8 +254,6 @@ def run_tests(tables: dict[str, DataFrame], seed_codes: DataFrame) -> DataFrame:
         if kind == "unique":
             failed = Q.check_unique(df, [column])
         elif kind == "relationships":
-            if arg[0] not in tables:
-                continue
             failed = Q.check_relationships(df, column, tables[arg[0]], arg[1])
         elif kind == "accepted_values":
             failed = Q.check_accepted_values(df, column, arg)

@@ -8,6 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.frames import union_all
 from ..functions.ranking import load_order
 from ..operators import history as H
 from ..operators import marts as M
@@ -97,35 +98,86 @@ def touched_since(raw_transactions: DataFrame, mark) -> DataFrame:
     return tagged.join(keys, "_tid", "left_semi").drop("_tid", "p")
 
 
-def incremental_build(w: Warehouse, target_path: str, previous: DataFrame | None) -> DataFrame:
-    """One incremental run of the transaction fact, written to ``target_path``.
+def incremental_build(w: Warehouse, target_path: str, previous: DataFrame | None,
+                      model: str = "enriched") -> DataFrame:
+    """One incremental run of a transaction model of the warehouse, written to ``target_path``.
 
     With a previous target, only transactions with versions loaded since its
     mark are restaged and enriched; dimensions are staged in full.
     """
+    source = getattr(w, model)
     if previous is None:
-        return publish(w.enriched, target_path)
+        return publish(source, target_path)
     mark = H.load_mark(previous)
-    source = w.enriched
     if mark is not None:
         raws = dict(w.raws)
         raws["raw_transactions"] = touched_since(w.raws["raw_transactions"], mark)
         narrow = Warehouse(w.spark, raws=raws, reference_codes=w.reference_codes, as_of=w.as_of)
-        source = narrow.enriched
+        source = getattr(narrow, model)
     return publish(H.incremental_upsert(previous, source, "transaction_id"), target_path)
 
 
+def two_runs(full: Warehouse, out_dir: str, model: str) -> DataFrame:
+    """The incremental table after a run on the raw tables as of the first cutoff and a run on
+    the full tables; rows not replaced keep the first run's values."""
+    early = Warehouse(full.spark, raws=raws_loaded_before(full.raws, INCREMENTAL_FIRST_CUTOFF),
+                      reference_codes=full.reference_codes)
+    first = incremental_build(early, f"{out_dir}/run1", None, model)
+    return incremental_build(full, f"{out_dir}/run2", first, model)
+
+
 def incremental_transactions_enriched(spark: SparkSession, root: str,
                                       out_dir: str | None = None) -> DataFrame:
-    """The incremental fact after a run on the raw tables as of the first cutoff and a run on
-    the full tables; rows not replaced keep the first run's values."""
+    """The transaction fact, kept incrementally."""
     out_dir = out_dir or new_work_dir(spark, "incremental_transactions_enriched")
-    full = Warehouse(spark, root)
-    early = Warehouse(spark, raws=raws_loaded_before(full.raws, INCREMENTAL_FIRST_CUTOFF),
-                      reference_codes=full.reference_codes)
-    run1 = incremental_build(early, f"{out_dir}/run1", None)
-    run2 = incremental_build(full, f"{out_dir}/run2", run1)
-    return run2.select(*INCREMENTAL_COLUMNS)
+    return two_runs(Warehouse(spark, root), out_dir, "enriched").select(*INCREMENTAL_COLUMNS)
+
+
+def int_transactions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The narrow transaction table, kept incrementally."""
+    out_dir = out_dir or new_work_dir(spark, "int_transactions")
+    return two_runs(Warehouse(spark, root), out_dir, "transactions")
+
+
+def incremental_drift(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Transactions on which the incrementally kept fact differs from a full rebuild."""
+    out_dir = out_dir or new_work_dir(spark, "incremental_drift")
+    w = Warehouse(spark, root)
+    return H.drift(two_runs(w, out_dir, "enriched"), w.enriched, "transaction_id")
+
+
+# ---------------------------------------------------------------- one daily run
+
+def snapshots_until(w: Warehouse, last: _dt.date, out_dir: str) -> dict[str, DataFrame]:
+    """Stored histories of all daily runs up to ``last``."""
+    return {"customers": publish(customer_history(w, last=last), f"{out_dir}/customers"),
+            "transactions": publish(transaction_history(w, last=last), f"{out_dir}/transactions")}
+
+
+def merge_daily_run(w: Warehouse, stored: dict[str, DataFrame], run_date: _dt.date,
+                    out_dir: str) -> dict[str, DataFrame]:
+    """Merges one daily run into the stored histories; the next histories go to ``out_dir``.
+
+    The run sees the raw rows loaded up to its time on ``run_date``.
+    """
+    at = F.lit(_dt.datetime.combine(run_date, RUN_AT, _dt.timezone.utc))
+    staged = S.Staged({t: df.where(F.col("loaded_at") <= at) for t, df in w.raws.items()})
+    current = {"customers": staged.customers.select(*CUSTOMER_SNAPSHOT_COLUMNS),
+               "transactions": staged.transactions.select(*TRANSACTION_SNAPSHOT_COLUMNS)}
+    return {name: publish(H.scd2_merge(stored[name], df, df.columns[0]), f"{out_dir}/{name}")
+            for name, df in current.items()}
+
+
+def daily_snapshot_run(spark: SparkSession, root: str, out_dir: str | None = None,
+                       run_date: _dt.date = _dt.date(2026, 8, 16)) -> DataFrame:
+    """Merges one daily run into the histories of the runs before it; returns the rows that it
+    opened or closed."""
+    out_dir = out_dir or new_work_dir(spark, "daily_snapshot_run")
+    w = Warehouse(spark, root)
+    before = snapshots_until(w, run_date - _dt.timedelta(days=1), f"{out_dir}/before")
+    after = merge_daily_run(w, before, run_date, f"{out_dir}/after")
+    return union_all([H.changed_rows(before[n], after[n], after[n].columns[0])
+                      .select(F.lit(n).alias("snapshot"), "*") for n in after])
 
 
 # Point in time of the customer history lookup.

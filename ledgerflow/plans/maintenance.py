@@ -114,3 +114,9 @@ def reset_tables(spark: SparkSession, root: str, work_dir: str | None = None) ->
             F.lit(e.table).alias("table_name"), "rows_remaining",
             F.lit(",".join(empty.columns)).alias("columns")))
     return union_all(parts)
+
+
+def batch_status(spark: SparkSession, root: str) -> DataFrame:
+    """Load status of every landed batch."""
+    w = Warehouse(spark, root)
+    return D.batch_status(w.tables.read("landing_objects"), w.raws)

@@ -25,8 +25,8 @@ from ..sources.lookups import lookup_tables
 from ..sources.store import publish
 from . import catalog
 from .export import run_event_sync
-from .history import customer_history, transaction_history
-from .warehouse import AS_OF, Warehouse
+from .history import RUN_AT, customer_history, merge_daily_run, snapshots_until, transaction_history
+from .warehouse import Warehouse
 
 
 class Build:
@@ -78,6 +78,7 @@ def build_staging(w: Warehouse, b: Build) -> Warehouse:
         "stg_kyc_applications": S.stg_kyc_applications(w.raws["raw_kyc_applications"],
                                                        stored.customer_keys),
         "lookup_tables": lookup_tables(w.reference_codes),
+        "infer_merchants": S.infer_merchants(w.raws["raw_transactions"]),
     })
     return Warehouse(w.spark, raws=w.raws, reference_codes=w.reference_codes, as_of=w.as_of,
                      staged=S.Staged.stored(w.raws, b.tables))
@@ -85,6 +86,9 @@ def build_staging(w: Warehouse, b: Build) -> Warehouse:
 
 def build_intermediate(w: Warehouse, b: Build) -> None:
     b.write_many({
+        "int_customers": N.int_customers(w.staged.customers),
+        "int_merchants": N.int_merchants(w.staged.merchants),
+        "int_transactions": w.transactions,
         "customer_kyc_status": w.kyc_status,
         "customer_accounts": w.customer_accounts,
         "transactions_enriched_full": w.enriched_full,
@@ -108,9 +112,16 @@ def build_intermediate(w: Warehouse, b: Build) -> None:
 
 
 def build_history(w: Warehouse, b: Build) -> None:
+    """The histories of all daily runs at once, and their reports."""
     b.write_many({"snapshot_customers": customer_history(w),
                   "snapshot_transactions": transaction_history(w)})
+    build_history_reports(w, b)
+
+
+def build_history_reports(w: Warehouse, b: Build) -> None:
     b.write_many({
+        "risk_customer_summary": M.risk_customer_summary(w.staged.customers,
+                                                         b.tables["snapshot_customers"]),
         "dim_customer_history": M.dim_customer_history(b.tables["snapshot_customers"]),
         "transaction_status_history":
             M.transaction_status_history(b.tables["snapshot_transactions"])})
@@ -135,9 +146,6 @@ def build_marts(w: Warehouse, b: Build) -> None:
         "transaction_breakdowns": M.transaction_breakdowns(current),
         "failed_transactions": M.failed_transactions(current),
     }
-    if "snapshot_customers" in b.tables:
-        marts["risk_customer_summary"] = M.risk_customer_summary(
-            w.staged.customers, b.tables["snapshot_customers"])
     b.write_many(marts)
 
 
@@ -155,6 +163,7 @@ def build_product(w: Warehouse, b: Build) -> None:
         "signup_funnel": M.signup_funnel(b.tables["customer_activation"]),
         "daily_active_users": M.daily_active_users(b.tables["daily_user_activity"]),
         "daily_product_activity": M.daily_product_activity(s.product_events),
+        "weekly_retention": M.weekly_retention(s.product_events),
         "kyc_risk_daily": M.kyc_risk_daily(b.tables["kyc_funnel"]),
         "export_profile": X.export_profile(b.tables["events_export"]),
         "ordered_funnels": funnels[0].unionByName(funnels[1]),
@@ -187,30 +196,19 @@ def quality_report(spark: SparkSession, root: str, out_dir: str | None = None) -
     return full_build(Warehouse(spark, root), out_dir).tables["quality_report"]
 
 
-def not_null_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Rows where a column declared never null holds null, over every layer (lazily built)."""
+def not_null_checks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rows where a column declared never null holds null, over every layer of a fresh build."""
+    out_dir = out_dir or new_work_dir(spark, "not_null_checks")
     w = Warehouse(spark, root)
-    s = w.staged
-    tables = {
-        **w.raws, **catalog.seed_tables(w.reference_codes),
-        "stg_customers": s.customers, "stg_accounts": s.accounts, "stg_merchants": s.merchants,
-        "stg_transactions": s.transactions, "stg_product_events": s.product_events,
-        "stg_kyc_applications": s.kyc_applications, "customer_accounts": w.customer_accounts,
-        "account_enriched": w.account_enriched, "transactions_enriched": w.enriched,
-        "daily_finance_metrics": N.daily_finance_metrics(w.enriched),
-        "customer_kyc_status": w.kyc_status, "core_customer": M.core_customer(w.profile_full),
-        "fin_transactions_current": w.fin_current,
-        "customer_activation": w.activation,
-        "events_export": X.events_export(s.product_events, s.kyc_applications),
-    }
-    return catalog.not_null_failures(tables)
+    built = full_build(w, out_dir, tests=False).tables
+    return catalog.not_null_failures({**w.raws, **catalog.seed_tables(w.reference_codes), **built})
 
 
 NIGHTLY_STEPS = (
     ("source_freshness", _dt.time(21, 0)),
     ("intermediate", _dt.time(21, 0)),
     ("marts", _dt.time(21, 15)),
-    ("snapshots", _dt.time(21, 30)),
+    ("snapshots", RUN_AT),
     ("tests", _dt.time(21, 45)),
 )
 
@@ -218,29 +216,35 @@ NIGHTLY_STEPS = (
 def nightly_run(w: Warehouse, out_dir: str, run_date: _dt.date) -> DataFrame:
     """One scheduled daily run: freshness, intermediate build, marts, snapshots, then tests.
 
-    Returns one row per step with its scheduled UTC time and the rows it wrote.
+    The snapshot step merges this day's run into the histories of the runs before it. Returns one
+    row per step with its scheduled UTC time and the rows of all tables that it wrote.
     """
     b = Build(out_dir)
-    steps = []
-    fresh = b.write("source_freshness", Q.source_freshness(w.raws, AS_OF))
-    steps.append(("source_freshness", fresh))
+    ends = []
+    b.write("source_freshness", Q.source_freshness(
+        w.raws, _dt.datetime.combine(run_date, NIGHTLY_STEPS[0][1])))
+    ends.append(len(b.order))
     w2 = build_staging(w, b)
     build_intermediate(w2, b)
-    steps.append(("intermediate", b.tables["transactions_enriched"]))
+    ends.append(len(b.order))
     build_marts(w2, b)
     build_product(w2, b)
-    steps.append(("marts", b.tables["fin_daily_kpis"]))
-    build_history(w2, b)
-    steps.append(("snapshots", b.tables["snapshot_customers"]))
-    report = b.write("quality_report", catalog.run_tests({**w.raws, **b.tables},
-                                                         w.reference_codes))
-    steps.append(("tests", report))
-    times = dict(NIGHTLY_STEPS)
+    ends.append(len(b.order))
+    before = snapshots_until(w, run_date - _dt.timedelta(days=1), f"{out_dir}/snapshots_before")
+    for name, history in merge_daily_run(w, before, run_date, f"{out_dir}/snapshots").items():
+        b.tables[f"snapshot_{name}"] = history
+        b.order.append(f"snapshot_{name}")
+    build_history_reports(w2, b)
+    ends.append(len(b.order))
+    b.write("quality_report", catalog.run_tests({**w.raws, **b.tables}, w.reference_codes))
+    ends.append(len(b.order))
     parts = []
-    for i, (name, df) in enumerate(steps, start=1):
-        at = _dt.datetime.combine(run_date, times[name], _dt.timezone.utc)
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(i).alias("step"), F.lit(name).alias("step_name"),
+    for i, (name, time) in enumerate(NIGHTLY_STEPS):
+        written = b.order[ends[i - 1] if i else 0:ends[i]]
+        at = _dt.datetime.combine(run_date, time, _dt.timezone.utc)
+        parts.append(union_all([b.tables[t].agg(F.count(F.lit(1)).alias("n")) for t in written])
+                     .agg(F.sum("n").alias("rows")).select(
+            F.lit(i + 1).alias("step"), F.lit(name).alias("step_name"),
             F.lit(at).alias("scheduled_at"), "rows"))
     return union_all(parts)
 
@@ -251,15 +255,10 @@ def nightly_model_build(spark: SparkSession, root: str, out_dir: str | None = No
     return nightly_run(Warehouse(spark, root), out_dir, run_date)
 
 
-HOURLY_RESULTS = ("daily_user_activity", "kyc_funnel", "customer_activation",
-                  "daily_product_activity", "events_export")
-
-
-def hourly_refresh(w: Warehouse, out_dir: str, transport=None, ledger: DataFrame | None = None
-                   ) -> Build:
+def hourly_refresh(w: Warehouse, out_dir: str, transport: X.Transport, ledger: DataFrame,
+                   clock=None) -> Build:
     """Rebuilds the product results feeding dashboards and the export, then runs the event sync
-    over the rebuilt export when a delivery transport and the current ledger are given
-    (the new ledger is kept as ``sync_log``)."""
+    over the rebuilt export (the new ledger is kept as ``sync_log``)."""
     b = Build(out_dir)
     s = w.staged
     b.write("daily_user_activity", w.user_activity)
@@ -270,11 +269,6 @@ def hourly_refresh(w: Warehouse, out_dir: str, transport=None, ledger: DataFrame
                      X.events_export(s.product_events, s.kyc_applications, True), listed=False)
     b.tables["events_export"] = export.select(*X.EXPORT_COLUMNS)
     b.order.append("events_export")
-    if transport is not None and ledger is not None:
-        b.tables["sync_log"] = run_event_sync(w, ledger, transport, f"{out_dir}/event_sync")
+    b.tables["sync_log"] = run_event_sync(w, ledger, transport, f"{out_dir}/event_sync",
+                                          clock=clock, export=export)
     return b
-
-
-def hourly_product_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or new_work_dir(spark, "hourly_product_refresh")
-    return hourly_refresh(Warehouse(spark, root), out_dir).counts()

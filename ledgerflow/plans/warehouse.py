@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import marts as M
 from ..operators import models as N
 from ..operators import staging as S
-from ..session import use_utc
+from ..session import new_work_dir, use_utc
 from ..sources.lookups import lookup_tables as _lookup_tables
 from ..sources.raw import Tables
+from ..sources.store import publish
 
 # Reporting date of the profile and customer-age columns.
 AS_OF = "2026-08-24 00:00:00"
@@ -83,9 +84,14 @@ class Warehouse:
     def enriched(self) -> DataFrame:
         return self.enriched_full.select(*N.TRANSACTIONS_ENRICHED_COLUMNS)
 
+    @cached_property
+    def transactions(self) -> DataFrame:
+        """Staged transactions under their reporting names, for reports that need no dimension."""
+        return N.int_transactions(self.staged.transactions)
+
     @cached_property
     def fin_current(self) -> DataFrame:
-        return M.fin_transactions_current(self.enriched, self.reference_codes)
+        return M.fin_transactions_current(self.transactions, self.reference_codes)
 
     @cached_property
     def user_activity(self) -> DataFrame:
@@ -138,6 +144,18 @@ def lookup_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- intermediate
 
+def int_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The narrow customer table, stored."""
+    out_dir = out_dir or new_work_dir(spark, "int_customers")
+    return publish(N.int_customers(Warehouse(spark, root).staged.customers), out_dir)
+
+
+def int_merchants(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The merchant dimension, stored."""
+    out_dir = out_dir or new_work_dir(spark, "int_merchants")
+    return publish(N.int_merchants(Warehouse(spark, root).staged.merchants), out_dir)
+
+
 def customer_kyc_status(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).kyc_status
 
@@ -159,7 +177,7 @@ def transactions_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_finance_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return N.daily_finance_metrics(Warehouse(spark, root).enriched)
+    return N.daily_finance_metrics(Warehouse(spark, root).transactions)
 
 
 def daily_user_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +200,7 @@ def core_account(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_account_summary(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return M.customer_account_summary(w.customer_accounts, w.enriched)
+    return M.customer_account_summary(w.customer_accounts, w.transactions)
 
 
 def dim_customer_current(spark: SparkSession, root: str) -> DataFrame:
@@ -204,11 +222,11 @@ def fin_daily_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fin_daily_finance_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return M.fin_daily_finance_metrics(Warehouse(spark, root).enriched)
+    return M.fin_daily_finance_metrics(Warehouse(spark, root).transactions)
 
 
 def fin_daily_transaction_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return M.fin_daily_transaction_metrics(Warehouse(spark, root).enriched)
+    return M.fin_daily_transaction_metrics(Warehouse(spark, root).transactions)
 
 
 def merchant_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +235,7 @@ def merchant_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return M.transaction_kpis(Warehouse(spark, root).enriched)
+    return M.transaction_kpis(Warehouse(spark, root).transactions)
 
 
 def transaction_breakdowns(spark: SparkSession, root: str) -> DataFrame:
@@ -244,6 +262,10 @@ def daily_product_activity(spark: SparkSession, root: str) -> DataFrame:
     return M.daily_product_activity(Warehouse(spark, root).staged.product_events)
 
 
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    return M.weekly_retention(Warehouse(spark, root).staged.product_events)
+
+
 def kyc_risk_daily(spark: SparkSession, root: str) -> DataFrame:
     return M.kyc_risk_daily(Warehouse(spark, root).kyc_funnel)
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import pandas as pd
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 from pyspark.sql import functions as F
 
 from ..functions.text import blank_to_null
@@ -194,28 +196,27 @@ def new_records(incoming: DataFrame, existing: dict[str, DataFrame]) -> DataFram
     return flagged.where(~unique_id | (F.col("_rn") == 1)).drop("_rn", "_known")
 
 
-# Names matching the load steps: envelope, idempotent append.
-raw_envelope = envelopes
-append_new_records = new_records
-
-
 def conform_to_schema(records: DataFrame, target: StructType, required=(), generated=()) -> DataFrame:
     """Fills each target column by its name and casts it to the target type.
 
     The value is the payload's non-null field of that name, else the row's own column, else the
-    load time for ``created_at`` / ``updated_at``. For ``generated`` columns (load IDs) the row's
+    load time for ``created_at`` / ``updated_at``. An empty or unfit value of a date, time, number
+    or ``batch_id`` counts as null. For ``generated`` columns (load IDs) the row's
     own column comes first. ``records`` carries ``doc`` (parsed payload) and ``loaded_at``. A
     ``required`` column that ends up null fails the job rather than loading a broken row.
     """
     cols = []
     have = set(records.columns) - {"doc"}
     for f in target.fields:
-        candidates = [F.try_variant_get(F.col("doc"), f"$.{f.name}", "string")]
+        given = F.try_variant_get(F.col("doc"), f"$.{f.name}", "string")
+        if f.name == "batch_id" or f.dataType != StringType():
+            given = blank_to_null(given)
+        candidates = [given.try_cast(f.dataType)]
         if f.name in ("created_at", "updated_at"):
-            candidates.append(F.col("loaded_at").cast("string"))
+            candidates.append(F.col("loaded_at").try_cast(f.dataType))
         elif f.name in have:
-            candidates.insert(0 if f.name in generated else 1, F.col(f.name).cast("string"))
-        cols.append(F.coalesce(*candidates).try_cast(f.dataType).alias(f.name))
+            candidates.insert(0 if f.name in generated else 1, F.col(f.name).try_cast(f.dataType))
+        cols.append(F.coalesce(*candidates).alias(f.name))
     out = records.select(*cols)
     for name in required:
         out = out.withColumn(name, F.when(
@@ -300,13 +301,28 @@ def write_landing(raw_rows: DataFrame, root: str, entity: str) -> None:
 
 
 def landing_manifest(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """One row per landing object: key, size_bytes, last_modified (file contents not read)."""
+    """One row per file whose key starts with ``prefix``: key, size_bytes, last_modified.
+
+    Empty files count, which Spark's own file sources leave out, so executors list the folders:
+    the first two levels are named to them and each task lists what lies below its share.
+    """
     root = root.rstrip("/")
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-          .load(f"{root}/{prefix}").select("path", "length", "modificationTime"))
-    key = F.regexp_replace(F.col("path"), r"^.*?" + root.split("://")[-1].rstrip("/") + "/", "")
-    return df.select(key.alias("object_key"), F.col("length").alias("size_bytes"),
-                     F.col("modificationTime").alias("last_modified"))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root + "/*/*")
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or []
+    folders = [(f.getPath().toUri().getPath(),) for f in found]
+
+    def listed(batches):
+        files, base = FileSystem.from_uri(root if "://" in root else "file://" + root.removeprefix("file:"))
+        for batch in batches:
+            rows = [f for path in batch["path"]
+                    for f in files.get_file_info(FileSelector(path, recursive=True)) if f.is_file]
+            yield pd.DataFrame({"object_key": [f.path[len(base) + 1:] for f in rows],
+                                "size_bytes": [f.size for f in rows],
+                                "last_modified": pd.to_datetime([f.mtime for f in rows], utc=True)})
+
+    keys = spark.createDataFrame(folders, "path string").repartition(max(1, len(folders) // 100))
+    return (keys.mapInPandas(listed, "object_key string, size_bytes long, last_modified timestamp")
+            .where(F.col("object_key").startswith(prefix)))
 
 
 def latest_landing_object(objects: DataFrame) -> DataFrame:
