@@ -12,8 +12,11 @@ from ..functions.frames import union_all
 from ..functions.text import blank_to_null, matches_whole
 from ..operators import audits as A
 from ..operators import quality as Q
+from ..session import new_work_dir
+from ..sources import landing as L
 from ..sources import raw as R
 from ..sources.lookups import lookup
+from ..sources.store import publish
 from .warehouse import AS_OF, Warehouse
 
 
@@ -220,3 +223,15 @@ def audit_landing_business_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_landing_time_bounds(spark: SparkSession, root: str) -> DataFrame:
     return A.audit_time_bounds(_landing_records(spark, root))
+
+
+def audit_landing_batches(spark: SparkSession, root: str, expected: dict[str, int] | None = None,
+                          work_dir: str | None = None) -> DataFrame:
+    """A verdict for every landed batch before it is loaded; each check's count per batch is
+    stored beside it as ``checks``."""
+    work_dir = work_dir or new_work_dir(spark, "audit_landing_batches")
+    t = Warehouse(spark, root).tables
+    valid = L.validate_lines(t.read("landing_lines")).where(F.col("reason").isNull()).drop("doc")
+    records = publish(valid, f"{work_dir}/records").withColumn("doc", F.try_parse_json("line"))
+    counts = publish(A.check_counts_by_batch(records), f"{work_dir}/checks")
+    return A.audit_batches(records, counts, t.read("landing_objects"), expected)
