@@ -131,12 +131,13 @@ def _fields(raw: DataFrame, entity: R.Entity, names: Sequence[str]) -> DataFrame
     return p.select("batch_id", *[F.col(f"p.{n}").alias(n) for n in names])
 
 
-def batch_integrity_all(raws: dict[str, DataFrame], batches: DataFrame | None = None) -> DataFrame:
+def batch_integrity_all(raws: dict[str, DataFrame], batch_id: str | None = None,
+                        checks: Sequence[str] | None = None) -> DataFrame:
     """Row counts and referential checks within each batch (check_name, batch_id, value).
 
     Parents are rows of the same batch, except KYC's customer, looked up in any
     batch. Mismatch checks count joined (child, account row) pairs.
-    ``batches`` (one column ``batch_id``) narrows the batches reported.
+    ``batch_id`` narrows the scans to one batch, ``checks`` the checks that are built.
     """
     cust = _fields(raws["raw_customers"], R.CUSTOMERS, ["customer_id"])
     acct = _fields(raws["raw_accounts"], R.ACCOUNTS, ["account_id", "customer_id"])
@@ -147,15 +148,14 @@ def batch_integrity_all(raws: dict[str, DataFrame], batches: DataFrame | None =
     pe = _fields(raws["raw_product_events"], R.PRODUCT_EVENTS, ["event_id", "account_id",
                                                                 "customer_id"])
     kyc = _fields(raws["raw_kyc_applications"], R.KYC_APPLICATIONS, ["customer_id"])
-    if batches is not None:
-        sel = batches.select("batch_id").distinct()
-        cust, acct, merch, tx, pe, kyc = (d.join(sel, "batch_id", "left_semi")
+    kyc_parents = cust
+    if batch_id is not None:
+        cust, acct, merch, tx, pe, kyc = (d.where(F.col("batch_id") == batch_id)
                                           for d in (cust, acct, merch, tx, pe, kyc))
-        kyc_parents = _fields(raws["raw_customers"], R.CUSTOMERS, ["customer_id"])
-    else:
-        kyc_parents = cust
 
-    def count(df: DataFrame, name: str) -> DataFrame:
+    def count(df: DataFrame, name: str) -> DataFrame | None:
+        if checks is not None and name not in checks:
+            return None
         return df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("value")).select(
             F.lit(name).alias("check_name"), "batch_id", "value")
 
@@ -193,7 +193,7 @@ def batch_integrity_all(raws: dict[str, DataFrame], batches: DataFrame | None =
         count(cust.join(keys(kyc, "customer_id"), ["batch_id", "customer_id"], "left_anti"),
               "customers_without_kyc"),
     ]
-    return union_all(parts)
+    return union_all([p for p in parts if p is not None])
 
 
 BATCH_CHECKS = (
@@ -206,18 +206,16 @@ BATCH_CHECKS = (
 )
 
 
-def _latest_tx_batch(raws: dict[str, DataFrame]) -> DataFrame:
-    return raws["raw_transactions"].agg(F.max("batch_id").alias("batch_id"))
-
-
-def batch_integrity(raws: dict[str, DataFrame], batch: DataFrame | None = None) -> DataFrame:
+def batch_integrity(raws: dict[str, DataFrame], batch_id: str | None = None) -> DataFrame:
     """Counts and checks for one batch (default: the greatest batch_id of raw_transactions).
 
-    ``batch`` is a one-row frame with column ``batch_id``; every check gets a row, zero included.
+    The batch is read first, so that it filters every scan; each check gets a row, zero included.
     """
-    batch = batch if batch is not None else _latest_tx_batch(raws)
-    got = batch_integrity_all(raws, batch)
-    spark = batch.sparkSession
+    transactions = raws["raw_transactions"]
+    if batch_id is None:
+        batch_id = transactions.agg(F.max("batch_id")).first()[0] or ""
+    got = batch_integrity_all(raws, batch_id)
+    spark = transactions.sparkSession
     names = spark.createDataFrame([(n, i) for i, n in enumerate(BATCH_CHECKS)],
                                   "check_name string, _order int")
     return (names.join(got, "check_name", "left")
@@ -238,7 +236,7 @@ def batch_gate(raws: dict[str, DataFrame]) -> DataFrame:
     and no account or transaction reference faults. reason names the first failing condition."""
     batches = raws["raw_transactions"].select("batch_id").where(F.col("batch_id").isNotNull()) \
         .distinct()
-    checks = batch_integrity_all(raws, batches)
+    checks = batch_integrity_all(raws, checks=[c for c, _, _ in GATE_ORDER])
     wide = checks.groupBy("batch_id").pivot("check_name", [c for c, _, _ in GATE_ORDER]).agg(
         F.first("value"))
     df = batches.join(wide, "batch_id", "left")
@@ -272,5 +270,3 @@ def transaction_reference_faults(raw_transactions: DataFrame, raw_accounts: Data
     return (df.select("raw_transaction_id", "transaction_id", fault.alias("fault"))
             .where(F.col("fault").isNotNull()))
 
-
-check_transaction_references = transaction_reference_faults

@@ -304,18 +304,22 @@ def landing_manifest(spark: SparkSession, root: str, prefix: str = "") -> DataFr
     """One row per file whose key starts with ``prefix``: key, size_bytes, last_modified.
 
     Empty files count, which Spark's own file sources leave out, so executors list the folders:
-    the first two levels are named to them and each task lists what lies below its share.
+    the first two levels are named to them and each task lists what lies below its share. Names
+    that start with ``_`` or ``.`` are marks of a writer, not landed files.
     """
     root = root.rstrip("/")
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root + "/*/*")
-    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or []
+    top, below = (spark._jvm.org.apache.hadoop.fs.Path(root + p) for p in ("/*", "/*/*"))
+    storage = top.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f for f in storage.globStatus(top) or [] if f.isFile()] + list(storage.globStatus(below) or [])
     folders = [(f.getPath().toUri().getPath(),) for f in found]
 
     def listed(batches):
         files, base = FileSystem.from_uri(root if "://" in root else "file://" + root.removeprefix("file:"))
         for batch in batches:
-            rows = [f for path in batch["path"]
-                    for f in files.get_file_info(FileSelector(path, recursive=True)) if f.is_file]
+            named = files.get_file_info(list(batch["path"]))
+            inside = [f for d in named if not d.is_file
+                      for f in files.get_file_info(FileSelector(d.path, recursive=True))]
+            rows = [f for f in named + inside if f.is_file and f.base_name[0] not in "_."]
             yield pd.DataFrame({"object_key": [f.path[len(base) + 1:] for f in rows],
                                 "size_bytes": [f.size for f in rows],
                                 "last_modified": pd.to_datetime([f.mtime for f in rows], utc=True)})

@@ -60,8 +60,7 @@ def test_batch_gate_reasons(spark, sf001):
     raws = Warehouse(spark, sf001).raws
     from ledgerflow.operators import quality as Q
     for b in list(gate)[:8]:
-        one = spark.createDataFrame([(b,)], "batch_id string")
-        vals = {r.check_name: r.value for r in Q.batch_integrity(raws, one).collect()}
+        vals = {r.check_name: r.value for r in Q.batch_integrity(raws, b).collect()}
         order = [("raw_customers", "no_customers", True), ("raw_accounts", "no_accounts", True),
                  ("raw_transactions", "no_transactions", True),
                  ("accounts_without_customer", "accounts_without_customer", False),
