@@ -15,9 +15,10 @@ from ledgerflow.sources.store import publish
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents drawn by their importance for the trusted target."""
+    """Documents drawn by their importance for the trusted target, toxic ones weighed down."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    drawn = quality_classifier.resample(docs, quality_classifier.target_sample(labels))
+    drawn = quality_classifier.resample(docs, quality_classifier.target_sample(labels),
+                                        toxic=quality_classifier.toxic_sample(labels))
     return drawn.where("kept").select("row.*")
 
 

@@ -3,7 +3,8 @@
 Two generative models over hashed words and word pairs are counted: one from trusted target
 documents, one from the raw corpus. A document's importance weight is the ratio of the two,
 taken per n-gram and scaled to a fixed number of n-grams, so that long texts don't outweigh
-short ones. Adding Gumbel noise to the log weights and keeping the k largest draws k documents
+short ones. Words that tell toxic documents from target ones lower the weight by themselves, as
+they are too rare to move the mean. Adding Gumbel noise to the log weights and keeping the k largest draws k documents
 without replacement in proportion to their weights.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.llm.quality_rules import SEVERITY, toxic_sample, toxic_words
 from ledgerflow.llm.texts import SPACES, WordStream, bytes_and_offsets, in_small_batches, mix, slices
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.store import publish
@@ -25,8 +27,9 @@ CELLS = 1 << 16
 SLICE_BYTES = 1 << 20
 
 
-def _cells(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """By slices of texts: first and last text, the cells of all n-grams, and their texts."""
+def _cells(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """By slices of texts: first and last text, the cells of all n-grams, their texts, and the
+    hashes of the single words, which are the first n-grams."""
     data, offsets = bytes_and_offsets(column)
     for first, last in slices(offsets, SLICE_BYTES):
         part = offsets[first:last + 1]
@@ -34,7 +37,7 @@ def _cells(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         words, after = stream.hashes[stream.places], stream.hashes[stream.places + 1]
         text = np.repeat(np.arange(last - first), stream.counts)
         grams = np.concatenate([mix(words + np.uint64(1)), mix(words * np.uint64(3) + after)])
-        yield first, last, (grams % np.uint64(CELLS)).astype(np.int64), np.concatenate([text, text])
+        yield first, last, (grams % np.uint64(CELLS)).astype(np.int64), np.concatenate([text, text]), words
 
 
 def cell_weights(docs: DataFrame, key: str, text: str, trusted: DataFrame, prior: float) -> np.ndarray:
@@ -45,7 +48,7 @@ def cell_weights(docs: DataFrame, key: str, text: str, trusted: DataFrame, prior
         counts, good = np.zeros((2, CELLS), np.int64), set(known.tolist())
         for batch in batches:
             mine = np.fromiter((k in good for k in batch.column(0).to_pylist()), bool, len(batch))
-            for first, last, cells, of in _cells(batch.column(1)):
+            for first, last, cells, of, _ in _cells(batch.column(1)):
                 counts[0] += np.bincount(cells, minlength=CELLS)
                 counts[1] += np.bincount(cells[mine[first:last][of]], minlength=CELLS)
         some = np.flatnonzero(counts[0])
@@ -84,10 +87,10 @@ def kth_largest(values: DataFrame, k: int) -> float:
 
 def resample(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
              carried: list[str] | None = None, cut: float = -0.1, scale: float = 100.0,
-             prior: float = 10.0, seed: int = 7) -> DataFrame:
+             prior: float = 10.0, seed: int = 7, toxic: DataFrame | None = None) -> DataFrame:
     """Every row with its log importance weight, its noisy key and whether it is drawn.
 
-    ``trusted`` holds a bounded number of target keys. As many rows are drawn as have a mean
+    ``trusted`` holds a bounded number of target keys, ``toxic`` one of toxic examples. As many rows are drawn as have a mean
     log ratio per n-gram of ``cut`` or more; rows that tie with the last one are drawn too.
     Noise depends on key and text alone, so a repeated run draws the same rows. Columns: ``row``
     (a struct of the ``carried`` columns, all by default), ``log_weight``, ``noisy``, ``kept``.
@@ -95,6 +98,15 @@ def resample(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str
     """
     in_small_batches(docs.sparkSession)
     weights = cell_weights(docs, key, text, trusted.select(key), prior)
+    telling, severity = np.zeros(1, np.uint64), np.zeros(1)
+    if toxic is not None:
+        texts = docs.select(docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].cast("string").alias("text"))
+        as_key = lambda keys: keys.select(F.col(key).alias("key"))
+        rows = toxic_words(texts, as_key(trusted), as_key(toxic)).collect()  # bounded by the samples
+        hashes = WordStream(*bytes_and_offsets(pa.array([r.word for r in rows], pa.string())), SPACES, 0).hashes
+        order = np.argsort(hashes)
+        telling = np.append(telling, hashes[order])
+        severity = np.append(severity, np.array([r.weight for r in rows])[order])
     carried = docs.columns if carried is None else carried
     inside = text in carried and docs.schema[text].dataType == T.StringType()
     source = docs.select(F.struct(*[docs[f"`{c}`"] for c in carried]).alias("row"),
@@ -106,10 +118,15 @@ def resample(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str
         for batch in batches:
             means = np.zeros(len(batch))
             texts = batch.column(0).field(carried.index(text)) if inside else batch.column(1)
-            for first, last, cells, of in _cells(texts):
+            for first, last, cells, of, words in _cells(texts):
                 total = np.bincount(of, weights[cells], minlength=last - first)
                 # twenty neutral n-grams keep a few rare words from deciding a short text
                 means[first:last] = total / (np.bincount(of, minlength=last - first) + 20)
+                at = np.searchsorted(telling, words, side="right") - 1
+                hit = np.flatnonzero(telling[at] == words)
+                insults = np.bincount(of[hit], severity[at[hit]], minlength=last - first)
+                counts = np.bincount(of[:len(words)], minlength=last - first)
+                means[first:last] -= SEVERITY * insults / (counts + 20)
             even = (mix(batch.column(2).to_numpy().view(np.uint64)) >> np.uint64(11)).astype(float)
             noise = -np.log(-np.log((even + 0.5) / 2.0**53))
             yield pa.RecordBatch.from_arrays(
@@ -131,6 +148,7 @@ def target_sample(labels: DataFrame, most: int = 20_000) -> DataFrame:
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Importance weights and the drawn sample of the ``documents`` table."""
-    drawn = resample(spark.read.parquet(f"{folder}/documents.parquet"),
-                     target_sample(spark.read.parquet(f"{folder}/labels.parquet")), carried=["doc_id"])
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    drawn = resample(spark.read.parquet(f"{folder}/documents.parquet"), target_sample(labels),
+                     carried=["doc_id"], toxic=toxic_sample(labels))
     return drawn.select("row.doc_id", "log_weight", F.col("noisy").alias("gumbel_key"), "kept")

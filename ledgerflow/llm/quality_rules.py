@@ -3,7 +3,8 @@
 Words and word pairs are hashed to a fixed number of cells. Two multinomials over the cells are
 counted: one from trusted documents, one from the whole corpus. A document's score is the mean
 log ratio of its n-grams under the two, so length does not matter, and one threshold decides
-every document in the same way. All of it is DataFrame work.
+every document in the same way. Insults are too rare to move that mean: words that tell toxic
+documents from trusted ones are counted by themselves and weigh more. All of it is DataFrame work.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from ledgerflow.sources.store import publish
 
 SYMBOLS = "[#*$%&|<>]"
 CELLS = 1 << 16
+#: How much more the telling words of toxic documents weigh than other n-grams.
+SEVERITY = 5.0
 
 
 def words_of(text: Column) -> Column:
@@ -77,15 +80,46 @@ def cell_weights(texts: DataFrame, trusted: DataFrame, prior: float) -> DataFram
                              lambda x: x["weight"]).alias("weights")))
 
 
+def toxic_words(texts: DataFrame, trusted: DataFrame, toxic: DataFrame, least: float = 2.5,
+                prior: float = 2.0) -> DataFrame:
+    """Words (``word``, ``weight``) that stand in far more toxic documents than in trusted ones.
+
+    The weight is the log ratio of the two shares of documents, ``least`` or more. ``texts`` has
+    key and text; the other two hold keys, few enough to send to every task. Equal texts count once.
+    """
+    known = (trusted.select("key", F.lit(0).alias("toxic"))
+             .unionByName(toxic.select("key", F.lit(1).alias("toxic"))).distinct())
+    found = publish(texts.join(F.broadcast(known), "key").select("toxic", "text").distinct(),
+                    new_work_dir(texts.sparkSession, "labelled-texts"))
+    total = found.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    bad, good = (total.select(F.col(c).cast("double")).scalar() for c in ("bad", "good"))
+    share = lambda n, of: F.try_divide(n, of) + prior / (bad + good)
+    return (found.select("toxic", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
+            .groupBy("word").agg(F.sum("toxic").alias("in_bad"), F.sum(1 - F.col("toxic")).alias("in_good"))
+            .select("word", F.log(share(F.col("in_bad"), bad) / share(F.col("in_good"), good)).alias("weight"))
+            .where(F.col("weight") >= least))
+
+
+def _by_cell(words: DataFrame) -> DataFrame:
+    """One row with an array that holds for every cell its words with their weights, or null."""
+    cell = F.pmod(F.xxhash64("word"), F.lit(CELLS)).cast("int")
+    lists = words.groupBy(cell.alias("cell")).agg(F.collect_list(F.struct("word", "weight")).alias("words"))
+    return (words.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"))
+            .join(lists, "cell", "left")
+            .agg(F.transform(F.sort_array(F.collect_list(F.struct("cell", "words"))),
+                             lambda x: F.map_from_entries(x["words"])).alias("words")))
+
+
 def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
           threshold: float = -0.12, prior: float = 10.0, least_words: int = 50,
-          most_repeated: int = 50) -> DataFrame:
+          most_repeated: int = 50, toxic: DataFrame | None = None) -> DataFrame:
     """Every row with its counts, its score and whether it is kept.
 
     A row fails the base rules with fewer than ``least_words`` words or with more than
     ``most_repeated`` percent of them in repeated windows of three. Of the others those are
     kept whose score is ``threshold`` or more. ``trusted`` has a column named like ``key``; its
-    bounded number of keys is sent to every task. Null and empty texts have no words and fail.
+    bounded number of keys is sent to every task, and so are those of ``toxic``, examples whose
+    telling words lower the score. Null and empty texts have no words and fail.
     Without trusted documents every score is 0. Repeated rows are judged alike.
     """
     texts = docs.select(docs[f"`{key}`"].alias("key"),
@@ -96,7 +130,15 @@ def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
               | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     score = F.aggregate("cells", F.lit(0.0), lambda s, c: s + F.get("weights", c)) \
         / F.greatest(F.size("cells"), F.lit(1))
-    return (with_counts(texts).withColumns({"cells": cells_of("words"), "weights": weights.scalar()})
+    known = {"cells": cells_of("words"), "weights": weights.scalar()}
+    if toxic is not None:
+        telling = toxic_words(texts, trusted.select(F.col(key).alias("key")), toxic.select(F.col(key).alias("key")))
+        known["toxic"] = _by_cell(publish(telling, new_work_dir(docs.sparkSession, "toxic-words"))).scalar()
+        # the first cells are those of the single words
+        found = F.transform("words", lambda w, i: F.element_at(F.get("toxic", F.get("cells", i)), w))
+        score -= SEVERITY * F.aggregate(found, F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0))) \
+            / (F.size("words") + 20)
+    return (with_counts(texts).withColumns(known)
             .withColumns({"score": score, "base_failed": failed})
             .select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed",
@@ -109,7 +151,14 @@ def trusted_sample(labels: DataFrame, most: int = 20_000) -> DataFrame:
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
 
 
+def toxic_sample(labels: DataFrame, most: int = 20_000) -> DataFrame:
+    """Keys of documents labelled toxic: at most ``most``, chosen by hash."""
+    return (labels.where("toxic = 1").select("doc_id")
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+
+
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality verdicts for the ``documents`` table, with ``labels`` as trusted examples."""
-    return judge(spark.read.parquet(f"{folder}/documents.parquet"),
-                 trusted_sample(spark.read.parquet(f"{folder}/labels.parquet")))
+    """Quality verdicts for the ``documents`` table, with ``labels`` as trusted and toxic examples."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return judge(spark.read.parquet(f"{folder}/documents.parquet"), trusted_sample(labels),
+                 toxic=toxic_sample(labels))

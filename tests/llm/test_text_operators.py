@@ -176,6 +176,7 @@ def test_labelled_documents_are_told_apart(spark, sf001, judge):
                    if r.doc_id in labels and not r.asDict().get("base_failed"))
     assert kept[(1, 0), True] >= 0.97 * (kept[(1, 0), True] + kept[(1, 0), False])
     assert kept[(0, 0), False] >= 0.8 * (kept[(0, 0), True] + kept[(0, 0), False])
+    assert kept[(1, 1), False] >= 0.7 * (kept[(1, 1), True] + kept[(1, 1), False])
 
 
 def test_the_kth_largest_is_exact(spark):
