@@ -14,6 +14,15 @@ from ledgerflow.session import new_work_dir
 from ledgerflow.sources.store import publish
 
 
+ROW = "document_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number for every row, as ids may be missing or repeated."""
+    return publish(docs.withColumn(ROW, F.monotonically_increasing_id()),
+                   new_work_dir(docs.sparkSession, "numbered"))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn by their importance for the trusted target, toxic ones weighed down."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -23,9 +32,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near-duplicates: the one with the smallest id, missing ids last."""
+    rows = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW).alias("order")
+    firsts = simhash.near_duplicates(rows.select(order, "text"), key="order").where("order = component_id")
+    return rows.join(firsts.select(f"order.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +55,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontamination.contamination_report(docs, items).where("contaminated")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    found = decontamination.contamination(rows, items, key=ROW).where(F.size("spans") > 0)
+    return rows.join(found.select(F.col("key").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from ledgerflow.llm import (decontamination, html_text, packing, quality_classifier, quality_rules,
                             sharding, simhash, substring_dedup, suffix_dedup, url_filter)
 
@@ -251,3 +252,14 @@ def test_null_and_repeated_keys(spark):
                    simhash.near_duplicates(docs), quality_classifier.resample(docs, docs.select("doc_id")),
                    quality_rules.judge(docs, docs.where("doc_id = 1").select("doc_id")), sharding.assign(docs)):
         assert result.count() == len(rows)
+
+
+def test_stages_tell_rows_apart_without_ids(spark, tmp_path):
+    a, b, c = TEXTS[3], TEXTS[4], TEXTS[5]
+    rows = [(None, a), (7, a), (7, a), (7, b), (None, c), (None, c), (9, b), (8, "x " + TEXTS[-1]), (6, TEXTS[-1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(7, a), (7, b), (None, c), (6, TEXTS[-1])])
+    spark.createDataFrame([("i", c)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, docs.union(spark.createDataFrame([(7, c)], docs.schema)), str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == Counter(r for r in rows if r[1] != c)
