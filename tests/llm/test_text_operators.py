@@ -199,6 +199,7 @@ def test_shards_are_even_and_keep_groups(frame):
     assert max(map(len, shards.values())) - min(map(len, shards.values())) <= 1
     assert all(sorted(s) == list(range(len(s))) for s in shards.values())
     assert sum(len(groups[f"text {i}"]) == 1 for i in range(100)) >= 70
+    assert len(groups["copy"]) == -(-200 * 16 // len(texts))  # as few shards as hold it
 
 
 def test_urls_are_judged_by_the_longest_rule(spark):
