@@ -46,10 +46,10 @@ def repeated(asked: DataFrame) -> DataFrame:
 
 
 def held_earlier(asked: DataFrame) -> DataFrame:
-    """Of (block, hash, first), the (block, hash) that another block holds under a smaller key.
+    """Of (block, hash, check, first), the (block, hash, check) that another block holds under a smaller key.
 
     Equal keys in two blocks rank by block, null keys come first.
     """
     own = F.struct("first", "block")
-    least = F.min(own).over(Window.partitionBy("hash"))
-    return (asked.withColumn("least", least).where("least.block <> block").select("block", "hash"))
+    least = F.min(own).over(Window.partitionBy("hash", "check"))
+    return asked.withColumn("least", least).where("least.block <> block").select("block", "hash", "check")

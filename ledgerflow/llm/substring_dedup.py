@@ -3,7 +3,8 @@
 Level-wise doubling: a long window can only repeat if the shorter windows in it do. Each long
 window names one shorter window of its own (the one with the smallest hash, so equal windows
 name equal ones); where that one occurs once in the corpus, the long window is dropped. The
-survivors are asked again at twice the length, until the full length is reached.
+survivors are asked again at twice the length, until the full length is reached. Full windows are
+equal only if two independent hashes of their words are, 128 bits in all.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import BLOCK_BYTES, held_earlier, in_blocks, ordered, repeated
 from ledgerflow.llm.texts import (SPACES, WordStream, bytes_and_offsets, mix, prefix_sums,
-                                  sliding_argmin, window_hashes)
+                                  sliding_argmin, window_hashes, word_hashes)
 
 
 def level_lengths(window: int, first: int) -> list[int]:
@@ -42,8 +43,19 @@ class _Windows:
         hashes = mix(window_hashes(self.sums, length))
         return hashes[sliding_argmin(hashes, self.window - length + 1)[self.starts]]
 
-    def hashes(self) -> np.ndarray:
-        return mix(window_hashes(self.sums, self.window)[self.starts])
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Both hashes of every distinct window, the first place of each, and which one each place has."""
+        stream = self.stream
+        other = np.zeros(len(stream.hashes), np.uint64)
+        other[stream.places] = word_hashes(stream.data, stream.starts, stream.ends, salt=1)
+        pairs = [mix(window_hashes(sums, self.window)[self.starts]) for sums in (self.sums, prefix_sums(other))]
+        order = np.lexsort(pairs[::-1])  # stable, so equal windows stay in the order of their places
+        new = np.ones(len(order), bool)
+        new[1:] = np.logical_or(*(np.diff(p[order]) != 0 for p in pairs))
+        which = np.empty(len(order), np.int64)
+        which[order] = np.cumsum(new) - 1
+        first = order[new]
+        return pairs[0][first], pairs[1][first], first, which
 
     def keep(self, named: np.ndarray, hashes: pa.ChunkedArray) -> None:
         self.starts = self.starts[np.isin(named, hashes.to_numpy().view(np.uint64))]
@@ -59,20 +71,19 @@ def _asked(docs: DataFrame, alive: DataFrame | None, window: int, before: int, l
         number = block["block"][0].as_py() if len(block) else 0
         if answers is not None:
             windows.keep(windows.named(before), answers["hash"])
-        hashes = windows.hashes() if final else windows.named(length)
         if not final:
-            hashes, n = np.unique(hashes, return_counts=True)
+            hashes, n = np.unique(windows.named(length), return_counts=True)
             # neighbours name the same window: twice at one place is no repeat
             columns = [pa.array(_occurrences(windows, length, hashes, n))]
         else:
-            hashes, at = np.unique(hashes, return_index=True)
+            hashes, checks, at, _ = windows.distinct()
             text = np.searchsorted(windows.stream.first, windows.starts[at], side="right") - 1
-            columns = [block["key"].combine_chunks().take(pa.array(text))]
+            columns = [block["key"].combine_chunks().take(pa.array(text)), pa.array(checks.view(np.int64))]
         return pa.table([pa.array(np.full(len(hashes), number, np.int32)),
                          pa.array(hashes.view(np.int64)), *columns],
-                        names=["block", "hash", "first" if final else "n"])
+                        names=["block", "hash", *(["first", "check"] if final else ["n"])])
 
-    schema = f"block int, hash long, {f'first {kind}' if final else 'n long'}"
+    schema = f"block int, hash long, {f'first {kind}, check long' if final else 'n long'}"
     source = docs.select("block", "key", "text")
     if alive is None:
         return source.groupBy("block").applyInArrow(lambda t: ask(t), schema)
@@ -107,8 +118,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     def clean(block: pa.Table, earlier: pa.Table) -> pa.Table:
         block = ordered(block)
         windows = _Windows(block["text"], window)
-        distinct, first, which = np.unique(windows.hashes(), return_index=True, return_inverse=True)
-        gone = np.isin(distinct, earlier["hash"].to_numpy().view(np.uint64))[which]
+        hashes, checks, first, which = windows.distinct()
+        known, confirmed = (earlier[c].to_numpy().view(np.uint64) for c in ("hash", "check"))
+        order, gone = np.argsort(known), np.zeros(len(hashes), bool)
+        known, confirmed = known[order], confirmed[order]
+        for back in (1, 2) if len(known) else ():  # two windows of a block may share the first hash
+            at = np.maximum(np.searchsorted(known, hashes, side="right") - back, 0)
+            gone |= (known[at] == hashes) & (confirmed[at] == checks)
+        gone = gone[which]
         gone |= first[which] != np.arange(len(which))
         stream = windows.stream
         edges = np.zeros(len(stream.hashes) + 1, np.int32)

@@ -20,6 +20,13 @@ SPREAD = np.uint64(0xD6E8FEB86659FD93)
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Bytes that are hashed at once.
+HASHED_BYTES = 1 << 20
+
+#: What a byte counts in a word's hash, by salt: its value and one, or a number without a pattern.
+VALUES = np.stack([np.arange(1, 257, dtype=np.uint64),
+                   np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)])
+
 
 @lru_cache(maxsize=4)
 def _powers(size: int, base: int) -> np.ndarray:
@@ -88,9 +95,28 @@ def word_bounds(data: np.ndarray, apart: np.ndarray = SPACES) -> tuple[np.ndarra
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word."""
-    return mix(run_hashes(prefix_sums(data.astype(np.uint64) + np.uint64(1)), starts, ends))
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
+    """A 64-bit hash of every word; other salts give independent hashes.
+
+    Words are hashed a megabyte at a time, so memory does not grow with the data; a longer word is
+    put together from the hashes of its parts.
+    """
+    out, first = np.zeros(len(starts), np.uint64), 0
+    values = VALUES[salt]
+    while first < len(starts):
+        low = int(starts[first])
+        last = int(np.searchsorted(ends, low + HASHED_BYTES, side="right"))
+        if last > first:
+            sums = prefix_sums(values[data[low:int(ends[last - 1])]])
+            out[first:last] = run_hashes(sums, starts[first:last] - low, ends[first:last] - low)
+        else:
+            last, total = first + 1, 0
+            for i in reversed(range(low, int(ends[first]), HASHED_BYTES)):
+                part = prefix_sums(values[data[i:min(i + HASHED_BYTES, int(ends[first]))]])[-1]
+                total = total * pow(int(BASE), HASHED_BYTES, 2**64) + int(part)
+            out[first] = total % 2**64
+        first = last
+    return mix(out)
 
 
 def bytes_and_offsets(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -233,6 +233,17 @@ def test_main_text_of_pages(spark):
                    7: "a < b <unclosed"}
 
 
+@pytest.mark.parametrize("markup", [
+    "<article class='post with-sidebar'><p>the text</p></article>",
+    "<div class='layout has-sidebar'><article>the text</article><div class='sidebar-left'>more</div></div>",
+    "<article><div class='article-header'>the</div><p>text</p><div id='reader-comments'>me too</div></article>",
+    "<article><p>the <span class='notice'>text</span></p><section class='comment-list'><p>hi</p></section></article>",
+    "<div class='site-header'>h</div><main><div class='header'>the</div>text</main><div class='cookie_notice'>ok</div>",
+])
+def test_class_names_count_as_a_whole(markup):
+    assert " ".join(html_text.page_texts(markup)[0]) == "the text"
+
+
 def test_empty_tables(spark, frame):
     none = frame(["x"]).where("false")
     items = spark.createDataFrame([("i", "x")], "item_id string, text string")
