@@ -6,7 +6,7 @@ with their usual columns; the last returns the pieces of the packed sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import decontamination, packing, quality_classifier, simhash, suffix_dedup
@@ -14,7 +14,11 @@ from ledgerflow.session import new_work_dir
 from ledgerflow.sources.store import publish
 
 
-ROW = "document_row"
+#: Columns that a stage adds for its own use; documents can't have columns of these names.
+ROW, CUTS = "document_row", "document_cuts"
+
+#: Repeated passages of more words than this are cut; the bytes are fewer than such a passage has.
+MORE_THAN_WORDS, LEAST_BYTES = 50, 250
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -39,17 +43,53 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     return rows.join(firsts.select(f"order.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
+def _telling_hash(passage: Column) -> Column:
+    """The smallest hash of four words in a row: copies of a passage have it in common.
+
+    The outer words are left out, as they may be cut.
+    """
+    def least(inner: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(inner) - 3), lambda i: F.xxhash64(F.slice(inner, i, F.lit(4))))
+        return F.when(F.size(inner) >= MORE_THAN_WORDS - 1, F.array_min(runs))
+
+    words = F.split(F.make_valid_utf8(passage.cast("string")), r"[\x20\x09-\x0D]+")
+    inner = F.transform(F.array(words), lambda w: F.slice(w, F.lit(2), F.greatest(F.size(w) - 2, F.lit(0))))
+    return F.transform(inner, least)[0]  # bound in a lambda, the words are split once
+
+
+def _without(text: Column, cuts: Column) -> Column:
+    """The text without some byte ranges; a character that a range ends in goes whole."""
+    data = text.cast("binary")
+    edge = lambda i, name, other: F.coalesce(F.get(cuts, i)[name].cast("int"), other)
+    pieces = F.transform(F.sequence(F.lit(0), F.size(cuts)), lambda i: F.substring(
+        data, edge(i - 1, "end", F.lit(0)) + 1, edge(i, "start", F.octet_length(data)) - edge(i - 1, "end", F.lit(0))))
+    whole = F.aggregate(pieces, F.lit(b""), lambda all_, piece: F.concat(all_, piece))
+    return F.translate(F.make_valid_utf8(whole.cast("string")), "\ufffd", "")
+
+
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the long passages that the corpus holds more than once.
+    """All documents; of passages of over 50 words that stand more than once, one copy stays.
 
-    A cut may fall inside a character that the repeated bytes end in; its remains go too.
+    Repeated strings of ``LEAST_BYTES`` and more are sought, as 50 words may be that short. A
+    document without any text left stays as an empty one; null texts stay null.
     """
-    found = suffix_dedup.remove_repeated_strings(docs)
-    kept = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.size("spans") > 0, kept).otherwise(F.col("kept").cast("string"))
-    return (found.select("row.*", F.col("key").alias("doc_id"), text.alias("text"))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    rows = _numbered(docs)
+    work = new_work_dir(spark, "passages")
+    found = publish(
+        suffix_dedup.remove_repeated_strings(rows.select(ROW, "text"), key=ROW, least=LEAST_BYTES)
+        .where(F.size("spans") > 0).select(F.col("key").alias(ROW), "spans"), f"{work}/found")
+    data = F.col("text").cast("binary")
+    marked = F.transform("spans", lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"),
+        _telling_hash(F.substring(data, s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int"))).alias("mark")))
+    passages = publish(rows.select(ROW, "text").join(found, ROW).select(ROW, F.inline(marked)).where("mark is not null"),
+                       f"{work}/passages")
+    firsts = passages.groupBy("mark").agg(F.min(F.struct(ROW, "start")).alias("first")).select("first.*")
+    cuts = (passages.join(firsts, [ROW, "start"], "left_anti").groupBy(ROW)
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(CUTS)))
+    text = F.when(F.col(CUTS).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(CUTS)))
+    return (rows.join(cuts, ROW, "left").withColumn("text", text)
+            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
