@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from ledgerflow.llm.blocks import BLOCK_BYTES, in_blocks, ordered, repeated
 from ledgerflow.llm.suffix_merge import repeated_reach, write_run
-from ledgerflow.llm.texts import (SPREAD, bytes_and_offsets, mix, prefix_sums, run_hashes, slices,
-                                  sliding_argmin, window_hashes)
+from ledgerflow.llm.texts import (SPACES, SPREAD, WordStream, bytes_and_offsets, mix, prefix_sums,
+                                  run_hashes, slices, sliding_argmin, window_hashes)
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.store import publish
 
@@ -106,8 +106,8 @@ def _merge(least: int):
     return run
 
 
-def _clean(block: pa.Table, answers: pa.Table) -> pa.Table:
-    block = ordered(block)
+def _repeated_bytes(block: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An ordered block's bytes, where its texts start, and which bytes lie in a repeated string."""
     data, offsets = bytes_and_offsets(block["text"])
     edges = np.zeros(len(data) + 1, np.int32)
     for places, reach in zip(answers["places"].to_pylist(), answers["reach"].to_pylist(), strict=True):
@@ -115,14 +115,23 @@ def _clean(block: pa.Table, answers: pa.Table) -> pa.Table:
         before, after = np.frombuffer(reach, np.int32).reshape(-1, 2)[at].T
         np.add.at(edges, (anchor - before)[after > 0], 1)
         np.add.at(edges, (anchor + after)[after > 0], -1)
-    gone = np.cumsum(edges[:-1]) > 0
-    # runs of removed bytes, parted where texts meet
+    return data, offsets, np.cumsum(edges[:-1]) > 0
+
+
+def _runs(offsets: np.ndarray, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of marked bytes, parted where texts meet."""
     new = np.append(gone[:1], gone[1:] & ~gone[:-1])
     inner = offsets[:-1][np.diff(offsets) > 0]
     new[inner] = gone[inner]
     end = np.append(gone[:-1] & ~gone[1:], gone[-1:])
     end[inner[1:] - 1] = gone[inner[1:] - 1]
-    starts, ends = np.flatnonzero(new), np.flatnonzero(end) + 1
+    return np.flatnonzero(new), np.flatnonzero(end) + 1
+
+
+def _clean(block: pa.Table, answers: pa.Table) -> pa.Table:
+    block = ordered(block)
+    data, offsets, gone = _repeated_bytes(block, answers)
+    starts, ends = _runs(offsets, gone)
     text = np.searchsorted(offsets, starts, side="right") - 1
     spans = pa.StructArray.from_arrays(
         [pa.array(starts - offsets[text]), pa.array(ends - offsets[text])], names=["start", "end"])
@@ -136,16 +145,31 @@ def _clean(block: pa.Table, answers: pa.Table) -> pa.Table:
                     names=["key", "row", "n_bytes", "spans", "kept"])
 
 
-def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                            least: int = 400, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Every row without the bytes that lie in a string of ``least`` bytes held twice or more.
+def _describe(words: int, run_words: int = 4):
+    """The repeated runs that hold more than some words, each with its smallest hash of words in a row."""
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block = ordered(block)
+        data, offsets, gone = _repeated_bytes(block, answers)
+        starts, ends = _runs(offsets, gone)
+        marks, long = np.zeros(len(starts), np.int64), np.zeros(len(starts), bool)
+        passages, bounds = data[gone], np.concatenate([[0], np.cumsum(ends - starts)])
+        for first, last in slices(bounds, SLICE_BYTES):
+            part = bounds[first:last + 1]
+            stream = WordStream(passages[part[0]:part[-1]], part - part[0], SPACES, run_words)
+            hashes = mix(window_hashes(prefix_sums(stream.hashes), run_words)).view(np.int64)
+            for i in np.flatnonzero(stream.counts > max(words, run_words + 2)).tolist():
+                low = stream.first[i] + 1  # the outer words may be cut
+                marks[first + i] = hashes[low:low + stream.counts[i] - 1 - run_words].min()
+                long[first + i] = True
+        text = np.searchsorted(offsets, starts[long], side="right") - 1
+        return pa.table([block["key"].combine_chunks().take(pa.array(text)), pa.array(starts[long] - offsets[text]),
+                         pa.array(ends[long] - offsets[text]), pa.array(marks[long])],
+                        names=["key", "start", "end", "mark"])
+    return run
 
-    Strings are UTF-8 bytes of one text each and are judged on the input; overlapping and
-    repeated ones within a text count, and all their copies go. Columns: ``key``, ``row`` (a
-    struct of the other columns), ``n_bytes``, ``spans`` (start and end of each removed run)
-    and ``kept`` (the remaining bytes). Null and empty texts have no bytes. Rows with equal
-    keys or equal content are texts of their own.
-    """
+
+def _sought(docs: DataFrame, key: str, text: str, least: int, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The documents in blocks, and for each block how far the repeats around its anchors reach."""
     blocks = in_blocks(docs, key, text, block_bytes)
     source = blocks.select("block", "key", "text")
     alive = repeated(source.groupBy("block").applyInArrow(_ask(least), "block int, hash long, n long"))
@@ -156,12 +180,40 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     reach = runs.select("block", "task", "run").groupBy("task").applyInArrow(
         _merge(least), "block int, task int, reach binary")
     answers = runs.select("block", "task", "places").join(reach, ["block", "task"])
+    return blocks, answers
+
+
+def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                            least: int = 400, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Every row without the bytes that lie in a string of ``least`` bytes held twice or more.
+
+    Strings are UTF-8 bytes of one text each and are judged on the input; overlapping and
+    repeated ones within a text count, and all their copies go. Columns: ``key``, ``row`` (a
+    struct of the other columns), ``n_bytes``, ``spans`` (start and end of each removed run)
+    and ``kept`` (the remaining bytes). Null and empty texts have no bytes. Rows with equal
+    keys or equal content are texts of their own.
+    """
+    blocks, answers = _sought(docs, key, text, least, block_bytes)
     spans = T.ArrayType(T.StructType().add("start", "long").add("end", "long"))
     schema = (T.StructType(blocks.select("key", "row").schema.fields)
               .add("n_bytes", "long").add("spans", spans).add("kept", "binary"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_clean, schema)
 
 
+def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 250,
+                      more_than_words: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """(key, start, end, mark): the byte runs that :func:`remove_repeated_strings` would remove.
+
+    Only runs of more than ``more_than_words`` words are returned. Copies of a passage have the
+    same ``mark``, the smallest hash of four words in a row, even if they reach a little further
+    in one text than in another. Null and empty texts and empty tables have no passages.
+    """
+    blocks, answers = _sought(docs.select(key, text), key, text, least, block_bytes)
+    kind = docs.schema[key].dataType.simpleString()
+    return (blocks.select("block", "key", "text").groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(_describe(more_than_words), f"key {kind}, start long, end long, mark long"))
+
+
 def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each text of the ``documents`` table, as counts and a digest."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
