@@ -43,20 +43,6 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     return rows.join(firsts.select(f"order.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
-def _telling_hash(passage: Column) -> Column:
-    """The smallest hash of four words in a row: copies of a passage have it in common.
-
-    The outer words are left out, as they may be cut.
-    """
-    def least(inner: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(1), F.size(inner) - 3), lambda i: F.xxhash64(F.slice(inner, i, F.lit(4))))
-        return F.when(F.size(inner) >= MORE_THAN_WORDS - 1, F.array_min(runs))
-
-    words = F.split(F.make_valid_utf8(passage.cast("string")), r"[\x20\x09-\x0D]+")
-    inner = F.transform(F.array(words), lambda w: F.slice(w, F.lit(2), F.greatest(F.size(w) - 2, F.lit(0))))
-    return F.transform(inner, least)[0]  # bound in a lambda, the words are split once
-
-
 def _without(text: Column, cuts: Column) -> Column:
     """The text without some byte ranges; a character that a range ends in goes whole."""
     data = text.cast("binary")
@@ -75,18 +61,12 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     """
     rows = _numbered(docs)
     work = new_work_dir(spark, "passages")
-    found = publish(
-        suffix_dedup.remove_repeated_strings(rows.select(ROW, "text"), key=ROW, least=LEAST_BYTES)
-        .where(F.size("spans") > 0).select(F.col("key").alias(ROW), "spans"), f"{work}/found")
-    data = F.col("text").cast("binary")
-    marked = F.transform("spans", lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"),
-        _telling_hash(F.substring(data, s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int"))).alias("mark")))
-    passages = publish(rows.select(ROW, "text").join(found, ROW).select(ROW, F.inline(marked)).where("mark is not null"),
-                       f"{work}/passages")
+    passages = publish(
+        suffix_dedup.repeated_passages(rows, key=ROW, least=LEAST_BYTES, more_than_words=MORE_THAN_WORDS)
+        .withColumnRenamed("key", ROW), f"{work}/passages")
     firsts = passages.groupBy("mark").agg(F.min(F.struct(ROW, "start")).alias("first")).select("first.*")
-    cuts = (passages.join(firsts, [ROW, "start"], "left_anti").groupBy(ROW)
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(CUTS)))
+    cuts = publish(passages.join(firsts, [ROW, "start"], "left_anti").groupBy(ROW)
+                   .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(CUTS)), f"{work}/cuts")
     text = F.when(F.col(CUTS).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(CUTS)))
     return (rows.join(cuts, ROW, "left").withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
