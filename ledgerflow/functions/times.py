@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from .text import blank_to_null
 
 
+def _dated(c: Column) -> Column:
+    """The text, or null where it holds no date: a time alone would count as one of today."""
+    return F.when(~c.rlike(r"^\s*(T|\d{1,2}:)"), c)
+
+
 def parse_ts(c: Column) -> Column:
     """ISO-8601 text with an offset to a UTC timestamp; '' or unparseable text is null."""
-    return blank_to_null(c).try_cast("timestamp")
+    return _dated(blank_to_null(c)).try_cast("timestamp")
 
 
 def parse_date(c: Column) -> Column:
-    return blank_to_null(c).try_cast("date")
+    return _dated(blank_to_null(c)).try_cast("date")
 
 
 def ts_lit(value: str | _dt.datetime) -> Column:

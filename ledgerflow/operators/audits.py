@@ -18,6 +18,7 @@ from ..functions.codes import (ACCOUNT_TYPES, DOCUMENT_TYPES, INVESTMENT_SUB_TYP
                                KYC_STATUSES, PRODUCT_EVENT_NAMES, REVIEW_CHANNELS, REVIEWER_TYPES,
                                SIGNUP_CHANNELS, TRANSACTION_TYPES)
 from ..functions.frames import union_all
+from ..functions.times import parse_ts
 from ..sources import landing as L
 
 
@@ -199,14 +200,14 @@ def audit_time_bounds(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     limit = (F.col("path_dt").cast("timestamp") + F.make_dt_interval(F.lit(0), F.lit(23),
                                                                       F.lit(59), F.lit(59)))
     pe = of("product_events", ["event_timestamp"])
-    ts = F.col("event_timestamp").try_cast("timestamp")
+    ts = parse_ts(F.col("event_timestamp"))
     parts = [count(pe, {"invalid_product_event_timestamp": F.count_if(
         ts.isNull() | (ts > limit))})]
     values = []
     for entity, name in TIME_FIELDS:
         values.append(of(entity, [name]).select(F.col(name).alias("v"), "path_dt", *by))
     vals = union_all(values).where(~_missing(F.col("v")))
-    t = F.col("v").try_cast("timestamp")
+    t = parse_ts(F.col("v"))
     parts.append(count(vals, {"invalid_timestamps": F.count_if(t.isNull() | (t > limit))}))
     return union_all(parts)
 

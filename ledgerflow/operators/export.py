@@ -123,6 +123,22 @@ def read_ledger(ledger: DataFrame) -> DataFrame:
         for c in LEDGER_COLUMNS])
 
 
+def due_events(export: DataFrame, start_at: str | _dt.datetime) -> DataFrame:
+    """Complete events at or after ``start_at``, in the columns that a delivery needs."""
+    extra = ["event_properties"] if "event_properties" in export.columns else []
+    return export.where(
+        F.col("event_name").isNotNull() & F.col("distinct_id").isNotNull()
+        & F.col("event_time").isNotNull() & F.col("insert_id").isNotNull()
+        & (F.col("event_time") >= ts_lit(start_at))
+    ).select("insert_id", "source_event_id", "event_name", "distinct_id", "event_time", "event_source", *extra)
+
+
+def undelivered(events: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Events without a successful delivery; failed ones are to be sent again."""
+    done = ledger.where(F.col("sync_status") == "success").select("insert_id").distinct()
+    return events.join(done, "insert_id", "left_anti")
+
+
 def pending_events(export: DataFrame, ledger: DataFrame, start_at: str | _dt.datetime,
                    limit: int | None = EXPORT_BATCH_LIMIT) -> DataFrame:
     """Oldest complete events at or after ``start_at`` without a successful delivery.
@@ -130,19 +146,8 @@ def pending_events(export: DataFrame, ledger: DataFrame, start_at: str | _dt.dat
     Failed deliveries do not block a retry. ``limit`` is one request's worth
     (a bounded top-k); ``None`` returns every pending event for a backfill.
     """
-    delivered = ledger.where(F.col("sync_status") == "success").select("insert_id").distinct()
-    df = export.where(
-        F.col("event_name").isNotNull() & F.col("distinct_id").isNotNull()
-        & F.col("event_time").isNotNull() & F.col("insert_id").isNotNull()
-        & (F.col("event_time") >= ts_lit(start_at))
-    ).join(delivered, "insert_id", "left_anti")
-    cols = ["insert_id", "source_event_id", "event_name", "distinct_id", "event_time",
-            "event_source"]
-    extra = ["event_properties"] if "event_properties" in export.columns else []
-    ordered = df.orderBy("event_time", "insert_id")
-    if limit is not None:
-        ordered = ordered.limit(limit)
-    return ordered.select(*cols, *extra)
+    ordered = undelivered(due_events(export, start_at), ledger).orderBy("event_time", "insert_id")
+    return ordered if limit is None else ordered.limit(limit)
 
 
 OVERRIDE_KEYS = ("time", "distinct_id", "$insert_id", "source_event_id", "event_source",
@@ -271,23 +276,14 @@ def cut_body(body: Column, limit: int = RESPONSE_BODY_LIMIT) -> Column:
                   F.concat(F.substring(body, 1, limit), F.lit(TRUNCATION_SUFFIX))).otherwise(body)
 
 
-def upsert_sync_log(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The ledger after recording receipts: last write wins per insert_id.
-
-    Bodies are cut to the limit and event times to whole seconds. Other ledger
-    rows are unchanged. Returns the next state; the caller writes it.
-    """
-    rec = receipts.select(
+def ledger_rows(receipts: DataFrame) -> DataFrame:
+    """Receipts as the ledger keeps them: bodies cut to the limit, event times to whole seconds."""
+    return receipts.select(
         "insert_id", "event_name", "distinct_id", "source_event_id",
         F.date_trunc("second", F.col("event_time")).alias("event_time"),
         "export_table", "sync_status", F.col("response_code").cast("int").alias("response_code"),
         cut_body(F.col("response_body")).alias("response_body"),
         F.col("synced_at").cast("timestamp").alias("synced_at"))
-    # several receipts for one insert_id within a load: keep the latest
-    rec = latest_per_key(rec, ["insert_id"], [F.col("synced_at").desc_nulls_last(),
-                                              F.col("sync_status").desc()])
-    kept = read_ledger(ledger).join(rec.select("insert_id"), "insert_id", "left_anti")
-    return kept.unionByName(rec.select(*LEDGER_COLUMNS))
 
 
 def sync_status_report(ledger: DataFrame, since: str | _dt.datetime) -> DataFrame:

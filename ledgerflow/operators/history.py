@@ -164,6 +164,7 @@ def scd2_from_states(states: DataFrame, key: str, run_col: str, updated_at: str,
 
     A state is recorded when its updated_at is strictly later than every
     earlier state's (that maximum is the open row's updated_at at that run).
+    ``opened_run`` and ``closed_run`` tell which runs wrote a row and its end.
     """
     w = Window.partitionBy(key).orderBy(run_col)
     prev_max = F.max(updated_at).over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -171,7 +172,19 @@ def scd2_from_states(states: DataFrame, key: str, run_col: str, updated_at: str,
         F.col("_prev").isNull() | (F.col(updated_at) > F.col("_prev")))
     w2 = Window.partitionBy(key).orderBy(run_col)
     return recorded.select(*columns, F.col(updated_at).alias("valid_from"),
-                           F.lead(updated_at).over(w2).alias("valid_to"))
+                           F.lead(updated_at).over(w2).alias("valid_to"),
+                           F.col(run_col).alias("opened_run"), F.lead(run_col).over(w2).alias("closed_run"))
+
+
+def history_after(stored: DataFrame, run: _dt.date | None = None) -> DataFrame:
+    """The history as a run left it, from one that carries the runs; the last run by default.
+
+    Rows of later runs are absent, and rows that a later run closed are open.
+    """
+    if run is not None:
+        stored = stored.where(F.col("opened_run") <= F.lit(run)).withColumn(
+            "valid_to", F.when(F.col("closed_run") <= F.lit(run), F.col("valid_to")))
+    return stored.drop("opened_run", "closed_run")
 
 
 def scd2_backfill(versions: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str],

@@ -34,13 +34,15 @@ INCREMENTAL_COLUMNS = ("transaction_id", "transaction_date", "amount", "currency
                        "transaction_status", "account_type", "merchant_name", "loaded_at")
 
 
-def customer_history(w: Warehouse, first=FIRST_RUN, last=LAST_RUN, at=RUN_AT) -> DataFrame:
+def customer_runs(w: Warehouse, first=FIRST_RUN, last=LAST_RUN, at=RUN_AT) -> DataFrame:
+    """Customer history with the daily runs that opened and closed each row."""
     versions = S.customer_versions(w.raws["raw_customers"])
     return H.scd2_backfill(versions, "customer_id", S.customer_order(), CUSTOMER_SNAPSHOT_COLUMNS,
                            first, last, at)
 
 
-def transaction_history(w: Warehouse, first=FIRST_RUN, last=LAST_RUN, at=RUN_AT) -> DataFrame:
+def transaction_runs(w: Warehouse, first=FIRST_RUN, last=LAST_RUN, at=RUN_AT) -> DataFrame:
+    """Transaction history with the daily runs that opened and closed each row."""
     r = w.raws
     return H.scd2_backfill_with_parents(
         S.transaction_versions(r["raw_transactions"]), S.account_versions(r["raw_accounts"]),
@@ -49,18 +51,27 @@ def transaction_history(w: Warehouse, first=FIRST_RUN, last=LAST_RUN, at=RUN_AT)
         TRANSACTION_SNAPSHOT_COLUMNS, first, last, at)
 
 
+def customer_history(w: Warehouse, first=FIRST_RUN, last=LAST_RUN, at=RUN_AT) -> DataFrame:
+    return H.history_after(customer_runs(w, first, last, at))
+
+
+def transaction_history(w: Warehouse, first=FIRST_RUN, last=LAST_RUN, at=RUN_AT) -> DataFrame:
+    return H.history_after(transaction_runs(w, first, last, at))
+
+
 def snapshot_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Customer history of the daily runs, written to the history table."""
-    w = Warehouse(spark, root)
+    """Customer history of the daily runs.
+
+    The stored table keeps what every run wrote: ``history_after`` reads the state after any run.
+    """
     out_dir = out_dir or new_work_dir(spark, "snapshot_customers")
-    return publish(customer_history(w), f"{out_dir}/snap_customers")
+    return H.history_after(publish(customer_runs(Warehouse(spark, root)), f"{out_dir}/snap_customers"))
 
 
 def snapshot_transactions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Transaction status history of the daily runs, written to the history table."""
-    w = Warehouse(spark, root)
+    """Transaction status history of the daily runs, stored with its runs like that of customers."""
     out_dir = out_dir or new_work_dir(spark, "snapshot_transactions")
-    return publish(transaction_history(w), f"{out_dir}/snap_transactions")
+    return H.history_after(publish(transaction_runs(Warehouse(spark, root)), f"{out_dir}/snap_transactions"))
 
 
 def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:

@@ -44,16 +44,30 @@ def key_parts(key: Column, pattern: str = LAYOUT) -> tuple[Column, Column, Colum
     return entity, dt, batch
 
 
+#: A character that no landed record holds.
+END_MARK = "\u2404"
+
+
 def _blank(line: Column) -> Column:
     return line.rlike(r"^(?U)\s*\z")
 
 
+def parse_line(line: Column) -> Column:
+    """A line's JSON value; null unless the line holds exactly one.
+
+    The parser stops after the first value, so the line is put into a list before an end mark.
+    """
+    values = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{END_MARK}"]')))
+    whole = F.try_variant_get(values, "$[1]", "string") == END_MARK
+    return F.when(whole, F.try_variant_get(values, "$[0]", "variant"))
+
+
 def validate_lines(lines: DataFrame, pattern: str = LAYOUT) -> DataFrame:
     """Tags each non-blank line of an on-layout key with a rejection reason (null when valid).
 
     Input columns: object_key, line_number, line. Adds entity, path_dt,
     path_batch_id, doc (parsed JSON variant), business_id and reason.
-    ``invalid_json``: not a JSON object. ``missing_id``: the entity's ID
+    ``invalid_json``: not exactly one JSON object. ``missing_id``: the entity's ID
     field is absent, null, empty or not a string. Of a repeated key the last value counts.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -61,8 +75,7 @@ def validate_lines(lines: DataFrame, pattern: str = LAYOUT) -> DataFrame:
     df = (lines.withColumn("entity", entity).withColumn("path_dt", dt)
           .withColumn("path_batch_id", batch)
           .where(F.col("entity").isNotNull() & ~_blank(F.col("line"))))
-    doc = F.try_parse_json(F.col("line"))
-    df = df.withColumn("doc", doc)
+    df = df.withColumn("doc", parse_line(F.col("line")))
     is_object = F.coalesce(F.schema_of_variant(F.col("doc")).startswith("OBJECT"), F.lit(False))
     # variant paths must be literals, so branch per entity
     id_variant = None

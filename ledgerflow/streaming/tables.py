@@ -31,7 +31,8 @@ class VersionedTable:
         except Exception:
             return None
 
-    def _last_before(self, batch: int | None) -> int | None:
+    def last_before(self, batch: int | None) -> int | None:
+        """The last stored version below ``batch``, or the last of all; null if there is none."""
         commits = self._commits()
         if commits is None:
             return None
@@ -39,19 +40,20 @@ class VersionedTable:
             commits = commits.where(F.col("batch") < batch)
         return commits.agg(F.max("batch")).first()[0]
 
-    def _read(self, version: int | None) -> DataFrame:
+    def at(self, version: int | None) -> DataFrame:
+        """The state stored as that version; the base state for null."""
         if version is None:
             return self.base
         return self.spark.read.schema(self.schema).parquet(self.path(version))
 
     def read_before(self, batch: int) -> DataFrame:
-        return self._read(self._last_before(batch))
+        return self.at(self.last_before(batch))
 
     def latest(self) -> DataFrame:
-        return self._read(self._last_before(None))
+        return self.at(self.last_before(None))
 
     def write(self, batch: int, df: DataFrame) -> DataFrame:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(batch))
         self.spark.createDataFrame([(batch,)], "batch long").write.mode("append").parquet(
             f"{self.root}/_commits")
-        return self._read(batch)
+        return self.at(batch)

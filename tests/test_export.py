@@ -11,6 +11,9 @@ from ledgerflow.functions.codes import FUNNELS
 from ledgerflow.operators import export as X
 from ledgerflow.plans import export as E
 from ledgerflow.plans.warehouse import Warehouse
+from ledgerflow.sources.receipts import ReceiptLog
+
+from .compare import rows
 
 
 class Recorder:
@@ -214,3 +217,42 @@ def test_each_run_sends_one_request_of_at_most_the_limit(spark, sf001, tmp_path)
     assert all(int(k) <= 300 and n % int(k) == 0 for k, n in sizes.items())
     # every full request carries exactly the limit; only the last may be smaller
     assert sum(1 for k in sizes if int(k) < 300) <= 1
+
+
+def test_requests_append_only_their_receipts_and_a_restart_goes_on(spark, sf001, tmp_path):
+    w = Warehouse(spark, sf001)
+    ledger, work = w.tables.read("sync_log"), str(tmp_path)
+    export = E.export_events(w, True).persist()
+    E.run_event_sync(w, ledger, Recorder(200), work, limit=200, max_runs=2, export=export)
+    log = tmp_path / "ledger" / "receipts"
+    files = {p: p.stat().st_mtime_ns for p in log.rglob("*.parquet") if "n=-1" not in str(p)}
+    assert spark.read.parquet(f"{log}/n=0").count() == 200
+    done = E.run_event_sync(w, ledger, Recorder(200), work, limit=200, export=export)
+    assert all(p.stat().st_mtime_ns == t for p, t in files.items())
+    straight = E.run_event_sync(w, ledger, Recorder(200), str(tmp_path / "other"), limit=200, export=export)
+    status = ["insert_id", "sync_status"]
+    assert rows(done.select(status).toPandas(), status) == rows(straight.select(status).toPandas(), status)
+    sent = spark.read.parquet(f"{log}").where("sync_status = 'success'")
+    assert sent.groupBy("insert_id").count().where("count > 1").count() == 0
+
+
+def test_compacted_log_reads_the_same(spark, tmp_path):
+    # made-up receipts for the test: the last request of an id wins
+    base = X.read_ledger(spark.createDataFrame([], X.RECEIPT_SCHEMA))
+    log = ReceiptLog(spark, str(tmp_path), base)
+
+    def receipts(**status):
+        at = dt.datetime(2026, 6, 1)
+        return spark.createDataFrame([(i, "e", "c", "s", at, "t", s, 200, "", at) for i, s in status.items()],
+                                     X.RECEIPT_SCHEMA)
+
+    log.write(0, receipts(a="failed", b="success"))
+    log.write(1, receipts(a="success", c="failed"))
+    status = lambda df: {r.insert_id: r.sync_status for r in df.collect()}
+    assert status(log.ledger(1)) == {"a": "failed", "b": "success"}
+    assert status(log.ledger()) == {"a": "success", "b": "success", "c": "failed"}
+    log.compact(1)
+    log.write(2, receipts(c="success"))
+    assert status(log.ledger()) == {"a": "success", "b": "success", "c": "success"}
+    assert status(log.ledger(2)) == {"a": "success", "b": "success", "c": "failed"}
+    assert ReceiptLog(spark, str(tmp_path), base).next_number() == 3

@@ -162,3 +162,14 @@ def test_daily_snapshot_runs_match_backfill(spark, sf001):
     want = PH.customer_history(w, first=dt.date(2026, 6, 1), last=dt.date(2026, 6, 3)).toPandas()
     cols = list(want.columns)
     assert rows(got, cols) == rows(want, cols)
+
+
+@pytest.mark.parametrize("name", ["customers", "transactions"])
+def test_stored_history_tells_the_state_after_every_run(spark, sf001, tmp_path, name):
+    w = Warehouse(spark, sf001)
+    getattr(PH, f"snapshot_{name}")(spark, sf001, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/snap_{name}")
+    of_runs = {"customers": PH.customer_history, "transactions": PH.transaction_history}[name]
+    for run in (dt.date(2026, 6, 1), dt.date(2026, 7, 12), dt.date(2026, 8, 23)):
+        got, want = H.history_after(stored, run), of_runs(w, last=run)
+        assert rows(got.toPandas(), got.columns) == rows(want.toPandas(), got.columns)

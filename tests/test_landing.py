@@ -293,6 +293,10 @@ def test_latest_objects_load_only_their_file(spark, sf001, tmp_path):
     want = full[full.source_object_key.isin(latest.object_key)]
     cols = list(L.LANDED_COLUMNS)
     assert rows(got, cols) == rows(want, cols)
+    whole = ingest.load_latest_landing_objects(spark, sf001, str(tmp_path / "strict"), fail_files=True)
+    status = spark.read.parquet(str(tmp_path / "strict" / "load1" / "ingestion_log"))
+    failed = {r.entity for r in status.where("status = 'failed'").collect()}
+    assert failed and {r.entity for r in whole.collect()} == set(got.entity) - failed
 
 
 def test_strict_validation_raises(spark):
@@ -361,3 +365,30 @@ def test_equal_payload_under_another_date_is_not_appended_again(spark, sf001, st
     valid = L.validate_lines(lines).where(F.col("reason").isNull())
     new = L.new_records(L.envelopes(valid, dt.datetime(2026, 8, 2)), existing)
     assert [r.business_id for r in new.collect()] == ["C00002"]
+
+
+def test_a_line_holds_exactly_one_object(spark):
+    # made-up lines for the test
+    key = "customers/dt=2026-06-01/batch_id=20260601_0000/customers.jsonl"
+    record = '{"customer_id": "C00001"}'
+    cases = {record: None, f"  {record}\t": None, f"{record} trailing": "invalid_json",
+             record + record: "invalid_json", f"{record} {record}": "invalid_json", f"{record}, {record}": "invalid_json",
+             f"[{record}]": "invalid_json", f"{record}]": "invalid_json", '"text"': "invalid_json", "{}": "missing_id"}
+    lines = spark.createDataFrame([(key, i, line) for i, line in enumerate(cases)],
+                                  "object_key string, line_number int, line string")
+    got = {r.line_number: r.reason for r in L.validate_landing_lines(lines).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
+def test_a_file_with_rejected_lines_appends_nothing(spark, sf001, tmp_path):
+    # made-up lines for the test: one file is sound, the other has a broken line
+    key = "{0}/dt=2026-09-01/batch_id=20260901_0000/{0}.jsonl"
+    lines = spark.createDataFrame(
+        [(key.format("customers"), 1, '{"customer_id": "C90001"}'), (key.format("customers"), 2, "{broken"),
+         (key.format("merchants"), 1, '{"merchant_id": "M900001"}')], "object_key string, line_number int, line string")
+    store = RawStore.over_folder(spark, sf001, str(tmp_path / "w"))
+    before = store.read("raw_customers").count()
+    loaded = ingest.load_lines(store, lines, None, str(tmp_path / "l"), fail_files=True)
+    assert [r.entity for r in loaded.appended.collect()] == ["merchants"]
+    assert {r.entity: r.status for r in loaded.log.collect()} == {"customers": "failed", "merchants": "success"}
+    assert store.read("raw_customers").count() == before

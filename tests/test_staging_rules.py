@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.times import whole_years
+from ledgerflow.functions.times import parse_date, parse_ts, whole_years
 from ledgerflow.operators import staging as S
 from ledgerflow.sources import raw as R
 
@@ -118,3 +118,10 @@ def test_profile_age_on_leap_day_birthdays(spark):
     leap = {r.age for r in df.where("customer_id = 'C1'").select(
         whole_years(F.col("date_of_birth"), F.lit(dt.date(2027, 2, 28))).alias("age")).collect()}
     assert leap == {26}
+
+
+def test_a_time_without_a_date_is_no_time(spark):
+    texts = ["2026-06-01T12:30:00+02:00", "2026-06-01", "12:30", " 12:30:15", "T12:30", "T1", "soon", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [(r[0] is not None, r[1] is not None) for r in df.select(parse_ts(df.t), parse_date(df.t)).collect()]
+    assert got == [(True, True)] * 2 + [(False, False)] * 6
