@@ -161,9 +161,16 @@ def _describe(words: int, run_words: int = 4):
                 low = stream.first[i] + 1  # the outer words may be cut
                 marks[first + i] = hashes[low:low + stream.counts[i] - 1 - run_words].min()
                 long[first + i] = True
-        text = np.searchsorted(offsets, starts[long], side="right") - 1
-        return pa.table([block["key"].combine_chunks().take(pa.array(text)), pa.array(starts[long] - offsets[text]),
-                         pa.array(ends[long] - offsets[text]), pa.array(marks[long])],
+        starts, ends = starts[long], ends[long]
+        text = np.searchsorted(offsets, starts, side="right") - 1
+        for i, (a, b) in enumerate(zip(offsets[text].tolist(), offsets[text + 1].tolist(), strict=True)):
+            # words that only begin or end alike stay whole
+            if starts[i] > a and not SPACES[data[starts[i] - 1]]:
+                starts[i] += SPACES[data[starts[i]:ends[i]]].argmax() + 1
+            if ends[i] < b and not SPACES[data[ends[i]]]:
+                ends[i] -= SPACES[data[starts[i]:ends[i]]][::-1].argmax() + 1
+        return pa.table([block["key"].combine_chunks().take(pa.array(text)), pa.array(starts - offsets[text]),
+                         pa.array(ends - offsets[text]), pa.array(marks[long])],
                         names=["key", "start", "end", "mark"])
     return run
 
@@ -206,7 +213,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Only runs of more than ``more_than_words`` words are returned. Copies of a passage have the
     same ``mark``, the smallest hash of four words in a row, even if they reach a little further
-    in one text than in another. Null and empty texts and empty tables have no passages.
+    in one text than in another. Runs begin and end with whole words. Null and empty texts and empty tables have no passages.
     """
     blocks, answers = _sought(docs.select(key, text), key, text, least, block_bytes)
     kind = docs.schema[key].dataType.simpleString()
