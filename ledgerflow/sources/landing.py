@@ -187,8 +187,10 @@ def new_records(incoming: DataFrame, existing: dict[str, DataFrame]) -> DataFram
             .select(F.lit(e.name).alias("entity"), "source_object_key",
                     payload_hash(F.col("payload")).alias("raw_record_hash")))
         if e.name in ("product_events", "kyc_applications"):
-            ids.append(table.select(F.lit(e.name).alias("entity"),
-                                    F.col(e.raw_id).alias("raw_id")))
+            # only stored IDs that this load brings again are looked at further
+            mine = incoming.where(F.col("entity") == e.name).select(F.col("raw_id").alias(e.raw_id)).distinct()
+            ids.append(table.select(e.raw_id).join(mine, e.raw_id, "left_semi")
+                       .select(F.lit(e.name).alias("entity"), F.col(e.raw_id).alias("raw_id")))
     seen_df = seen[0]
     for s in seen[1:]:
         seen_df = seen_df.unionByName(s)
