@@ -6,6 +6,7 @@ with their usual columns; the last returns the pieces of the packed sequences.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,16 @@ MORE_THAN_WORDS, LEAST_BYTES = 50, 250
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a stored number for every row, as ids may be missing or repeated."""
-    return publish(docs.withColumn(ROW, F.monotonically_increasing_id()),
-                   new_work_dir(docs.sparkSession, "numbered"))
+    """The documents with a name for every row, as ids may be missing or repeated.
+
+    It is the row's place in the stored files; documents that aren't a stored table become one.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = publish(docs, new_work_dir(docs.sparkSession, "numbered"))
+    file = F.hex(F.xxhash64("_metadata.file_path"))
+    return docs.withColumn(ROW, F.concat_ws(":", file, F.col("_metadata.row_index")))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
