@@ -170,29 +170,33 @@ def fin_daily_transaction_metrics(enriched: DataFrame) -> DataFrame:
     return _daily_totals(enriched, ["transaction_date"])
 
 
-def merchant_performance(enriched: DataFrame, merchants: DataFrame) -> DataFrame:
+def merchant_performance(transactions: DataFrame, merchants: DataFrame, reference_codes: DataFrame) -> DataFrame:
     """Per merchant and its attributes: outcome counts, volume, fees, first/latest transaction.
 
-    merchant_category is the transaction's own, so one merchant may span rows.
-    Currencies are added as they are.
+    merchant_category is the transaction's own, so one merchant may span rows. Currencies are
+    added as they are. Transactions are summed up first, so merchants join one row each.
     """
-    place = merchants.select("merchant_id", "merchant_country", "merchant_city")
-    df = enriched.where(F.col("merchant_id").isNotNull()).join(place, "merchant_id", "left")
-    ok = F.col("is_success") == F.lit(True)
-    return df.groupBy(
-        "merchant_id", "merchant_name", "merchant_category", "merchant_country", "merchant_city",
-        "merchant_risk_tier", "is_high_risk_merchant",
-    ).agg(
+    status = lookup(reference_codes, "transaction_status").select(
+        F.col("code").alias("transaction_status"), "is_success")
+    ok = F.coalesce(F.col("is_success"), F.lit(False))
+    totals = (transactions.where(F.col("merchant_id").isNotNull()).join(status, "transaction_status", "left")
+              .groupBy("merchant_id", "merchant_category").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.count_if(ok).alias("successful_transaction_count"),
-        F.count_if(~F.coalesce(ok, F.lit(False))).alias("unsuccessful_transaction_count"),
+        F.count_if(~ok).alias("unsuccessful_transaction_count"),
         F.sum("amount").cast(SUM_TYPE).alias("gross_transaction_volume"),
         _avg_exact(F.col("amount")).alias("average_transaction_value"),
         F.coalesce(F.sum("fee_amount"), F.lit(0)).cast(SUM_TYPE).alias("fee_revenue"),
         F.min("transaction_ts").alias("first_transaction_ts"),
         F.max("transaction_ts").alias("latest_transaction_ts"),
         F.max("loaded_at").alias("latest_ingested_at"),
-    )
+    ))
+    attributes = merchants.select(
+        "merchant_id", "merchant_name", "merchant_country", "merchant_city",
+        F.col("risk_tier").alias("merchant_risk_tier"), F.col("is_high_risk").alias("is_high_risk_merchant"))
+    return totals.join(attributes, "merchant_id", "left").select(
+        "merchant_id", "merchant_name", "merchant_category", "merchant_country", "merchant_city",
+        "merchant_risk_tier", "is_high_risk_merchant", *totals.columns[2:])
 
 
 # ---------------------------------------------------------------- growth and product

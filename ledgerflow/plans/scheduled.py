@@ -141,7 +141,7 @@ def build_marts(w: Warehouse, b: Build) -> None:
         "fin_daily_transactions": M.fin_daily_transactions(e),
         "fin_daily_finance_metrics": M.fin_daily_finance_metrics(e),
         "fin_daily_transaction_metrics": M.fin_daily_transaction_metrics(e),
-        "merchant_performance": M.merchant_performance(e, w.staged.merchants),
+        "merchant_performance": M.merchant_performance(w.transactions, w.staged.merchants, w.reference_codes),
         "transaction_kpis": M.transaction_kpis(e),
         "transaction_breakdowns": M.transaction_breakdowns(current),
         "failed_transactions": M.failed_transactions(current),

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
 
 Each ``<name>.sql`` reads the input tables by name; ``DEPENDS`` lists the
-results another statement reads, which ``statement`` supplies as CTEs. The
-staged tables in ``STAGED`` have no statement: they must exist as tables.
+results another statement reads, which ``statement`` supplies as CTEs. The staged tables
+in ``STAGED`` and the reports in ``REPORTS`` have no statement: they must exist as tables.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from importlib import resources
 
 STAGED = ("stg_customers", "stg_accounts", "stg_merchants", "stg_transactions",
           "stg_product_events", "stg_kyc_applications")
+REPORTS = ("daily_user_activity", "customer_activation")
 _TX = ("stg_customers", "stg_accounts", "stg_transactions")
 _FACT = (*_TX, "stg_accounts_full", "stg_merchants", "transactions_enriched")
 _PROFILE = ("stg_customers", "stg_kyc_applications", "customer_kyc_status", "customer_profile")
@@ -20,10 +21,8 @@ DEPENDS = {
     "customer_kyc_status": ("stg_kyc_applications",),
     "kyc_funnel": ("stg_kyc_applications",),
     "kyc_risk_daily": ("stg_kyc_applications", "kyc_funnel"),
-    "daily_user_activity": ("stg_product_events",),
     "daily_active_users": ("stg_product_events", "daily_user_activity"),
     "daily_product_activity": ("stg_product_events",),
-    "customer_activation": (*_TX, "stg_kyc_applications", "customer_kyc_status"),
     "signup_funnel": (*_TX, "stg_kyc_applications", "customer_kyc_status",
                       "customer_activation"),
     "stg_accounts_full": ("stg_accounts",),
@@ -75,7 +74,7 @@ def available() -> list[str]:
 
 def reads_staged(name: str) -> bool:
     """Whether the statement needs the staged tables beside the input tables."""
-    return any(d in STAGED or reads_staged(d) for d in DEPENDS.get(name, ()))
+    return any(d in STAGED + REPORTS or reads_staged(d) for d in DEPENDS.get(name, ()))
 
 
 def _inline(name: str) -> str:
@@ -86,7 +85,7 @@ def _inline(name: str) -> str:
 def statement(name: str) -> str:
     """The full statement for ``name`` with the results it reads inlined as CTEs."""
     body = _text(ALIASES.get(name, name))
-    deps = [d for d in DEPENDS.get(name, ()) if d not in STAGED]
+    deps = [d for d in DEPENDS.get(name, ()) if d not in STAGED + REPORTS]
     if not deps:
         return body
     ctes = ",\n".join(f"{d} as (\n{_inline(d)}\n)" for d in deps)

@@ -231,7 +231,7 @@ def fin_daily_transaction_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def merchant_performance(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return M.merchant_performance(w.enriched, w.staged.merchants)
+    return M.merchant_performance(w.transactions, w.staged.merchants, w.reference_codes)
 
 
 def transaction_kpis(spark: SparkSession, root: str) -> DataFrame:

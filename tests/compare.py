@@ -11,6 +11,9 @@ from functools import lru_cache
 import duckdb
 import pandas as pd
 
+from ledgerflow.plans import sql as refsql
+
+from . import plain_reports
 from .plain_staging import PlainStaging
 
 TABLES = (
@@ -25,14 +28,26 @@ def staged(root: str) -> dict:
     return PlainStaging(root).arrow()
 
 
-def duck(root: str, sql: str, with_staged: bool = False) -> pd.DataFrame:
+@lru_cache(maxsize=2)
+def reports(root: str) -> dict:
+    """The reports without a statement, by the plain-Python rules."""
+    rows = {name: table.to_pylist() for name, table in staged(root).items()}
+    kyc = duck(root, refsql.statement("customer_kyc_status"), staged(root))
+    approved = {c: None if pd.isna(a) else bool(a) for c, a in zip(kyc["customer_id"], kyc["is_kyc_approved"])}
+    return {"daily_user_activity": plain_reports.daily_user_activity(rows["stg_product_events"]),
+            "customer_activation": plain_reports.customer_activation(
+                rows["stg_customers"], rows["stg_accounts"], rows["stg_transactions"], approved)}
+
+
+def duck(root: str, sql: str, tables: dict | None = None) -> pd.DataFrame:
+    """The rows of a statement over a folder's input tables and the given ones."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"create view {t} as select * from read_parquet('{path}')")
-    for name, table in (staged(root) if with_staged else {}).items():
+    for name, table in (tables or {}).items():
         con.register(name, table)
     return con.execute(sql).df()
 

@@ -6,14 +6,12 @@ from ledgerflow.plans import (checks, daily_build, export, history, ingest, main
                               warehouse)
 from ledgerflow.plans import sql as refsql
 
-from .compare import assert_same, duck, staged
+from .compare import assert_same, duck, reports, staged
 
 JOBS = {
     "customer_kyc_status": warehouse.customer_kyc_status,
     "kyc_funnel": warehouse.kyc_funnel,
-    "daily_user_activity": warehouse.daily_user_activity,
     "daily_product_activity": warehouse.daily_product_activity,
-    "customer_activation": warehouse.customer_activation,
     "transactions_enriched": warehouse.transactions_enriched,
     "fin_transactions": warehouse.fin_transactions,
     "fin_transactions_current": warehouse.fin_transactions_current,
@@ -81,7 +79,8 @@ JOBS = {
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, folder):
     root = f"{data_root}/{folder}"
-    expected = duck(root, refsql.statement(name), refsql.reads_staged(name))
+    given = staged(root) | reports(root) if refsql.reads_staged(name) else None
+    expected = duck(root, refsql.statement(name), given)
     assert_same(JOBS[name](spark, root), expected)
 
 
@@ -93,3 +92,10 @@ def test_staging_follows_the_plain_rules(spark, data_root, name, folder):
     expected = staged(root)[name]
     assert set(got.columns) == set(expected.column_names)
     assert_same(got, expected.select(got.columns).to_pandas())
+
+
+@pytest.mark.parametrize("name", refsql.REPORTS)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_follow_the_plain_rules(spark, data_root, name, folder):
+    root = f"{data_root}/{folder}"
+    assert_same(getattr(warehouse, name)(spark, root), reports(root)[name].to_pandas())
