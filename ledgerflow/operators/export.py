@@ -14,7 +14,6 @@ from pyspark.sql.types import (IntegerType, StringType, StructField, StructType,
 
 from ..functions.codes import (EXPORT_BATCH_LIMIT, EXPORT_EVENT_NAMES, PIPELINE_SOURCE,
                                RESPONSE_BODY_LIMIT, TRUNCATION_SUFFIX)
-from ..functions.ranking import latest_per_key
 from ..functions.times import ts_lit
 
 EXPORT_COLUMNS = ("source_event_id", "event_name", "distinct_id", "event_time", "insert_id",
