@@ -197,37 +197,63 @@ def scd2_backfill(versions: DataFrame, key: str, order: Sequence[Column], column
     return scd2_from_states(states, key, "_run", updated_at, columns)
 
 
-def scd2_backfill_with_parents(tx_versions: DataFrame, acct_versions: DataFrame,
-                               cust_versions: DataFrame, tx_order: Sequence[Column],
-                               acct_order: Sequence[Column], columns: Sequence[str],
-                               first: _dt.date, last: _dt.date, at: _dt.time) -> DataFrame:
-    """History of daily runs over staged transactions, whose staging needs parents.
+def staged_transaction_states(tx_versions: DataFrame, acct_versions: DataFrame,
+                              cust_versions: DataFrame, tx_order: Sequence[Column],
+                              acct_order: Sequence[Column], first: _dt.date, last: _dt.date,
+                              at: _dt.time) -> DataFrame:
+    """Transaction versions with the daily runs that stage them: from ``_start`` until before ``_end``.
 
     At a run, a transaction is staged when its current version's (account,
     customer) pair is a staged account at that run and the customer is staged.
     Each transaction state interval is split by the account's state intervals
-    (an interval join on account_id); inside a piece the state is fixed, so
-    only its first staged run can open a history row.
+    (an interval join on account_id), so a version may have several stretches.
     """
     def with_run(df):
         return df.withColumn("_run", arrival_run(F.col("loaded_at"), first, last, at))
 
+    after_last = F.date_add(F.lit(last), 1)
     cust_first = (with_run(cust_versions).where(F.col("_run").isNotNull())
                   .groupBy("customer_id").agg(F.min("_run").alias("_cust_from")))
     acct = state_intervals(with_run(acct_versions), "account_id", acct_order).select(
-        "account_id", F.col("_from").alias("_a_from"), F.col("_to").alias("_a_to"),
-        F.col("customer_id").alias("_a_customer"))
-    tx = state_intervals(with_run(tx_versions), "transaction_id", tx_order)
+        "account_id", F.col("_from").alias("_a_from"),
+        F.coalesce("_to", after_last).alias("_a_to"), F.col("customer_id").alias("_a_customer"))
+    tx = state_intervals(with_run(tx_versions), "transaction_id", tx_order).withColumn(
+        "_to", F.coalesce("_to", after_last))
     pieces = tx.join(acct, "account_id").where(
-        (F.coalesce(F.col("_a_to"), F.lit(last + _dt.timedelta(days=1))) > F.col("_from"))
-        & (F.col("_a_from") < F.coalesce(F.col("_to"), F.lit(last + _dt.timedelta(days=1))))
+        (F.col("_a_to") > F.col("_from")) & (F.col("_a_from") < F.col("_to"))
         & (F.col("_a_customer") == F.col("customer_id")))
-    pieces = pieces.join(cust_first, "customer_id")
-    start = F.greatest(F.col("_from"), F.col("_a_from"), F.col("_cust_from"))
-    end = F.least(F.coalesce(F.col("_to"), F.lit(last + _dt.timedelta(days=1))),
-                  F.coalesce(F.col("_a_to"), F.lit(last + _dt.timedelta(days=1))))
-    states = pieces.withColumn("_run", start).where(F.col("_run") < end)
-    return scd2_from_states(states, "transaction_id", "_run", "updated_at", columns)
+    return (pieces.join(cust_first, "customer_id")
+            .withColumn("_start", F.greatest("_from", "_a_from", "_cust_from"))
+            .withColumn("_end", F.least("_to", "_a_to"))
+            .where(F.col("_start") < F.col("_end")))
+
+
+def scd2_backfill_with_parents(tx_versions: DataFrame, acct_versions: DataFrame,
+                               cust_versions: DataFrame, tx_order: Sequence[Column],
+                               acct_order: Sequence[Column], columns: Sequence[str],
+                               first: _dt.date, last: _dt.date, at: _dt.time) -> DataFrame:
+    """History of daily runs over staged transactions, whose staging needs parents.
+
+    Within a stretch of runs the state is fixed, so only its first run can open a history row.
+    """
+    states = staged_transaction_states(tx_versions, acct_versions, cust_versions, tx_order, acct_order,
+                                       first, last, at)
+    return scd2_from_states(states, "transaction_id", "_start", "updated_at", columns)
+
+
+def run_log(stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per daily run (column ``run``), the history rows that it opened and closed, and the rows and
+    open rows that the history had after it. ``stored`` carries the runs."""
+    changes = (stored.select(F.explode(F.array(
+        F.struct(F.col("opened_run").alias("run"), F.lit(1).alias("o"), F.lit(0).alias("c")),
+        F.struct(F.col("closed_run").alias("run"), F.lit(0).alias("o"), F.lit(1).alias("c")))).alias("_x"))
+        .groupBy("_x.run").agg(F.sum("_x.o").alias("_o"), F.sum("_x.c").alias("_c")))
+    so_far = Window.orderBy("run")  # one row a run
+    return (runs.join(changes, "run", "left")
+            .select("run", F.coalesce("_o", F.lit(0)).alias("opened_rows"),
+                    F.coalesce("_c", F.lit(0)).alias("closed_rows"))
+            .withColumn("history_rows", F.sum("opened_rows").over(so_far))
+            .withColumn("open_rows", F.col("history_rows") - F.sum("closed_rows").over(so_far)))
 
 
 # ---------------------------------------------------------------- daily snapshot runs

@@ -12,6 +12,7 @@ from ..functions.frames import union_all
 from ..functions.ranking import load_order
 from ..operators import history as H
 from ..operators import marts as M
+from ..operators import models as N
 from ..operators import staging as S
 from ..session import new_work_dir
 from ..sources import raw as R
@@ -74,6 +75,22 @@ def snapshot_transactions(spark: SparkSession, root: str, out_dir: str | None =
     return H.history_after(publish(transaction_runs(Warehouse(spark, root)), f"{out_dir}/snap_transactions"))
 
 
+def snapshot_run_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """What every daily run changed in the two histories, which are stored with their runs.
+
+    ``history_after`` reads either stored history as any run left it. A repeated job stores the same.
+    """
+    out_dir = out_dir or new_work_dir(spark, "snapshot_run_log")
+    w = Warehouse(spark, root)
+    runs = spark.range(1).select(F.explode(F.sequence(F.lit(FIRST_RUN), F.lit(LAST_RUN))).alias("run"))
+    run_at = F.to_timestamp(F.concat_ws(" ", F.col("run").cast("string"), F.lit(RUN_AT.isoformat())))
+    return union_all([
+        H.run_log(publish(histories, f"{out_dir}/snap_{name}"), runs)
+        .select(run_at.alias("run_at"), F.lit(name).alias("snapshot"), "opened_rows", "closed_rows",
+                "history_rows", "open_rows")
+        for name, histories in (("customers", customer_runs(w)), ("transactions", transaction_runs(w)))])
+
+
 def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return M.dim_customer_history(customer_history(Warehouse(spark, root)))
 
@@ -157,6 +174,52 @@ def incremental_drift(spark: SparkSession, root: str, out_dir: str | None = None
     return H.drift(two_runs(w, out_dir, "enriched"), w.enriched, "transaction_id")
 
 
+# ---------------------------------------------------------------- restated figures
+
+# The daily build that first publishes a date's figures runs at this time on the next day.
+PUBLISHED_AT = _dt.time(21, 0, 0)
+FIGURES = ("transaction_count", "approved_transaction_count", "approved_transaction_amount")
+
+
+def published_transactions(w: Warehouse, at: _dt.time = PUBLISHED_AT) -> DataFrame:
+    """Transactions as the daily build after their date saw them, from the rows loaded by then.
+
+    Each version of a transaction tells its own date, hence the one build that would publish it. It
+    was published if it was the staged version at that build, so all builds take one pass.
+    """
+    r = w.raws
+    states = H.staged_transaction_states(
+        S.transaction_versions(r["raw_transactions"]), S.account_versions(r["raw_accounts"]),
+        S.customer_versions(r["raw_customers"]), S.transaction_order(), load_order(),
+        _dt.date(1900, 1, 1), _dt.date(9999, 12, 30), at)
+    build = F.date_add(F.to_date("transaction_timestamp"), 1)
+    return states.where((build >= F.col("_start")) & (build < F.col("_end")))
+
+
+def finance_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Daily finance figures that differ from those first published for their date."""
+    w = Warehouse(spark, root)
+    now = N.daily_finance_metrics(w.transactions)
+    then = N.daily_finance_metrics(N.int_transactions(published_transactions(w)))
+    sides = union_all([
+        df.where(F.col("transaction_date").isNotNull()).select(
+            "transaction_date", "currency",
+            *[(F.col(f) * int(side == mine)).alias(f"_{side}_{i}")
+              for side in ("published", "current") for i, f in enumerate(FIGURES)])
+        for mine, df in (("published", then), ("current", now))])
+    types = ("bigint", "bigint", "decimal(38,2)")
+    names = ("transaction_count", "approved_count", "approved_amount")
+    both = sides.groupBy("transaction_date", "currency").agg(*[
+        F.sum(f"_{side}_{i}").cast(types[i]).alias(f"{side}_{names[i]}")
+        for i in range(3) for side in ("published", "current")])
+    differs = F.lit(False)
+    for n in names:
+        differs = differs | (F.col(f"published_{n}") != F.col(f"current_{n}"))
+    return both.where(differs).withColumn(
+        "amount_change", (F.col("current_approved_amount") - F.col("published_approved_amount"))
+        .cast("decimal(38,2)"))
+
+
 # ---------------------------------------------------------------- one daily run
 
 def snapshots_until(w: Warehouse, last: _dt.date, out_dir: str) -> dict[str, DataFrame]:

@@ -44,6 +44,9 @@ DEPENDS = {
     "export_profile": ("stg_product_events", "stg_kyc_applications", "events_export"),
     "pending_events": ("stg_product_events", "stg_kyc_applications", "events_export"),
     "negative_amounts": ("stg_transactions",),
+    "cohort_fee_revenue": ("stg_customers", "stg_transactions"),
+    "session_event_flows": ("stg_product_events",),
+    "transaction_velocity": ("stg_transactions",),
     "fin_daily_transactions": _FACT,
     "customer_account_summary": (*_FACT, "customer_accounts"),
     "unique_checks": (*_TX, "stg_merchants", "stg_product_events", "stg_kyc_applications"),

@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import behaviour as B
 from ..operators import marts as M
 from ..operators import models as N
 from ..operators import staging as S
@@ -272,3 +273,16 @@ def kyc_risk_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def merchant_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     return M.merchant_daily_volume(Warehouse(spark, root).enriched)
+
+
+def cohort_fee_revenue(spark: SparkSession, root: str) -> DataFrame:
+    s = Warehouse(spark, root).staged
+    return B.cohort_fee_revenue(s.customers, s.transactions)
+
+
+def session_event_flows(spark: SparkSession, root: str) -> DataFrame:
+    return B.session_event_flows(Warehouse(spark, root).staged.product_events)
+
+
+def transaction_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return B.transaction_velocity(Warehouse(spark, root).staged.transactions)

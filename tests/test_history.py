@@ -173,3 +173,49 @@ def test_stored_history_tells_the_state_after_every_run(spark, sf001, tmp_path,
     for run in (dt.date(2026, 6, 1), dt.date(2026, 7, 12), dt.date(2026, 8, 23)):
         got, want = H.history_after(stored, run), of_runs(w, last=run)
         assert rows(got.toPandas(), got.columns) == rows(want.toPandas(), got.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_log_equals_the_daily_runs(spark, data_root, folder, tmp_path):
+    """The log adds up to the stored histories, as any run left them."""
+    log = PH.snapshot_run_log(spark, f"{data_root}/{folder}", str(tmp_path)).toPandas()
+    assert len(log) == 2 * len(list(_runs()))
+    for name in ("customers", "transactions"):
+        stored = spark.read.parquet(f"{tmp_path}/snap_{name}")
+        mine = log[log["snapshot"] == name].set_index("run_at").sort_index()
+        assert (mine["history_rows"] == mine["opened_rows"].cumsum()).all()
+        for run in (dt.date(2026, 6, 1), dt.date(2026, 7, 12), dt.date(2026, 8, 23)):
+            state = H.history_after(stored, run)
+            row = mine.loc[pd.Timestamp(dt.datetime.combine(run, PH.RUN_AT))]
+            assert row["history_rows"] == state.count()
+            assert row["open_rows"] == state.where("valid_to is null").count() == state.select(
+                state.columns[0]).distinct().count()
+
+
+def _figures(staged, day=None):
+    """Count, approved count and approved amount by date and currency, in plain Python."""
+    found = {}
+    for t in staged["transactions"]:
+        at = t["transaction_timestamp"]
+        if at is None or (day and at.date() != day):
+            continue
+        n, ok, amount = found.get((at.date(), t["currency"]), (0, 0, 0))
+        good = (t["status"] or "").lower() in ("approved", "completed", "success", "succeeded")
+        found[at.date(), t["currency"]] = (n + 1, ok + good, amount + (good and t["amount"] or 0))
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restatements_equal_one_build_a_day(spark, data_root, folder):
+    staging = PlainStaging(f"{data_root}/{folder}")
+    now, then = _figures(staging.tables()), {}
+    days = {d for d, _ in now}
+    for day in sorted({day + dt.timedelta(days=n) for day in days for n in (-1, 0, 1)}):
+        build = dt.datetime.combine(day + dt.timedelta(days=1), PH.PUBLISHED_AT, dt.timezone.utc)
+        then |= _figures(staging.tables(build), day)
+    none = (0, 0, 0)
+    want = {(*k, *then.get(k, none), *now.get(k, none)) for k in then.keys() | now.keys()
+            if then.get(k, none) != now.get(k, none)}
+    got = PH.finance_restatements(spark, f"{data_root}/{folder}").collect()
+    assert {(r[0], r[1], r[2], r[4], r[6], r[3], r[5], r[7]) for r in got} == want
+    assert want and all(r.amount_change == r[7] - r[6] for r in got)

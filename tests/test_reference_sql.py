@@ -72,6 +72,9 @@ JOBS = {
     "risk_customer_summary": history.risk_customer_summary,
     "daily_finance_metrics": warehouse.daily_finance_metrics,
     "fin_daily_kpis": daily_build.fin_daily_kpis,
+    "cohort_fee_revenue": warehouse.cohort_fee_revenue,
+    "session_event_flows": warehouse.session_event_flows,
+    "transaction_velocity": warehouse.transaction_velocity,
 }
 
 
