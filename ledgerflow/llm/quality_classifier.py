@@ -18,16 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.quality_rules import SEVERITY, toxic_sample, toxic_words
+from ledgerflow.llm.quality_rules import SEVERITY, cell_count, toxic_sample, toxic_words
 from ledgerflow.llm.texts import SPACES, WordStream, bytes_and_offsets, in_small_batches, mix, slices
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.store import publish
 
-CELLS = 1 << 16
 SLICE_BYTES = 1 << 20
 
 
-def _cells(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+def _cells(column: pa.Array, n_cells: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """By slices of texts: first and last text, the cells of all n-grams, their texts, and the
     hashes of the single words, which are the first n-grams."""
     data, offsets = bytes_and_offsets(column)
@@ -37,30 +36,34 @@ def _cells(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
         words, after = stream.hashes[stream.places], stream.hashes[stream.places + 1]
         text = np.repeat(np.arange(last - first), stream.counts)
         grams = np.concatenate([mix(words + np.uint64(1)), mix(words * np.uint64(3) + after)])
-        yield first, last, (grams % np.uint64(CELLS)).astype(np.int64), np.concatenate([text, text]), words
+        yield first, last, (grams % np.uint64(n_cells)).astype(np.int64), np.concatenate([text, text]), words
 
 
 def cell_weights(docs: DataFrame, key: str, text: str, trusted: DataFrame, prior: float) -> np.ndarray:
-    """For every cell the log ratio of its share in trusted documents to its share in all."""
+    """For every cell the log ratio of its share in trusted documents to its share in all.
+
+    The number of cells follows the size of the corpus.
+    """
+    n_cells = cell_count(docs, text)
     known = np.array([r[0] for r in trusted.collect()], dtype=object)  # bounded by the sample
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, good = np.zeros((2, CELLS), np.int64), set(known.tolist())
+        counts, good = np.zeros((2, n_cells), np.int64), set(known.tolist())
         for batch in batches:
             mine = np.fromiter((k in good for k in batch.column(0).to_pylist()), bool, len(batch))
-            for first, last, cells, of, _ in _cells(batch.column(1)):
-                counts[0] += np.bincount(cells, minlength=CELLS)
-                counts[1] += np.bincount(cells[mine[first:last][of]], minlength=CELLS)
+            for first, last, cells, of, _ in _cells(batch.column(1), n_cells):
+                counts[0] += np.bincount(cells, minlength=n_cells)
+                counts[1] += np.bincount(cells[mine[first:last][of]], minlength=n_cells)
         some = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[0][some]), pa.array(counts[1][some])],
                                          names=["cell", "raw", "good"])
 
-    rows = (docs.select(docs[f"`{key}`"], docs[f"`{text}`"].cast("string"))
-            .mapInArrow(run, "cell long, raw long, good long")
-            .groupBy("cell").agg(F.sum("raw"), F.sum("good")).collect())  # one row a cell at most
-    raw, good = np.zeros((2, CELLS))
-    for cell, r, g in rows:
-        raw[cell], good[cell] = r, g
+    found = (docs.select(docs[f"`{key}`"], docs[f"`{text}`"].cast("string"))
+             .mapInArrow(run, "cell long, raw long, good long")
+             .groupBy("cell").agg(F.sum("raw"), F.sum("good")).toArrow())  # one row a cell at most
+    raw, good = np.zeros((2, n_cells))
+    cells = found.column(0).to_numpy()
+    raw[cells], good[cells] = found.column(1).to_numpy(), found.column(2).to_numpy()
     return np.log((good + prior) / (raw * (good.sum() / max(raw.sum(), 1)) + prior))
 
 
@@ -118,7 +121,7 @@ def resample(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str
         for batch in batches:
             means = np.zeros(len(batch))
             texts = batch.column(0).field(carried.index(text)) if inside else batch.column(1)
-            for first, last, cells, of, words in _cells(texts):
+            for first, last, cells, of, words in _cells(texts, len(weights)):
                 total = np.bincount(of, weights[cells], minlength=last - first)
                 # twenty neutral n-grams keep a few rare words from deciding a short text
                 means[first:last] = total / (np.bincount(of, minlength=last - first) + 20)

@@ -1,6 +1,6 @@
 """Quality rules: plain text counts, then a likelihood ratio against trusted text.
 
-Words and word pairs are hashed to a fixed number of cells. Two multinomials over the cells are
+Words and word pairs are hashed to cells, whose number grows with the corpus. Two multinomials over the cells are
 counted: one from trusted documents, one from the whole corpus. A document's score is the mean
 log ratio of its n-grams under the two, so length does not matter, and one threshold decides
 every document in the same way. Insults are too rare to move that mean: words that tell toxic
@@ -9,6 +9,8 @@ documents from trusted ones are counted by themselves and weigh more. All of it
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,22 @@ from ledgerflow.session import new_work_dir
 from ledgerflow.sources.store import publish
 
 SYMBOLS = "[#*$%&|<>]"
-CELLS = 1 << 16
+#: Cells that even the smallest corpus gets.
+LEAST_CELLS = 1 << 16
 #: How much more the telling words of toxic documents weigh than other n-grams.
 SEVERITY = 5.0
 
 
+def cell_count(texts: DataFrame, text: str = "text") -> int:
+    """How many cells the n-grams of a corpus share: its bytes' square root more than the least.
+
+    A new n-gram gets ever rarer as a corpus grows, so the square root keeps up with them, and the
+    array of all weights still fits every task: ten million cells for 100 TB.
+    """
+    size = texts.agg(F.sum(F.octet_length(texts[f"`{text}`"].cast("string")).cast("long"))).first()[0]
+    return LEAST_CELLS + math.isqrt(size or 0)
+
+
 def words_of(text: Column) -> Column:
     """Words parted by ASCII white space, unchanged."""
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
@@ -35,9 +48,15 @@ def with_counts(texts: DataFrame) -> DataFrame:
         F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
         lambda w, i: F.call_function("shiftleft", F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)),
                                      F.col("bits")).bitwiseOR(i)))
-    repeated = F.filter("windows", lambda w, k: (hash_of(w) == hash_of(F.get("windows", k + 1)))
-                        | (hash_of(w) == hash_of(F.get("windows", k - 1))))
+    alike = F.filter("windows", lambda w, k: (hash_of(w) == hash_of(F.get("windows", k + 1)))
+                     | (hash_of(w) == hash_of(F.get("windows", k - 1))))
     place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
+    # in long texts other windows may share what is left of a hash, so the words themselves decide
+    at = lambda w, i: F.get("words", (w.bitwiseAND(place) + i).cast("int"))
+    spelled = F.sort_array(F.transform(alike, lambda w: F.struct(
+        F.concat_ws(" ", at(w, 0), at(w, 1), at(w, 2)).alias("words"), w.bitwiseAND(place).alias("place"))))
+    same = lambda x, k: F.coalesce(x["words"] == F.get("spelled", k)["words"], F.lit(False))
+    repeated = F.filter("spelled", lambda x, k: same(x, k + 1) | same(x, k - 1))
     # words covered: each window adds what lies before the next one, three at most
     covered = F.aggregate(F.transform("places", lambda p, k: F.least(
         F.lit(3).cast("long"), F.get("places", k + 1) - p)), F.lit(0).cast("long"), lambda n, x: n + x)
@@ -47,33 +66,34 @@ def with_counts(texts: DataFrame) -> DataFrame:
         "word_chars": F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w)),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)).cast("long"), "lines": lines})
         .withColumn("windows", windows)
+        .withColumn("spelled", spelled)
         .withColumns({"n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-                      "places": F.sort_array(F.transform(repeated, lambda w: w.bitwiseAND(place)))})
+                      "places": F.sort_array(F.transform(repeated, lambda x: x["place"]))})
         .withColumn("n_repeat_words", covered)
-        .drop("bits", "lines", "windows", "places"))
+        .drop("bits", "lines", "windows", "spelled", "places"))
 
 
-def cells_of(words: str) -> Column:
+def cells_of(words: str, n_cells: int) -> Column:
     """The cells of all words and of all pairs of neighbours; the last word pairs with the end."""
-    cell = lambda *x: F.pmod(F.xxhash64(*x), F.lit(CELLS)).cast("int")
+    cell = lambda *x: F.pmod(F.xxhash64(*x), F.lit(n_cells)).cast("int")
     return F.concat(F.transform(words, lambda w: cell(w)),
                     F.transform(words, lambda w, i: cell(w, F.coalesce(F.get(words, i + 1), F.lit("")))))
 
 
-def cell_weights(texts: DataFrame, trusted: DataFrame, prior: float) -> DataFrame:
+def cell_weights(texts: DataFrame, trusted: DataFrame, prior: float, n_cells: int) -> DataFrame:
     """One row with an array: the log ratio of trusted to raw frequency for every cell.
 
     ``texts`` has key and words; ``trusted`` holds keys, few enough to send to every task.
     """
     marked = texts.join(F.broadcast(trusted.select("key").distinct().withColumn("good", F.lit(1))),
                         "key", "left")
-    counts = publish(marked.select("good", F.explode(cells_of("words")).alias("cell"))
+    counts = publish(marked.select("good", F.explode(cells_of("words", n_cells)).alias("cell"))
                      .groupBy("cell").agg(F.count("*").alias("raw"), F.count("good").alias("good")),
                      new_work_dir(texts.sparkSession, "cell-counts"))
     total = counts.agg(F.sum("raw").alias("raws"), F.sum("good").alias("goods"))
     share = F.coalesce(total.select(F.col("goods") / F.col("raws")).scalar(), F.lit(0.0))
     weight = F.log((F.col("good") + prior) / (F.col("raw") * share + prior))
-    cells = texts.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"))
+    cells = texts.sparkSession.range(n_cells).select(F.col("id").cast("int").alias("cell"))
     return (cells.join(counts, "cell", "left")
             .select("cell", F.coalesce(weight, F.lit(0.0)).cast("float").alias("weight"))
             .agg(F.transform(F.sort_array(F.collect_list(F.struct("cell", "weight"))),
@@ -100,11 +120,11 @@ def toxic_words(texts: DataFrame, trusted: DataFrame, toxic: DataFrame, least: f
             .where(F.col("weight") >= least))
 
 
-def _by_cell(words: DataFrame) -> DataFrame:
+def _by_cell(words: DataFrame, n_cells: int) -> DataFrame:
     """One row with an array that holds for every cell its words with their weights, or null."""
-    cell = F.pmod(F.xxhash64("word"), F.lit(CELLS)).cast("int")
+    cell = F.pmod(F.xxhash64("word"), F.lit(n_cells)).cast("int")
     lists = words.groupBy(cell.alias("cell")).agg(F.collect_list(F.struct("word", "weight")).alias("words"))
-    return (words.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"))
+    return (words.sparkSession.range(n_cells).select(F.col("id").cast("int").alias("cell"))
             .join(lists, "cell", "left")
             .agg(F.transform(F.sort_array(F.collect_list(F.struct("cell", "words"))),
                              lambda x: F.map_from_entries(x["words"])).alias("words")))
@@ -125,24 +145,27 @@ def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
     texts = docs.select(docs[f"`{key}`"].alias("key"),
                         F.coalesce(docs[f"`{text}`"].cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("words", words_of(F.col("text")))
-    weights = cell_weights(texts.select("key", "words"), trusted.select(F.col(key).alias("key")), prior)
+    n_cells = cell_count(docs, text)
+    weights = cell_weights(texts.select("key", "words"), trusted.select(F.col(key).alias("key")), prior, n_cells)
     failed = ((F.col("n_words") < least_words)
               | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     score = F.aggregate("cells", F.lit(0.0), lambda s, c: s + F.get("weights", c)) \
         / F.greatest(F.size("cells"), F.lit(1))
-    known = {"cells": cells_of("words"), "weights": weights.scalar()}
+    known = {"cells": cells_of("words", n_cells), "weights": weights.scalar()}
     if toxic is not None:
         telling = toxic_words(texts, trusted.select(F.col(key).alias("key")), toxic.select(F.col(key).alias("key")))
-        known["toxic"] = _by_cell(publish(telling, new_work_dir(docs.sparkSession, "toxic-words"))).scalar()
+        known["toxic"] = _by_cell(publish(telling, new_work_dir(docs.sparkSession, "toxic-words")), n_cells).scalar()
         # the first cells are those of the single words
         found = F.transform("words", lambda w, i: F.element_at(F.get("toxic", F.get("cells", i)), w))
         score -= SEVERITY * F.aggregate(found, F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0))) \
             / (F.size("words") + 20)
-    return (with_counts(texts).withColumns(known)
-            .withColumns({"score": score, "base_failed": failed})
-            .select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                    "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & (F.col("score") >= threshold)).alias("kept"), "score"))
+    judged = (with_counts(texts).withColumns(known)
+              .withColumns({"score": score, "base_failed": failed})
+              .select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                      "n_repeat_words", "base_failed",
+                      (~F.col("base_failed") & (F.col("score") >= threshold)).alias("kept"), "score"))
+    # stored, as a later filter on a verdict would otherwise be pushed into the counts and repeat them
+    return publish(judged, new_work_dir(docs.sparkSession, "judged"))
 
 
 def trusted_sample(labels: DataFrame, most: int = 20_000) -> DataFrame:

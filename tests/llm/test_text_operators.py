@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import xxhash
 
 import corpus_pipeline
@@ -180,6 +181,28 @@ def test_labelled_documents_are_told_apart(spark, sf001, judge):
     assert kept[(1, 1), False] >= 0.7 * (kept[(1, 1), True] + kept[(1, 1), False])
 
 
+@pytest.mark.parametrize("operator", ["rules", "classifier"])
+def test_documents_outside_the_fit_are_told_apart(spark, data_root, operator):
+    """The examples are one half of the labels, by hash; only the other half is counted."""
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    half = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(2)) == 0
+    fitted, other = labels.where(half), {r.doc_id: (r.quality, r.toxic) for r in labels.where(~half).collect()}
+    good, toxic = quality_rules.trusted_sample(fitted), quality_rules.toxic_sample(fitted)
+    if operator == "rules":
+        judged = quality_rules.judge(docs, good, toxic=toxic).where("not base_failed").select("doc_id", "kept")
+    else:
+        judged = quality_classifier.resample(docs, good, carried=["doc_id"], toxic=toxic).select("row.doc_id", "kept")
+    kept = Counter((other[r.doc_id], r.kept) for r in judged.collect() if r.doc_id in other)
+    share = lambda label: kept[label, True] / (kept[label, True] + kept[label, False])
+    assert share((1, 0)) >= 0.97 and share((0, 0)) <= 0.2 and share((1, 1)) <= 0.3
+
+
+def test_cells_grow_with_the_corpus(frame):
+    small, large = frame(["x" * 100]), frame(["x" * 100] * 400 + [None])
+    assert quality_rules.cell_count(small) == quality_rules.LEAST_CELLS + 10
+    assert quality_rules.cell_count(large) == quality_rules.LEAST_CELLS + 200
+
+
 def test_the_kth_largest_is_exact(spark):
     values = [float(v % 17) for v in range(100)] + [1e9, -3.5, 1e-9]
     df = spark.createDataFrame([(v,) for v in values], "v double")
@@ -202,6 +225,16 @@ def test_shards_are_even_and_keep_groups(frame):
     assert len(groups["copy"]) == -(-200 * 16 // len(texts))  # as few shards as hold it
 
 
+@pytest.mark.parametrize("copies", [10, 60, 99])
+def test_groups_smaller_than_a_shard_stay_together(frame, copies):
+    """From a tenth of a shard to nearly a whole one."""
+    texts = ["copy"] * copies + [f"text {i}" for i in range(1600 - copies)]
+    rows = sharding.assign(frame(texts), rows_per_cell=50).collect()
+    sizes = Counter(r.shard for r in rows)
+    assert len(rows) == 1600 and set(sizes.values()) == {100}
+    assert len({r.shard for r in rows if r.doc_id < copies}) <= 2
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     cases = {"http://A.Example.ORG/es/x?q": ("a.example.org", "/es/x", "example.org/es/", "block"),
              "https://example.org/en/17": ("example.org", "/en/17", "example.org/en/1", "block"),
