@@ -183,6 +183,26 @@ def test_write_and_scan_round_trip(spark, sf001, tmp_path):
     assert canon.exceptAll(want).count() == 0 and want.exceptAll(canon).count() == 0
 
 
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = [f"line {i} " + "x" * (i % 40) for i in range(3000)]
+    lines[7] = lines[-2] = ""  # empty lines count
+    for batch in ("20260801_0000", "20260801_0020"):
+        folder = tmp_path / f"customers/dt=2026-08-01/batch_id={batch}"
+        folder.mkdir(parents=True)
+        (folder / "customers.jsonl").write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        back = L.scan_landing(spark, str(tmp_path))
+        assert back.select(F.spark_partition_id()).distinct().count() > 2
+        rows = back.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len({r.object_key for r in rows}) == 2
+    for key in {r.object_key for r in rows}:
+        assert sorted((r.line_number, r.line) for r in rows if r.object_key == key) == list(enumerate(lines, 1))
+
+
 def test_latest_landing_object_ignores_off_layout_keys(spark):
     def t(text):
         return pd.Timestamp(text).to_pydatetime()
