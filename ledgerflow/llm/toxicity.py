@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.texts import (bytes_and_offsets, in_small_batches, mix, prefix_sums, run_hashes, slices,
                                   word_bounds)
-from ledgerflow.session import new_work_dir
-from ledgerflow.sources.store import publish
 
 SLICE_BYTES = 1 << 19
 CELLS = 1 << 17
 REGION_WORDS = 50
 BEGINNINGS = (4, 5, 6, 7)
 WIDTHS = (1, 2, 3)
+#: Weights are summed up as whole numbers of this size, so the order of the sum doesn't show.
+UNIT = 1e-5
 
 #: Everything but letters parts words; bytes of other scripts and accented letters belong to them.
 APART = np.ones(256, bool)
@@ -235,9 +235,8 @@ def _learn(model: Classifier, words: _Words, toxic: np.ndarray, weigh: np.ndarra
         steps.take(str(width), weights, slopes)
     hit = np.flatnonzero(inward.any(axis=1))
     cells, which = np.unique(words.pieces[:, hit], return_inverse=True)
-    slopes = np.zeros((len(cells), inward.shape[1]))
-    for row in which.reshape(len(words.pieces), -1):
-        np.add.at(slopes, row, inward[hit])
+    slopes = np.stack([np.bincount(which.ravel(), np.tile(column, len(words.pieces)), len(cells))
+                       for column in inward[hit].T], axis=1)
     steps.take("table", model.table, slopes, cells)
     steps.take("mean", model.mean, means.T @ error + decay * model.mean)
     steps.take("most", model.most, most.T @ error + decay * model.most)
@@ -262,24 +261,65 @@ def _thresholds(model: Classifier, texts: pa.Array | pa.ChunkedArray, toxic: np.
     return np.array([np.median(cuts[np.isclose(c, c.min())]) for c in costs])
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                   most: int = 2000, most_bytes: int = 16 << 20) -> pa.Table:
-    """Whole texts with their labels: at most ``most`` of each label, and ``most_bytes`` in all.
+def _weights(model: Classifier) -> list[np.ndarray]:
+    """All weights but the embedding table."""
+    return [*model.filters.values(), model.mean, model.most, model.bias, model.thresholds]
 
-    Rows are taken in the order of a hash of their ids. Null labels, ids and texts are left out.
+
+def _from_part(rows: pa.Table) -> pa.Table:
+    """Weights learnt from one part of the texts: the embeddings of its cells, and the others in rows of that size.
+
+    A part without both toxic and other texts has nothing to tell.
+    """
+    rows = rows.sort_by([("order", "ascending"), ("text", "ascending"), ("label", "ascending")])
+    toxic = rows["label"].to_numpy() == 1
+    held = [np.unique(w.pieces) for w in _words(rows["text"])]
+    if toxic.all() or not toxic.any() or not held:
+        return pa.table({"place": pa.array([], pa.int32()), "weights": pa.array([], pa.list_(pa.int64()))})
+    model = fit(rows["text"], toxic)
+    cells, size = np.unique(np.concatenate(held)), model.table.shape[1]
+    rest = np.concatenate([w.ravel() for w in _weights(model)])
+    rest = np.pad(rest, (0, -len(rest) % size)).reshape(-1, size)
+    values = np.rint(np.concatenate([model.table[cells], rest]) / UNIT).astype(np.int64)
+    return pa.table({"place": np.concatenate([cells, CELLS + np.arange(len(rest))]).astype(np.int32),
+                     "weights": pa.ListArray.from_arrays(np.arange(0, values.size + 1, size, np.int32), values.ravel())})
+
+
+def fit_on_all(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+               part_bytes: int = 12 << 20) -> Classifier:
+    """A classifier fitted on every labelled text, whole.
+
+    The texts are dealt into parts of about ``part_bytes`` by a hash of their ids. Each part is
+    fitted by a task, from the same start, and the weights are averaged; a word's embedding is
+    averaged over the parts that hold it. So what reaches the driver has the size of one
+    classifier. Null labels, ids and texts are left out.
     """
-    order = F.xxhash64("key").alias("order")
     known = (labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
-             .where("key is not null and label in (0, 1)").distinct().select("key", "label", order))
-    some = known.where("label = 1").orderBy("order", "key").limit(most).unionByName(
-        known.where("label = 0").orderBy("order", "key").limit(most))
-    found = publish(docs.select(docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].cast("string").alias("text"))
-                    .where("text is not null").join(F.broadcast(some), "key"),  # bounded by most
-                    new_work_dir(docs.sparkSession, "labelled"))
-    sizes = found.groupBy("order").agg(F.sum(F.octet_length("text")).alias("size")).orderBy("order").toArrow()
-    fits = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), most_bytes, side="right")
-    last = sizes["order"][fits - 1].as_py() if fits else -2**63
-    return found.where(F.col("order") <= last).orderBy("order", "text", "label").select("text", "label").toArrow()
+             .where("key is not null and label in (0, 1)").distinct())
+    texts = docs.select(docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].cast("string").alias("text")).where(
+        "text is not null")
+    size = (texts.select("key", F.octet_length("text").alias("size")).join(known, "key")
+            .agg(F.sum("size")).first()[0] or 0)
+    order = F.xxhash64("key")
+    learnt = (texts.join(known.hint("merge"), "key")  # labels grow with the texts
+              .select("text", "label", order.alias("order"), F.pmod(order, F.lit(size // part_bytes + 1)).alias("part"))
+              .groupBy("part").applyInArrow(_from_part, "place int, weights array<long>"))
+    model = fit(pa.array([], pa.string()), np.zeros(0, bool))  # for its shapes
+    width = model.table.shape[1]
+    sums = learnt.groupBy("place").agg(F.count(F.lit(1)).alias("parts"), *[
+        F.sum(F.col("weights")[i]).alias(f"w{i}") for i in range(width)])
+    found = sums.orderBy("place").toArrow()
+    if not len(found):
+        return model
+    place = found["place"].to_numpy()
+    values = np.stack([found[f"w{i}"].to_numpy() for i in range(width)], axis=1)
+    values = values * UNIT / found["parts"].to_numpy()[:, None]
+    model.table[place[place < CELLS]] = values[place < CELLS]
+    rest, at = values[place >= CELLS].ravel(), 0
+    for weights in _weights(model):
+        weights[...] = rest[at:at + weights.size].reshape(weights.shape)
+        at += weights.size
+    return model
 
 
 def toxicity(docs: DataFrame, classifier: Classifier, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -305,6 +345,5 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the ``documents`` table, learnt from four fifths of ``labels``; the rest are held out."""
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    known = labelled_texts(docs, labels.where(~held_out))
-    found = toxicity(docs, fit(known["text"], known["label"].to_numpy() == 1))
+    found = toxicity(docs, fit_on_all(docs, labels.where(~held_out)))
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")

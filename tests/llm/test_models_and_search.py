@@ -108,6 +108,17 @@ def test_toxic_texts_are_told_from_others(spark, sf001):
     assert np.mean(flags[True]) >= 0.85 and np.mean(flags[False]) <= 0.03
 
 
+def test_every_labelled_text_is_learnt_from(frame):
+    # made-up texts for the test; "zonk" and "blarg" mark toxic ones, and few hold the second word
+    texts = [f"the house of stone {i} " + ("" if i % 2 else "blarg " * 4 if i % 60 == 0 else "zonk " * 4) for i in range(6000)]
+    docs = frame(texts)
+    labels = docs.select("doc_id", F.col("text").rlike("zonk|blarg").cast("int").alias("toxic"))
+    model = toxicity.fit_on_all(docs, labels, part_bytes=40_000)
+    scores = model.scores(pa.array(["the house of zonk zonk", "the house of blarg blarg", "the house of stone"]))
+    assert scores[0] > 0.5 and scores[1] > 0.5 > scores[2]
+    assert not toxicity.fit_on_all(docs, labels.where("toxic = 0")).scores(pa.array(["zonk"]))[0] > 0.01
+
+
 def test_scores_of_odd_texts(spark, frame):
     # made-up texts for the test; "zonk" marks the toxic ones
     r = random.Random(3)
