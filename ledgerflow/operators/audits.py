@@ -28,16 +28,17 @@ def latest_landing_batch(lines: DataFrame) -> DataFrame:
     return lines.select(batch.alias("batch_id")).agg(F.max("batch_id").alias("batch_id"))
 
 
-def batch_records(lines: DataFrame, batch: DataFrame) -> DataFrame:
-    """Valid lines of the batch's files with entity, dt of the path and the parsed document.
-
-    Lines are narrowed to the batch's files by their key before any JSON is parsed.
-    """
+def batch_lines(lines: DataFrame, batch: DataFrame) -> DataFrame:
+    """Landing lines of the batch's files, found by their key."""
     _, _, path_batch = L.key_parts(F.col("object_key"))
-    in_batch = (lines.withColumn("_batch", path_batch)
-                .join(batch.select(F.col("batch_id").alias("_batch")), "_batch", "left_semi")
-                .drop("_batch"))
-    return L.validate_lines(in_batch).where(F.col("reason").isNull())
+    return (lines.withColumn("_batch", path_batch)
+            .join(batch.select(F.col("batch_id").alias("_batch")), "_batch", "left_semi")
+            .drop("_batch"))
+
+
+def batch_records(lines: DataFrame, batch: DataFrame) -> DataFrame:
+    """Valid lines of the batch's files with entity, dt of the path and the parsed document."""
+    return L.validate_lines(batch_lines(lines, batch)).where(F.col("reason").isNull())
 
 
 def field(name: str) -> Column:

@@ -205,8 +205,16 @@ def enforce_raw_constraints(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- landing audits
 
 def _landing_records(spark: SparkSession, root: str) -> DataFrame:
+    """The latest batch's valid lines, stored once: every check reads them anew.
+
+    The batch's lines are stored before they are parsed; else Spark parses all lines and then
+    picks the batch's.
+    """
     lines = Warehouse(spark, root).tables.read("landing_lines")
-    return A.batch_records(lines, A.latest_landing_batch(lines))
+    work_dir = new_work_dir(spark, "landing_records")
+    mine = publish(A.batch_lines(lines, A.latest_landing_batch(lines)), f"{work_dir}/lines")
+    return (publish(L.validate_lines(mine).drop("doc"), f"{work_dir}/records")
+            .where(F.col("reason").isNull()).withColumn("doc", F.try_parse_json("line")))
 
 
 def audit_landing_references(spark: SparkSession, root: str) -> DataFrame:

@@ -169,3 +169,9 @@ def test_batch_bounds_totals(spark, data_root):
     assert got["expected_customers_mismatch"] == 1
     assert got["missing_files"] >= 0
     assert got["total_errors"] == sum(want.values()) + got["missing_files"] + 1
+
+
+def test_checks_read_the_stored_lines_of_the_latest_batch(spark, sf001):
+    records = checks._landing_records(spark, sf001)
+    assert records.select("path_batch_id").distinct().count() == 1
+    assert not any("landing_lines" in path for path in records.inputFiles())
