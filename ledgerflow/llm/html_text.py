@@ -2,13 +2,15 @@
 
 Markup decides where it speaks: text inside the article element is the article, and menus,
 headers, footers, sidebars, forms and the like are not. For text that no element vouches for,
-the host decides: the token streams of a host's pages are cut into suffixes, suffixes that
-start with the same long run meet in one group, and a run found on two pages or more is
-boilerplate. What the repeated runs don't cover stays.
+the host decides: what all pages of a host show outside their articles is cut into suffixes,
+suffixes that start with the same long run meet in one group, and a run found on two pages or
+more is boilerplate. So a menu in plain markup goes even if all other pages mark it as a menu.
+What the repeated runs don't cover stays.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -70,22 +72,23 @@ def _standing(name: str, attributes: str, inside_main: bool) -> int:
     return -int(named and any(_is_aside_name(n, inside_main) for k in ("class", "id") for n in marks.get(k, [])))
 
 
-def page_texts(page: str) -> tuple[list[str], list[str]]:
-    """Blocks of text inside the main elements, and blocks that no element places."""
+def page_texts(page: str) -> tuple[list[str], list[str], list[str]]:
+    """Blocks of text inside the main elements, blocks that no element places, and those beside
+    the main text, as in menus and footers."""
     main: list[str] = []
     other: list[str] = []
+    beside: list[str] = []
     open_tags: list[tuple[str, int, int]] = []  # name, asides around and with it, mains
     asides = mains = at = 0
     block: list[str] = []
 
     def close_block() -> None:
         if text := " ".join(html.unescape("".join(block)).split()):
-            (main if mains else other).append(text)
+            (beside if asides else main if mains else other).append(text)
         block.clear()
 
     while tag := TAG.search(page, at):
-        if not asides:
-            block.append(page[at:tag.start()])
+        block.append(page[at:tag.start()])
         at = tag.end()
         if tag.group() == "<!--":
             end = page.find("-->", at)
@@ -112,25 +115,48 @@ def page_texts(page: str) -> tuple[list[str], list[str]]:
                 asides, mains = asides + (standing < 0), mains + (standing > 0)
             if standing or name not in INLINE | {"p", "li"}:  # these may stay open for good
                 open_tags.append((name, asides, mains))
-    if not asides:
-        block.append(page[at:])
+    block.append(page[at:])
     close_block()
-    return main, other
+    return main, other, beside
 
 
-def _parsed(pages: DataFrame, key: str, url: str, markup: str) -> DataFrame:
+def _runs(host: str, tokens: list[str], run_tokens: int) -> list[bytes]:
+    """A digest of the run that starts at each token, the same for equal runs of one host."""
+    return [hashlib.blake2b("\n".join([host, *tokens[i:i + run_tokens]]).encode(), digest_size=16).digest()
+            for i in range(len(tokens) - run_tokens + 1)]
+
+
+def _parsed(pages: DataFrame, key: str, url: str, markup: str, run_tokens: int) -> DataFrame:
+    """Every page with its main elements' text, or else with its unplaced tokens and their runs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [page_texts(p or "") for p in batch.column(1).to_pylist()]
+            found = [page_texts(p or "") for p in batch.column(2).to_pylist()]
+            tokens = [[] if m else " ".join(o).split() for m, o, _ in found]
+            runs = [_runs(h, t, run_tokens) for h, t in zip(batch.column(1).to_pylist(), tokens, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([" ".join(m) for m, _ in found], pa.string()),
-                 pa.array([[] if m else " ".join(o).split() for m, o in found], pa.list_(pa.string()))],
-                names=["row", "text", "tokens"])
+                [batch.column(0), pa.array([" ".join(m) for m, _, _ in found], pa.string()),
+                 pa.array(tokens, pa.list_(pa.string())), pa.array(runs, pa.list_(pa.binary()))],
+                names=["row", "text", "tokens", "runs"])
 
     source = pages.select(F.struct(pages[f"`{key}`"].alias("key"), pages[f"`{url}`"].alias("url")).alias("row"),
-                          pages[f"`{markup}`"].cast("string"))
+                          url_host(pages[f"`{url}`"]), pages[f"`{markup}`"].cast("string"))
     kind = source.schema["row"].dataType.simpleString()
-    return source.mapInArrow(run, f"row {kind}, text string, tokens array<string>")
+    return source.mapInArrow(run, f"row {kind}, text string, tokens array<string>, runs array<binary>")
+
+
+def _repeated_runs(pages: DataFrame, url: str, markup: str, run_tokens: int) -> DataFrame:
+    """The runs that two pages or more of a host show outside their main elements."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs: list[bytes] = []
+            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                _, *outside = page_texts(page or "")
+                runs.extend({r for blocks in outside for r in _runs(host, " ".join(blocks).split(), run_tokens)})
+            yield pa.RecordBatch.from_arrays([pa.array(runs, pa.binary())], names=["run"])
+
+    return (pages.select(url_host(pages[f"`{url}`"]), pages[f"`{markup}`"].cast("string"))
+            .mapInArrow(run, "run binary").groupBy("run").agg(F.count(F.lit(1)).alias("n_pages"))
+            .where("n_pages > 1").select("run"))
 
 
 def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", markup: str = "html",
@@ -140,22 +166,16 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", markup:
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by one space in page order. A page with an article or main element gives that
     element's text. Another page gives its text outside menus and the like, less all runs of
-    ``run_tokens`` tokens that another page of the host has too. Null and empty pages give the
-    empty text; a null URL counts as a host of its own; repeated rows are pages of their own.
+    ``run_tokens`` tokens that another page of the host has too, outside its own article. Null and
+    empty pages give the empty text; pages without a URL count as one host; repeated rows are pages
+    of their own.
     """
-    parsed = publish(_parsed(pages, key, url, markup)
+    parsed = publish(_parsed(pages, key, url, markup, run_tokens)
                      .withColumn("page", F.monotonically_increasing_id()),
                      new_work_dir(pages.sparkSession, "pages"))
     open_pages = parsed.where(F.size("tokens") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - run_tokens + 1, F.lit(1)))
-    suffixes = (open_pages.select("page", url_host(F.col("row.url")).alias("host"), "tokens",
-                                  F.explode(starts).alias("at"))
-                .where(F.size("tokens") >= run_tokens)
-                .select("page", "host", "at", F.sha2(F.array_join(
-                    F.slice("tokens", F.col("at"), run_tokens), " "), 256).alias("run")))
-    shared = (suffixes.groupBy("host", "run").agg(F.min("page").alias("one"), F.max("page").alias("two"))
-              .where("one < two").select("host", "run"))
-    covered = (suffixes.join(shared, ["host", "run"]).groupBy("page")
+    covered = (open_pages.select("page", F.posexplode("runs").alias("at", "run"))
+               .join(_repeated_runs(pages, url, markup, run_tokens), "run").groupBy("page")
                .agg(F.sort_array(F.collect_set("at")).alias("covered")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +183,7 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", markup:
             texts = []
             for tokens, at in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 edges = np.zeros(len(tokens) + run_tokens + 1, np.int64)
-                starts = np.array(at or [], np.int64) - 1
+                starts = np.array(at or [], np.int64)
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, starts + run_tokens, -1)
                 stays = np.cumsum(edges)[:len(tokens)] == 0

@@ -266,6 +266,17 @@ def test_main_text_of_pages(spark):
                    7: "a < b <unclosed"}
 
 
+def test_pages_with_articles_tell_what_their_host_repeats(spark):
+    menu = "start news sports weather culture travel money shop contact"
+    story = "one long sentence that two pages of the host print in full"
+    pages = [(1, "http://h/1", f"<nav>{menu}</nav><article>{story}</article>"),
+             (2, "http://h/2", f"<div>{menu}</div><p>{story}</p>"),
+             (3, "http://other/3", f"<div>{menu}</div><p>{story}</p>")]
+    got = {r.page_id: r.text for r in html_text.main_texts(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {1: story, 2: story, 3: f"{menu} {story}"}
+
+
 @pytest.mark.parametrize("markup", [
     "<article class='post with-sidebar'><p>the text</p></article>",
     "<div class='layout has-sidebar'><article>the text</article><div class='sidebar-left'>more</div></div>",
