@@ -1,4 +1,4 @@
-"""The delivery ledger as a log: every request adds its own receipts, reading resolves them."""
+"""The delivery ledger as a log: every round of requests adds its own receipts, reading resolves them."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ from ..streaming.tables import VersionedTable
 
 
 class ReceiptLog:
-    """Receipts by request, ``<root>/receipts/n=<number>``, over a ledger to start from.
+    """Receipts by round of requests, ``<root>/receipts/n=<number>``, over a ledger to start from.
 
-    Writing a request never touches earlier ones; writing it again replaces its own receipts. The
-    ledger has one row for each ``insert_id``, that of the last request. ``compact`` stores the
+    Writing a round never touches earlier ones; writing it again replaces its own receipts. The
+    ledger has one row for each ``insert_id``, that of the last round. ``compact`` stores the
     resolved ledger now and then, so that reading it stays cheap. ``base`` has the receipts' columns.
     A log opened on a folder that an earlier one used goes on from what it finds there.
     """
@@ -30,18 +30,22 @@ class ReceiptLog:
         return self.spark.read.schema(StructType([*self.schema]).add("n", LongType())).parquet(self.path)
 
     def next_number(self) -> int:
-        """The number after the last stored request's."""
+        """The number after the last stored round's."""
         last = self._requests().agg(F.max("n")).first()[0]
         return 0 if last is None else last + 1
 
     def write(self, number: int, receipts: DataFrame) -> DataFrame:
-        """Stores one request's receipts, and nothing else; returns them as stored."""
+        """Stores one round's receipts, and nothing else; returns them as stored.
+
+        The receipts of each task count as soon as it ends, even if the job is stopped later.
+        """
         path = f"{self.path}/n={number}"
-        receipts.select(*self.schema.names).write.mode("overwrite").parquet(path)
+        (receipts.select(*self.schema.names).write.mode("overwrite")
+         .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path))
         return self.spark.read.schema(self.schema).parquet(path)
 
     def ledger(self, before: int | None = None, only: Column | None = None) -> DataFrame:
-        """The ledger after all requests, or after those numbered below ``before``.
+        """The ledger after all rounds, or after those numbered below ``before``.
 
         ``only`` narrows it by a condition that is the same for all receipts of an ``insert_id``,
         such as one on the event's time; it reaches the stored files.
@@ -58,5 +62,5 @@ class ReceiptLog:
         return latest_per_key(rows, ["insert_id"], order).drop("n")
 
     def compact(self, before: int) -> None:
-        """Stores the ledger after the requests numbered below ``before``; reading starts from it."""
+        """Stores the ledger after the rounds numbered below ``before``; reading starts from it."""
         self.resolved.write(before, self.ledger(before))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import time
 
 import pandas as pd
 import pytest
@@ -236,6 +237,35 @@ def test_requests_append_only_their_receipts_and_a_restart_goes_on(spark, sf001,
     assert sent.groupBy("insert_id").count().where("count > 1").count() == 0
 
 
+class StopsAt:
+    """Stand-in transport that accepts requests, but ends its process at the one with a certain event."""
+
+    def __init__(self, insert_id):
+        self.insert_id = insert_id
+
+    def __call__(self, bodies):
+        if any(b["properties"]["$insert_id"] == self.insert_id for b in bodies):
+            time.sleep(5)
+            raise SystemExit(1)
+        return 200, "ok"
+
+
+def test_many_requests_go_in_few_rounds_and_a_stop_keeps_what_was_sent(spark, sf001, tmp_path):
+    w = Warehouse(spark, sf001)
+    ledger = w.tables.read("sync_log").limit(0)
+    export = E.export_events(w, True).persist()
+    order = X.pending_events(export, ledger, E.EXPORT_START, 400).select("insert_id").collect()
+    work, log = str(tmp_path / "stopped"), tmp_path / "stopped" / "ledger" / "receipts"
+    # the third round sends requests 3 and 4 at once; the process of the fourth ends
+    with pytest.raises(Exception):
+        E.run_event_sync(w, ledger, StopsAt(order[399].insert_id), work, limit=100, max_runs=4, export=export)
+    assert spark.read.parquet(str(log)).count() == 300
+    E.run_event_sync(w, ledger, Recorder(200), work, limit=100, max_runs=8, export=export)
+    sent = spark.read.parquet(str(log))
+    assert sent.count() == 300 + 8 * 100 == sent.select("insert_id").distinct().count()
+    assert sent.select("n").distinct().count() == 3 + 4
+
+
 def test_compacted_log_reads_the_same(spark, tmp_path):
     # made-up receipts for the test: the last request of an id wins
     base = X.read_ledger(spark.createDataFrame([], X.RECEIPT_SCHEMA))
