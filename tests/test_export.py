@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.codes import FUNNELS
 from ledgerflow.operators import export as X
 from ledgerflow.plans import export as E
+from ledgerflow.plans.scheduled import hourly_refresh
 from ledgerflow.plans.warehouse import Warehouse
+from ledgerflow.sources.raw import ENTITIES, Tables
 from ledgerflow.sources.receipts import ReceiptLog
 
-from .compare import rows
+from .compare import assert_same, rows
 
 
 class Recorder:
@@ -286,3 +288,20 @@ def test_compacted_log_reads_the_same(spark, tmp_path):
     assert status(log.ledger()) == {"a": "success", "b": "success", "c": "success"}
     assert status(log.ledger(2)) == {"a": "success", "b": "success", "c": "failed"}
     assert ReceiptLog(spark, str(tmp_path), base).next_number() == 3
+
+
+def test_hourly_refresh_reads_each_product_event_once(spark, sf001, tmp_path):
+    tables, read = Tables(spark, sf001), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    raws = {e.table: tables.read(e.table) for e in ENTITIES}
+    events = raws["raw_product_events"]
+    raws["raw_product_events"] = events.mapInArrow(counted, events.schema)
+    build = hourly_refresh(Warehouse(spark, raws=raws), str(tmp_path), lambda bodies: (200, "{}"),
+                           tables.read("sync_log"))
+    assert read.value == events.count()
+    assert_same(build.tables["events_export"], E.events_export(spark, sf001).toPandas())
