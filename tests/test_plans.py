@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerflow.operators import export as X
 from ledgerflow.plans import checks, export, history, maintenance, warehouse
 
 
@@ -33,3 +34,11 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_aggregates_are_partial_before_the_shuffle(spark, sf001):
     text = _plan(warehouse.merchant_performance(spark, sf001))
     assert "partial_count" in text or "partial_sum" in text
+
+
+def test_delivered_events_are_never_broadcast(spark):
+    events = spark.createDataFrame([("a",), ("b",), ("c",)], "insert_id string")
+    ledger = spark.createDataFrame([("a", "success"), ("b", "failed")], "insert_id string, sync_status string")
+    waiting = X.undelivered(events, ledger)
+    assert sorted(r[0] for r in waiting.collect()) == ["b", "c"]
+    assert "Broadcast" not in _plan(waiting)
