@@ -18,6 +18,8 @@ from .tables import VersionedTable
 STATE_COLUMNS = ("transaction_id", "status", "amount", "status_updated_at", "loaded_at",
                  "_rank_time", "dt", "batch_id", "raw_record_hash")
 CURRENT_COLUMNS = ("transaction_id", "status", "amount", "status_updated_at", "loaded_at")
+# Most times that one run rewrites the state, however many files it reads.
+REWRITES = 6
 
 
 def _versions(raw: DataFrame) -> DataFrame:
@@ -35,12 +37,17 @@ def empty_state(spark: SparkSession, raw_schema) -> DataFrame:
 
 
 def start_current_state(spark: SparkSession, raw_source: str, state_root: str, checkpoint: str,
-                        raw_schema, max_files_per_trigger: int = 1):
+                        raw_schema, max_files_per_trigger: int | None = None):
     """Starts the stream over raw transaction files in ``raw_source`` (parquet, fixed schema).
 
     Runs until the available files are consumed (``availableNow``); returns
-    the query and the state table.
+    the query and the state table. Each micro-batch rewrites the whole state, so by
+    default it reads a ``REWRITES``-th of the folder's files: what a run writes then grows
+    with the data and not with the number of files as well.
     """
+    if max_files_per_trigger is None:
+        files = len(spark.read.schema(raw_schema).parquet(raw_source).inputFiles())
+        max_files_per_trigger = max(1, -(-files // REWRITES))
     table = VersionedTable(spark, state_root, empty_state(spark, raw_schema))
 
     def process(batch: DataFrame, batch_id: int) -> None:
